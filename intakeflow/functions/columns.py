@@ -76,7 +76,7 @@ def is_decimal_text(c: str | Column) -> Column:
 def to_date_yyyymmdd(c: str | Column) -> Column:
     """yyyyMMdd text to a date; null when empty or not a valid calendar date."""
     c = col_or(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def path_component(path: str | Column, after: str) -> Column:

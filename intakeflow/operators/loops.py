@@ -39,6 +39,9 @@ def _loop_aggregates():
         last_of("_st01", F.when(tag == "ST", first_element)),
         last_of("_st_pos", F.when(tag == "ST", pos)),
         first_of("_first_gs_pos", F.when(tag == "GS", pos)),
+        count_of("isa_no", tag == "ISA"),
+        last_of("_span_before", F.when(tag.isin("ST", "SE", "GE", "GS", "IEA"), tag), exclusive=True),
+        last_of("_short_span_before", F.when(tag.isin("ST", "SE", "GS"), tag), exclusive=True),
     ]
 
 
@@ -52,6 +55,10 @@ def loop_segments(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Dat
     * in_line: in_claim, and an LX is at or before it with no CLM since.
     * counted: its group's GS01 is 'HC', its transaction's ST01 is '837', a GS
       comes before that ST, and no SE has closed the transaction yet.
+    * isa_no: running count of ISA segments.
+    * in_txn_span: inside the ST-to-SE span of transaction txn_no (the SE
+      included); without an SE the span ends before the next ST, GE, GS or IEA.
+    * in_txn_short_span: the same, but an open span ends only at the next ST or GS.
     """
     segs = edi_segments(lines, extra=_loop_aggregates(), with_elements=True, block_size=block_size)
     in_claim = F.coalesce(F.col("_claim_ctx") == "CLM", F.lit(False))
@@ -78,6 +85,13 @@ def loop_segments(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Dat
         in_claim.alias("in_claim"),
         in_line.alias("in_line"),
         counted.alias("counted"),
+        "isa_no",
+        ((F.col("tag") == "ST") | (
+            (F.coalesce(F.col("_span_before"), F.lit("")) == "ST") & ~F.col("tag").isin("GE", "GS", "IEA")
+        )).alias("in_txn_span"),
+        ((F.col("tag") == "ST") | (
+            (F.coalesce(F.col("_short_span_before"), F.lit("")) == "ST") & ~F.col("tag").isin("GS")
+        )).alias("in_txn_short_span"),
     )
 
 
