@@ -287,3 +287,31 @@ def approx_distinct_keys_per_feed(spark: SparkSession, root: str, rsd: float = 0
     return est.join(exact, "feed", "left").select(
         "feed", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("approx_keys")
     )
+
+
+# ---------------------------------------------------------------- one feed read from text files
+
+
+def rank_feed(records: DataFrame, delimiter: str, positions: list[int]) -> DataFrame:
+    """Key delimited records with one layout and rank them within their key.
+
+    The whole input is one feed: records are ordered by (file_name, line_no)
+    across its files. Adds n_fields, key (null when the record is too short),
+    dup_rank (1 for the survivor) and is_duplicate; short records keep null ranks.
+    """
+    from intakeflow.operators.keys import key_by_positions as _key_by_positions
+
+    keyed = _key_by_positions(records, delimiter, positions)
+    good = keyed.filter(F.col("key").isNotNull())
+    ranked = rank_within_key(good, ["key"], ["file_name", "line_no"], file_order_block(["file_name"]))
+    ranked = ranked.withColumn("is_duplicate", F.col("dup_rank") > 1)
+    short = keyed.filter(F.col("key").isNull()).select(
+        "*", F.lit(None).cast("bigint").alias("dup_rank"), F.lit(None).cast("boolean").alias("is_duplicate")
+    )
+    return ranked.unionByName(short)
+
+
+def first_xml_per_key(records: DataFrame) -> DataFrame:
+    """Keyed, well-formed XML records of one feed: the first per key by (file_name, rec_no)."""
+    ok = records.filter(F.col("status") == "ok")
+    return mark_first(ok, ["key"], ["file_name", "rec_no"]).filter(~F.col("is_duplicate")).drop("is_duplicate")

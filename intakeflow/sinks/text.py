@@ -22,12 +22,18 @@ def delimited_lines(df: DataFrame, sep: str = CTRL_A, columns: list[str] | None
     return df.select(F.array_join(F.array(*[F.col(c).cast("string") for c in cols]), sep, "").alias("line"))
 
 
-def write_lines(df: DataFrame, path: str, column: str = "line", num_files: int | None = None) -> None:
-    """Write one text line per row into the folder ``path`` (replacing it)."""
+def write_lines(
+    df: DataFrame, path: str, column: str = "line", num_files: int | None = None, line_sep: str = "\n"
+) -> None:
+    """Write one text line per row into the folder ``path`` (replacing it).
+
+    ``line_sep`` ends every record; a separator that cannot occur in the values
+    keeps one record per row even when values hold line breaks.
+    """
     out = df.select(F.col(column).alias("value"))
     if num_files:
         out = out.repartition(num_files)
-    out.write.mode("overwrite").text(path)
+    out.write.mode("overwrite").option("lineSep", line_sep).text(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = CTRL_A, num_files: int | None = None) -> None:

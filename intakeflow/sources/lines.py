@@ -38,7 +38,7 @@ def read_feed_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_text_lines(spark: SparkSession, paths: str | list[str], line_sep: str = "\n") -> DataFrame:
     """Read raw text files into ``file_name, line_no, line, file_mtime``.
 
     Text scans carry no row index, so ``line_no`` is rebuilt from the split
@@ -47,7 +47,7 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     its offset inside its split. Only the per-split counts (one row per split)
     are shuffled to compute the offsets.
     """
-    raw = spark.read.option("lineSep", "\n").text(paths)
+    raw = spark.read.option("lineSep", line_sep).text(paths)
     d = raw.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
