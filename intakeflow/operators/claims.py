@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from intakeflow.functions.columns import element
+from intakeflow.operators.loops import with_context
 
 MAX_CAS_TRIPLES = 6
 REMARK_SLOTS = (3, 7)  # MOA03..MOA07 hold remark codes
@@ -109,20 +110,34 @@ def service_lines(loops: DataFrame) -> DataFrame:
     )
 
 
-def line_facts(loops: DataFrame) -> DataFrame:
+CONTEXT = ["claim_no", "txn_no", "group_no", "hl_no", "gs_el", "st_el", "bht_el", "hl_el", "clm_el",
+           "clm_seg_no", "hi_el", "moa_el"]
+
+
+def line_facts(loops: DataFrame, ctx: DataFrame | None = None) -> DataFrame:
     """Service lines with the element arrays of every enclosing loop.
 
+    One aggregation over the segments of counted service lines: the loop
+    context carried onto the LX (see ``operators.loops.with_context``) plus the
+    line's first SV1, first DTP*472 and its number of CAS segments.
+
     Columns: file_name, line_no, claim_no, txn_no, group_no, hl_no, lx_seg_no,
     clm_seg_no, gs_el, st_el, bht_el, hl_el, clm_el, hi_el, moa_el, lx_el,
     sv1_el, dtp_el, n_cas.
     """
-    claim = (
-        claims(loops)
-        .join(transactions(loops).drop("st_group_no"), ["file_name", "txn_no"], "left")
-        .join(groups(loops), ["file_name", "group_no"], "left")
-        .join(levels(loops), ["file_name", "hl_no"], "left")
+    ctx = with_context(loops) if ctx is None else ctx
+    own = ctx.filter(F.col("counted") & F.col("in_line"))
+    lx = tag_is("LX")
+    head = F.struct(F.col("seg_no").alias("lx_seg_no"), F.col("el").alias("lx_el"), *[F.col(c) for c in CONTEXT])
+    facts = own.groupBy("file_name", "line_no").agg(
+        first_where(lx, head).alias("_h"),
+        first_where(tag_is("SV1"), "el").alias("sv1_el"),
+        first_where(is_service_date(), "el").alias("dtp_el"),
+        F.count_if(tag_is("CAS")).cast("int").alias("n_cas"),
+    )
+    return facts.filter(F.col("_h").isNotNull() & F.col("_h.clm_el").isNotNull()).select(
+        "file_name", "line_no", "_h.*", "sv1_el", "dtp_el", "n_cas"
     )
-    return service_lines(loops).join(claim, ["file_name", "claim_no"], "inner")
 
 
 def claim_lines(facts: DataFrame) -> DataFrame:
@@ -155,15 +170,15 @@ def remark_codes(moa_el: str | Column) -> Column:
     return F.array_distinct(F.transform(slots, lambda x: F.when(x != "", x)))
 
 
-def cas_segments(loops: DataFrame) -> DataFrame:
-    """Line-level CAS segments, numbered cas_seq 1.. within their line."""
-    cas = loops.filter(F.col("counted") & F.col("in_line") & tag_is("CAS"))
-    w = Window.partitionBy("file_name", "line_no").orderBy("seg_no")
+def cas_segments(loops: DataFrame, ctx: DataFrame | None = None) -> DataFrame:
+    """Line-level CAS segments, numbered cas_seq 1.. within their line (carried by the context pass)."""
+    ctx = with_context(loops) if ctx is None else ctx
+    cas = ctx.filter(F.col("counted") & F.col("in_line") & tag_is("CAS"))
     return cas.select(
         "file_name",
         "line_no",
         "seg_no",
-        F.row_number().over(w).cast("int").alias("cas_seq"),
+        "cas_seq",
         F.col("segment").alias("cas"),
         F.col("el").alias("cas_el"),
     )
@@ -216,8 +231,9 @@ def flatten_claims(loops: DataFrame, max_triples: int = MAX_CAS_TRIPLES) -> Data
     row); adjustments are every triple of every CAS inside the line, repeats
     kept (none gives one null row). Claim-level CAS never attaches to a line.
     """
-    facts = line_facts(loops)
-    triples = adjustment_triples(cas_segments(loops), max_triples).select(
+    ctx = with_context(loops)
+    facts = line_facts(loops, ctx)
+    triples = adjustment_triples(cas_segments(loops, ctx), max_triples).select(
         "file_name", "line_no", "adj_group", "adj_reason", "adj_amount"
     )
     lines = facts.select(
@@ -264,7 +280,7 @@ def flatten_claims(loops: DataFrame, max_triples: int = MAX_CAS_TRIPLES) -> Data
 # Positions of the original script's final projection over its padded rows:
 # a 9-field group header, a 69-field claim line (ST, BHT, HL, CLM x20, HI x12,
 # MOA x2 + remark, LX, SV1 x12) and a 15-field adjustment (ST, LX, DTP, CAS);
-# None marks one of its four literals.
+# strings are its four literals.
 AS_WRITTEN_POSITIONS = [
     2, 3, 6, 11, 12, 15, 16, 17, 18, 19, "1", "2", "2", 21, 22, 25, 27, 28, 29, 40,
     42, 55, 56, 57, 59, 61, 62, 63, 64, 75, 76, 77, 79, 80, 81, "CH",
@@ -283,9 +299,9 @@ def flatten_claims_as_written(loops: DataFrame) -> DataFrame:
     ``flatten_claims``; each is laid out as the original 93-field padded row
     and the 36 original positions are picked from it.
     """
-    facts = line_facts(loops)
-    cas = cas_segments(loops)
-    triples = adjustment_triples(cas).select(
+    ctx = with_context(loops)
+    facts = line_facts(loops, ctx)
+    triples = adjustment_triples(cas_segments(loops, ctx)).select(
         "file_name", "line_no", "adj_group", "adj_reason", "adj_amount", "adj_quantity"
     )
     rows = facts.select(

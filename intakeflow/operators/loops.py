@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intakeflow.operators.scan import DEFAULT_BLOCK_SIZE, count_of, first_of, last_of
+from intakeflow.operators.scan import DEFAULT_BLOCK_SIZE, count_of, first_of, last_of, max_of, running_aggregates
 from intakeflow.sources.edi import edi_segments
 
 # Tags that open or close loops.
@@ -40,6 +40,7 @@ def _loop_aggregates():
         last_of("_st_pos", F.when(tag == "ST", pos)),
         first_of("_first_gs_pos", F.when(tag == "GS", pos)),
         count_of("isa_no", tag == "ISA"),
+        count_of("cas_no", tag == "CAS"),
         last_of("_span_before", F.when(tag.isin("ST", "SE", "GE", "GS", "IEA"), tag), exclusive=True),
         last_of("_short_span_before", F.when(tag.isin("ST", "SE", "GS"), tag), exclusive=True),
     ]
@@ -60,7 +61,7 @@ def loop_segments(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Dat
       included); without an SE the span ends before the next ST, GE, GS or IEA.
     * in_txn_short_span: the same, but an open span ends only at the next ST or GS.
     """
-    segs = edi_segments(lines, extra=_loop_aggregates(), with_elements=True, block_size=block_size)
+    segs = edi_segments(lines, extra=_loop_aggregates(), with_elements=True, keep_position=True, block_size=block_size)
     in_claim = F.coalesce(F.col("_claim_ctx") == "CLM", F.lit(False))
     in_line = in_claim & F.coalesce(F.col("_line_ctx") == "LX", F.lit(False))
     counted = F.coalesce(
@@ -92,6 +93,62 @@ def loop_segments(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Dat
         ((F.col("tag") == "ST") | (
             (F.coalesce(F.col("_short_span_before"), F.lit("")) == "ST") & ~F.col("tag").isin("GS")
         )).alias("in_txn_short_span"),
+        "cas_no",
+        "seg_id",
+        "_sblk",
+    )
+
+
+def _first_in_loop(loop_no: str, cond) -> "F.Column":
+    """Max over struct(loop number, -position, el): the first such segment of the latest loop."""
+    return F.when(cond, F.struct(F.col(loop_no).alias("n"), (-F.col("seg_id")).alias("p"), F.col("el").alias("el")))
+
+
+def with_context(loops: DataFrame) -> DataFrame:
+    """Add the element arrays of every enclosing loop to each segment.
+
+    A second blocked running pass over the loop-numbered segments (same
+    partitioning, no new shuffle of the rows) carries forward:
+    gs_el, st_el (latest GS / ST), bht_el (first BHT*0019 of the transaction),
+    hl_el (the segment's level), clm_el (its claim's CLM), hi_el and moa_el
+    (the claim's first principal HI and first MOA before its first line) and
+    cas_seq (position of a CAS among the CAS segments of its service line).
+    A carried value is kept only when it belongs to the segment's own loop.
+    """
+    tag = F.col("tag")
+    own_claim = F.col("in_claim") & ~F.col("in_line")
+    first = F.get(F.col("el"), 1)
+    bht = (tag == "BHT") & (first == "0019") & (F.col("txn_no") > 0)
+    hi = (tag == "HI") & own_claim & (first.startswith("ABK:") | first.startswith("BK:"))
+    moa = (tag == "MOA") & own_claim
+    aggs = [
+        last_of("gs_el", F.when(tag == "GS", F.col("el"))),
+        last_of("st_el", F.when(tag == "ST", F.col("el"))),
+        max_of("_bht", _first_in_loop("txn_no", bht)),
+        last_of("_hl", F.when(tag == "HL", F.struct(F.col("hl_no").alias("n"), F.col("el").alias("el")))),
+        last_of("_clm", F.when(tag == "CLM", F.struct(F.col("claim_no").alias("n"), F.col("seg_no").alias("s"),
+                                                       F.col("el").alias("el")))),
+        max_of("_hi", _first_in_loop("claim_no", hi)),
+        max_of("_moa", _first_in_loop("claim_no", moa)),
+        last_of("_lx_cas", F.when(tag == "LX", F.struct(F.col("line_no").alias("n"), F.col("cas_no").alias("c")))),
+    ]
+    ctx = running_aggregates(loops, ["file_name"], "seg_id", aggs, block="_sblk")
+
+    def mine(c, loop_no):
+        return F.when(F.col(f"{c}.n") == F.col(loop_no), F.col(f"{c}.el"))
+
+    return ctx.select(
+        *[c for c in loops.columns],
+        "gs_el",
+        F.when(F.col("txn_no") > 0, F.col("st_el")).alias("st_el"),
+        mine("_bht", "txn_no").alias("bht_el"),
+        mine("_hl", "hl_no").alias("hl_el"),
+        mine("_clm", "claim_no").alias("clm_el"),
+        F.when(F.col("_clm.n") == F.col("claim_no"), F.col("_clm.s")).alias("clm_seg_no"),
+        mine("_hi", "claim_no").alias("hi_el"),
+        mine("_moa", "claim_no").alias("moa_el"),
+        F.when((tag == "CAS") & F.col("in_line") & (F.col("_lx_cas.n") == F.col("line_no")),
+               (F.col("cas_no") - F.col("_lx_cas.c")).cast("int")).alias("cas_seq"),
     )
 
 

@@ -31,7 +31,9 @@ class Running:
     """One running aggregate.
 
     kind: ``count`` (running sum of a boolean or number, nulls as 0), ``last``
-    (latest non-null value), ``first`` (earliest non-null value).
+    (latest non-null value), ``first`` (earliest non-null value), ``max``
+    (largest value so far; with a struct value this picks, for example, the
+    first element of the current loop).
     exclusive: aggregate over the rows strictly before the current one.
     """
 
@@ -57,6 +59,10 @@ def first_of(name: str, value: Column) -> Running:
     return Running(name, "first", value)
 
 
+def max_of(name: str, value: Column) -> Running:
+    return Running(name, "max", value)
+
+
 def block_of(order: str | Column, block_size: int) -> Column:
     o = F.col(order) if isinstance(order, str) else order
     return F.floor(o / F.lit(block_size)).cast("long")
@@ -72,7 +78,8 @@ def running_aggregates(
 ) -> DataFrame:
     """Add one column per ``Running`` aggregate, ordered by ``order`` within ``by``.
 
-    ``order`` must be unique within ``by``. ``block`` names an existing block
+    ``order`` must be unique within ``by``; rows with a null ``by`` value are
+    dropped. ``block`` names an existing block
     column (rows of one block must be consecutive in ``order``); when omitted,
     blocks are ``order // block_size``, so a block never holds more than
     ``block_size`` rows when ``order`` is an integer position. If ``df`` is
@@ -82,6 +89,12 @@ def running_aggregates(
     blk = block or "_blk"
     d = df if block else df.withColumn(blk, block_of(order, block_size))
     keys = [*by, blk]
+    # Rows with a null key or block cannot join their summary; stating that up
+    # front keeps both branches' plans identical below the shared shuffle.
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    d = d.filter(not_null)
     vals = {a.name: f"_v_{a.name}" for a in aggs}
     d = d.select("*", *[a.expr.alias(vals[a.name]) for a in aggs])
 
@@ -103,21 +116,32 @@ def running_aggregates(
         elif a.kind == "first":
             inner_cols.append(F.first(v, ignorenulls=True).over(w).alias(f"_in_{a.name}"))
             summary_cols.append(F.min_by(v, has).alias(f"_bk_{a.name}"))
+        elif a.kind == "max":
+            inner_cols.append(F.max(v).over(w).alias(f"_in_{a.name}"))
+            summary_cols.append(F.max(v).alias(f"_bk_{a.name}"))
         else:
             raise ValueError(f"unknown running aggregate kind {a.kind!r}")
 
     inner = d.select("*", *inner_cols)
 
+    # The summary reads every input column (one hash per row) so that both
+    # branches share one shuffle: with fewer columns, column pruning would give
+    # the summary branch its own exchange and recompute everything upstream.
+    summary_cols.append(F.max(F.xxhash64(*[F.col(c) for c in d.columns])).alias("_rows_hash"))
+    alive = F.col("_rows_hash").isNotNull()
     before = Window.partitionBy(*by).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     prefix_cols = []
     for a in aggs:
         b = F.col(f"_bk_{a.name}")
         if a.kind == "count":
-            prefix_cols.append(F.coalesce(F.sum(b).over(before), F.lit(0)).alias(f"_pre_{a.name}"))
+            pre = F.when(alive, F.coalesce(F.sum(b).over(before), F.lit(0))).otherwise(F.lit(0))
         elif a.kind == "last":
-            prefix_cols.append(F.last(b, ignorenulls=True).over(before).alias(f"_pre_{a.name}"))
+            pre = F.when(alive, F.last(b, ignorenulls=True).over(before))
+        elif a.kind == "max":
+            pre = F.when(alive, F.max(b).over(before))
         else:
-            prefix_cols.append(F.first(b, ignorenulls=True).over(before).alias(f"_pre_{a.name}"))
+            pre = F.when(alive, F.first(b, ignorenulls=True).over(before))
+        prefix_cols.append(pre.alias(f"_pre_{a.name}"))
     summary = d.groupBy(*keys).agg(*summary_cols).select(*keys, *prefix_cols)
 
     out = inner.join(summary, keys, "inner")
@@ -128,6 +152,8 @@ def running_aggregates(
             finals.append((p + i).alias(a.name))
         elif a.kind == "last":
             finals.append(F.coalesce(i, p).alias(a.name))
+        elif a.kind == "max":
+            finals.append(F.greatest(i, p).alias(a.name))
         else:
             finals.append(F.coalesce(p, i).alias(a.name))
     return out.select(*df.columns, *finals)
