@@ -2,7 +2,7 @@
 
 Both loops run one distributed job per round and stop when nothing changes;
 no round gathers a whole component or chain in one place. Lineage is cut each
-round with ``checkpoint()`` when the session names a checkpoint folder.
+round with ``checkpoint()`` into the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -10,18 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from intakeflow.session import checkpoint_root
+
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once and cut its lineage.
+    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage.
 
-    Checkpoints to the session's shared checkpoint folder when one is set
-    (``spark.checkpoint.dir``); otherwise keeps the rows persisted in executor
-    storage, which Spark recomputes from lineage if an executor is lost.
+    A reliable checkpoint survives the loss of any executor, unlike cached
+    blocks or local checkpoints.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def connected_components(edges: DataFrame, node: str, key: str, label: str = "component") -> DataFrame:
