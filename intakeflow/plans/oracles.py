@@ -7,4 +7,163 @@ Tests compare the jobs with these on small data.
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+# Delimited feed records: distinct (file, line), one trailing CR removed.
+FEED_RECORDS_SQL = """
+SELECT file_name, line_no, regexp_replace(any_value(line), '\\r$', '') AS record,
+       any_value(file_mtime) AS file_mtime, split_part(file_name, '/', 3) AS feed
+FROM feed_lines GROUP BY file_name, line_no
+"""
+
+# Every record split literally on its feed's delimiter, with the key fields when it has enough.
+FEED_KEYS_SQL = f"""
+WITH r AS ({FEED_RECORDS_SQL}),
+f AS (
+  SELECT *, CASE feed WHEN 'elig' THEN string_split(record, '|') WHEN 'pay' THEN string_split(record, ',')
+                      WHEN 'prov' THEN string_split(record, chr(9)) WHEN 'rxc' THEN string_split(record, ';') END AS fields
+  FROM r WHERE feed IN ('elig', 'pay', 'prov', 'rxc')
+)
+SELECT file_name, line_no, record, file_mtime, feed, len(fields) AS n_fields,
+       CASE WHEN feed = 'elig' AND len(fields) >= 2 THEN [fields[1], fields[2]]
+            WHEN feed = 'pay' AND len(fields) >= 2 THEN [fields[2]]
+            WHEN feed = 'prov' AND len(fields) >= 4 THEN [fields[1], fields[4]]
+            WHEN feed = 'rxc' AND len(fields) >= 5 THEN [fields[1], fields[4], fields[5]] END AS key
+FROM f
+"""
+
+READ_FEED_RECORDS_SQL = f"SELECT file_name, line_no, record FROM ({FEED_RECORDS_SQL})"
+
+KEY_BY_POSITIONS_SQL = f"""
+SELECT file_name, line_no, key, array_to_string(key, '_') AS joined_key
+FROM ({FEED_KEYS_SQL}) WHERE key IS NOT NULL
+"""
+
+QUARANTINE_SHORT_ROWS_SQL = f"""
+SELECT file_name, line_no, record, CAST(n_fields AS INTEGER) AS n_fields FROM ({FEED_KEYS_SQL}) WHERE key IS NULL
+"""
+
+DEDUPE_DELIMITED_FEED_SQL = f"""
+SELECT file_name, line_no, record, key,
+       row_number() OVER (PARTITION BY file_name, key ORDER BY line_no) > 1 AS is_duplicate
+FROM ({FEED_KEYS_SQL}) WHERE key IS NOT NULL
+"""
+
+DEDUPE_JOINED_KEY_SQL = f"""
+SELECT file_name, line_no, array_to_string(key, '_') AS joined_key,
+       row_number() OVER (PARTITION BY file_name, array_to_string(key, '_') ORDER BY line_no) > 1 AS is_duplicate
+FROM ({FEED_KEYS_SQL}) WHERE key IS NOT NULL
+"""
+
+MARK_DUPLICATES_SQL = f"""
+SELECT feed, file_name, line_no, key,
+       row_number() OVER (PARTITION BY feed, key ORDER BY file_mtime, file_name, line_no) AS dup_rank,
+       row_number() OVER (PARTITION BY feed, key ORDER BY file_mtime, file_name, line_no) > 1 AS is_duplicate
+FROM ({FEED_KEYS_SQL}) WHERE key IS NOT NULL
+"""
+
+UNIQUE_RECORDS_SQL = f"""
+SELECT feed, key, file_name, line_no, record FROM (
+  SELECT *, row_number() OVER (PARTITION BY feed, key ORDER BY file_mtime, file_name, line_no) AS rk
+  FROM ({FEED_KEYS_SQL}) WHERE key IS NOT NULL) WHERE rk = 1
+"""
+
+DUPLICATE_RECORDS_SQL = f"""
+SELECT feed, file_name, line_no, key, rk AS dup_rank, record FROM (
+  SELECT *, row_number() OVER (PARTITION BY feed, key ORDER BY file_mtime, file_name, line_no) AS rk
+  FROM ({FEED_KEYS_SQL}) WHERE key IS NOT NULL) WHERE rk > 1
+"""
+
+CONFLICTING_DUPLICATES_SQL = f"""
+SELECT file_name, key, count(*) AS n_records, count(DISTINCT record) AS n_variants,
+       count(DISTINCT record) > 1 AS conflicting
+FROM ({FEED_KEYS_SQL}) WHERE key IS NOT NULL GROUP BY file_name, key HAVING count(*) >= 2
+"""
+
+MERGE_FEED_MASTER_SQL = f"""
+WITH s AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name, key ORDER BY line_no) AS rk
+  FROM ({FEED_KEYS_SQL}) WHERE key IS NOT NULL)
+SELECT feed, key, record, file_name, line_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY feed, key ORDER BY file_mtime DESC, file_name DESC) AS latest
+  FROM s WHERE rk = 1) WHERE latest = 1
+"""
+
+# X12 segments: distinct lines in order, CR/LF deleted, split on '~', empties dropped.
+EDI_SEGMENTS_SQL = """
+WITH l AS (SELECT file_name, line_no, any_value(line) AS line FROM edi_lines GROUP BY file_name, line_no),
+t AS (SELECT file_name, replace(replace(string_agg(line, '' ORDER BY line_no), chr(13), ''), chr(10), '') AS text
+      FROM l GROUP BY file_name),
+p AS (SELECT file_name, unnest(string_split(text, '~')) AS segment, generate_subscripts(string_split(text, '~'), 1) AS i
+      FROM t)
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY i) AS seg_no, segment,
+       split_part(segment, '*', 1) AS tag
+FROM p WHERE segment <> ''
+"""
+
+READ_EDI_SEGMENTS_SQL = EDI_SEGMENTS_SQL
+
+SCRUB_CLAIM_TEXT_SQL = f"""
+SELECT file_name, seg_no, replace(segment, '!', '') AS segment FROM ({EDI_SEGMENTS_SQL})
+WHERE replace(segment, '!', '') <> ''
+"""
+
+SEGMENT_TAG_PROFILE_SQL = f"""
+SELECT tag, count(*) AS n_segments, count(DISTINCT file_name) AS n_files,
+       CAST(max(len(string_split(regexp_replace(segment, '\\*+$', ''), '*'))) AS INTEGER) AS max_elements
+FROM ({EDI_SEGMENTS_SQL}) GROUP BY tag
+"""
+
+REPEATED_CONTROL_NUMBERS_SQL = f"""
+WITH g AS (SELECT file_name, string_split(regexp_replace(segment, '\\*+$', ''), '*') AS el
+           FROM ({EDI_SEGMENTS_SQL}) WHERE tag = 'GS')
+SELECT nullif(el[3], '') AS sender, nullif(el[7], '') AS control_no, count(*) AS n_groups,
+       count(DISTINCT file_name) AS n_files
+FROM g GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+PARSE_RUN_PARAMS_SQL = """
+WITH p AS (
+  SELECT param_file, submitted_at, json_valid(params_json) AND json_type(params_json) = 'OBJECT' AS ok,
+         params_json AS j FROM run_params),
+v AS (
+  SELECT param_file, submitted_at, ok,
+         CASE WHEN ok THEN json_extract_string(j, '$.feed_id') END AS feed_id,
+         CASE WHEN ok THEN json_extract_string(j, '$.reg_id') END AS reg_id,
+         CASE WHEN ok THEN json_extract_string(j, '$.input_file_path') END AS input_file_path,
+         CASE WHEN ok THEN json_extract_string(j, '$.input_file_name') END AS input_file_name,
+         CASE WHEN ok THEN json_extract_string(j, '$.trig_delim') END AS trig_delim,
+         CASE WHEN ok THEN json_extract_string(j, '$.trig_dat_pos') END AS trig_dat_pos,
+         CASE WHEN ok THEN json_extract_string(j, '$.file_format_type') END AS file_format_type,
+         CASE WHEN ok THEN json_extract_string(j, '$.abort_ingestion_if_duplicate') END AS abort_flag,
+         CASE WHEN ok THEN json_extract_string(j, '$.start_end_tag_name') END AS tag,
+         CASE WHEN ok THEN json_extract_string(j, '$.primaryKey_Tag') END AS key_tags,
+         CASE WHEN ok THEN json_extract_string(j, '$.delimiter') END AS delimiter,
+         CASE WHEN ok THEN json_extract_string(j, '$.primaryKey_positions') END AS positions
+  FROM p)
+SELECT param_file, feed_id, reg_id, input_file_path, input_file_name, trig_delim, trig_dat_pos, file_format_type,
+       abort_flag, coalesce(file_format_type = 'xml', false) AS is_xml, coalesce(abort_flag = 'yes', false) AS armed,
+       coalesce(ok AND feed_id <> '' AND reg_id <> '' AND input_file_path <> '' AND input_file_name <> ''
+         AND trig_delim <> '' AND regexp_full_match(trig_dat_pos, '[0-9]+') AND CAST(trig_dat_pos AS BIGINT) > 0
+         AND CASE WHEN file_format_type = 'xml' THEN tag <> '' AND key_tags <> ''
+                  ELSE delimiter <> '' AND regexp_full_match(positions, '\\s*[0-9]+\\s*(,\\s*[0-9]+\\s*)*') END,
+         false) AS valid,
+       submitted_at
+FROM v
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "read_feed_records": READ_FEED_RECORDS_SQL,
+    "key_by_positions": KEY_BY_POSITIONS_SQL,
+    "quarantine_short_rows": QUARANTINE_SHORT_ROWS_SQL,
+    "dedupe_delimited_feed": DEDUPE_DELIMITED_FEED_SQL,
+    "dedupe_joined_key": DEDUPE_JOINED_KEY_SQL,
+    "mark_duplicates": MARK_DUPLICATES_SQL,
+    "unique_records": UNIQUE_RECORDS_SQL,
+    "duplicate_records": DUPLICATE_RECORDS_SQL,
+    "conflicting_duplicates": CONFLICTING_DUPLICATES_SQL,
+    "merge_feed_master": MERGE_FEED_MASTER_SQL,
+    "read_edi_segments": READ_EDI_SEGMENTS_SQL,
+    "scrub_claim_text": SCRUB_CLAIM_TEXT_SQL,
+    "segment_tag_profile": SEGMENT_TAG_PROFILE_SQL,
+    "repeated_control_numbers": REPEATED_CONTROL_NUMBERS_SQL,
+    "parse_run_params": PARSE_RUN_PARAMS_SQL,
+}
