@@ -10,9 +10,11 @@ numbers of ``operators.loops`` (unique per file, unlike control numbers):
 * service lines (file_name, line_no)   LX, first SV1, first DTP*472, CAS count
 * adjustments   (file_name, line_no, cas_seq, triple_no)
 
-Children pick their parent's values with equi-joins on those keys, so a value
-can never leak from another claim, transaction, group or file. Every "first X
-of a loop" is a ``min_by`` on the segment number inside one aggregation.
+Claims and service lines read their parents' values from the context carried
+onto their first segment (``operators.loops.with_context``); the other levels
+are joined on loop numbers. Either way a value can never leak from another
+claim, transaction, group or file. Every "first X of a loop" is a ``min_by``
+on the segment number inside one aggregation.
 """
 
 from __future__ import annotations
@@ -27,6 +29,13 @@ MAX_CAS_TRIPLES = 6
 REMARK_SLOTS = (3, 7)  # MOA03..MOA07 hold remark codes
 
 
+def _context(loops: DataFrame, ctx: DataFrame | None) -> DataFrame:
+    """Loop-numbered segments with carried context (computed here unless already present)."""
+    if ctx is not None:
+        return ctx
+    return loops if "gs_el" in loops.columns else with_context(loops)
+
+
 def first_where(cond: Column, value: str | Column) -> Column:
     """Value of the first row (by seg_no) meeting ``cond`` within the group."""
     v = F.col(value) if isinstance(value, str) else value
@@ -77,24 +86,25 @@ def levels(loops: DataFrame) -> DataFrame:
     return loops.filter(tag_is("HL")).select("file_name", "hl_no", F.col("el").alias("hl_el"))
 
 
-def claims(loops: DataFrame) -> DataFrame:
-    """One row per counted claim with its CLM, first principal HI and first MOA.
+CLAIM_CONTEXT = ["txn_no", "group_no", "hl_no", "gs_el", "st_el", "bht_el", "hl_el"]
+
 
-    The claim's own segments are those between its CLM and its first LX (in_claim
-    and not in_line) with the same claim number.
+def claims(loops: DataFrame, ctx: DataFrame | None = None) -> DataFrame:
+    """One row per counted claim with its CLM, first principal HI, first MOA and enclosing loops.
+
+    The claim's own segments run from its CLM to its first LX (in_claim and not
+    in_line). One aggregation over them: the CLM row gives the claim and the
+    context carried onto it (group, transaction, BHT, level); the last own
+    segment carries the claim's first principal HI and first MOA.
     """
-    own = loops.filter(
-        F.col("counted") & F.col("in_claim") & ~F.col("in_line") & F.col("tag").isin("CLM", "HI", "MOA")
-    )
-    return own.groupBy("file_name", "claim_no").agg(
-        first_where(tag_is("CLM"), "el").alias("clm_el"),
-        first_where(tag_is("CLM"), "seg_no").alias("clm_seg_no"),
-        first_where(tag_is("CLM"), "txn_no").alias("txn_no"),
-        first_where(tag_is("CLM"), "group_no").alias("group_no"),
-        first_where(tag_is("CLM"), "hl_no").alias("hl_no"),
-        first_where(is_principal_hi(), "el").alias("hi_el"),
-        first_where(tag_is("MOA"), "el").alias("moa_el"),
+    ctx = _context(loops, ctx)
+    own = ctx.filter(F.col("counted") & F.col("in_claim") & ~F.col("in_line"))
+    head = F.struct(F.col("el").alias("clm_el"), F.col("seg_no").alias("clm_seg_no"), *[F.col(c) for c in CLAIM_CONTEXT])
+    out = own.groupBy("file_name", "claim_no").agg(
+        first_where(tag_is("CLM"), head).alias("_h"),
+        F.max_by(F.struct("hi_el", "moa_el"), "seg_no").alias("_t"),
     )
+    return out.filter(F.col("_h").isNotNull()).select("file_name", "claim_no", "_h.*", "_t.hi_el", "_t.moa_el")
 
 
 def service_lines(loops: DataFrame) -> DataFrame:
@@ -125,7 +135,7 @@ def line_facts(loops: DataFrame, ctx: DataFrame | None = None) -> DataFrame:
     clm_seg_no, gs_el, st_el, bht_el, hl_el, clm_el, hi_el, moa_el, lx_el,
     sv1_el, dtp_el, n_cas.
     """
-    ctx = with_context(loops) if ctx is None else ctx
+    ctx = _context(loops, ctx)
     own = ctx.filter(F.col("counted") & F.col("in_line"))
     lx = tag_is("LX")
     head = F.struct(F.col("seg_no").alias("lx_seg_no"), F.col("el").alias("lx_el"), *[F.col(c) for c in CONTEXT])
@@ -172,7 +182,7 @@ def remark_codes(moa_el: str | Column) -> Column:
 
 def cas_segments(loops: DataFrame, ctx: DataFrame | None = None) -> DataFrame:
     """Line-level CAS segments, numbered cas_seq 1.. within their line (carried by the context pass)."""
-    ctx = with_context(loops) if ctx is None else ctx
+    ctx = _context(loops, ctx)
     cas = ctx.filter(F.col("counted") & F.col("in_line") & tag_is("CAS"))
     return cas.select(
         "file_name",
@@ -231,7 +241,7 @@ def flatten_claims(loops: DataFrame, max_triples: int = MAX_CAS_TRIPLES) -> Data
     row); adjustments are every triple of every CAS inside the line, repeats
     kept (none gives one null row). Claim-level CAS never attaches to a line.
     """
-    ctx = with_context(loops)
+    ctx = _context(loops, None)
     facts = line_facts(loops, ctx)
     triples = adjustment_triples(cas_segments(loops, ctx), max_triples).select(
         "file_name", "line_no", "adj_group", "adj_reason", "adj_amount"
@@ -299,7 +309,7 @@ def flatten_claims_as_written(loops: DataFrame) -> DataFrame:
     ``flatten_claims``; each is laid out as the original 93-field padded row
     and the 36 original positions are picked from it.
     """
-    ctx = with_context(loops)
+    ctx = _context(loops, None)
     facts = line_facts(loops, ctx)
     triples = adjustment_triples(cas_segments(loops, ctx)).select(
         "file_name", "line_no", "adj_group", "adj_reason", "adj_amount", "adj_quantity"

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intakeflow.operators.scan import DEFAULT_BLOCK_SIZE, count_of, running_aggregates
+from intakeflow.operators.scan import DEFAULT_BLOCK_SIZE, count_of, rows_hash, running_aggregates
 
 
 def mark_first(df: DataFrame, keys: list[str], order: list[str], flag: str = "is_duplicate") -> DataFrame:
@@ -24,8 +24,10 @@ def mark_first(df: DataFrame, keys: list[str], order: list[str], flag: str = "is
     ``order`` must identify a record within its key. Payloads are never compared.
     """
     pos = F.struct(*[F.col(c) for c in order])
-    firsts = df.groupBy(*keys).agg(F.min(pos).alias("_first"))
-    return df.join(firsts, keys, "inner").withColumn(flag, pos != F.col("_first")).drop("_first")
+    firsts = df.groupBy(*keys).agg(F.min(pos).alias("_first"), rows_hash(df).alias("_rows_hash"))
+    marked = df.join(firsts, keys, "inner")
+    flag_col = F.when(F.col("_rows_hash").isNotNull(), pos != F.col("_first"))
+    return marked.withColumn(flag, flag_col).drop("_first", "_rows_hash")
 
 
 def first_records(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

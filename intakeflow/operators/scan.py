@@ -63,6 +63,16 @@ def max_of(name: str, value: Column) -> Running:
     return Running(name, "max", value)
 
 
+def rows_hash(df: DataFrame) -> Column:
+    """An aggregate over every column of ``df`` (max of a per-row hash).
+
+    Adding it to an aggregation over ``df`` that is joined back to ``df`` keeps
+    both branches' projections identical, so Spark reuses one shuffle of the
+    upstream rows instead of re-running them with fewer columns.
+    """
+    return F.max(F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
 def block_of(order: str | Column, block_size: int) -> Column:
     o = F.col(order) if isinstance(order, str) else order
     return F.floor(o / F.lit(block_size)).cast("long")
@@ -127,7 +137,7 @@ def running_aggregates(
     # The summary reads every input column (one hash per row) so that both
     # branches share one shuffle: with fewer columns, column pruning would give
     # the summary branch its own exchange and recompute everything upstream.
-    summary_cols.append(F.max(F.xxhash64(*[F.col(c) for c in d.columns])).alias("_rows_hash"))
+    summary_cols.append(rows_hash(d).alias("_rows_hash"))
     alive = F.col("_rows_hash").isNotNull()
     before = Window.partitionBy(*by).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     prefix_cols = []

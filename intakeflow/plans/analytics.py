@@ -15,20 +15,16 @@ from intakeflow.operators import claims as C
 from intakeflow.operators.graph import connected_components, follow_parents
 from intakeflow.operators.merge import replace_groups
 from intakeflow.operators.scan import last_of, running_aggregates
-from intakeflow.plans.claims import _files, _loops, claim_diagnoses_of, typed_lines
+from intakeflow.plans.claims import _ctx, _files, _loops, claim_diagnoses_of, typed_lines
 
 
 def _claims_with_headers(loops: DataFrame) -> DataFrame:
     """Counted claims with their transaction and group element arrays."""
-    return (
-        C.claims(loops)
-        .join(C.transactions(loops).drop("st_group_no"), ["file_name", "txn_no"], "left")
-        .join(C.groups(loops), ["file_name", "group_no"], "left")
-    )
+    return C.claims(loops)
 
 
 def claim_totals_by_sender_day(spark: SparkSession, root: str) -> DataFrame:
-    cl = _claims_with_headers(_loops(spark, root))
+    cl = _claims_with_headers(_ctx(spark, root))
     amount = to_decimal(element("clm_el", 2))
     return cl.groupBy(element("gs_el", 2).alias("sender"), to_date_yyyymmdd(element("bht_el", 4)).alias("day")).agg(
         F.count("*").alias("n_claims"),
@@ -38,7 +34,7 @@ def claim_totals_by_sender_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _typed(spark: SparkSession, root: str) -> DataFrame:
-    return typed_lines(C.line_facts(_loops(spark, root)))
+    return typed_lines(C.line_facts(_ctx(spark, root)))
 
 
 def procedure_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +67,7 @@ def adjustment_totals_by_reason(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remark_code_counts(spark: SparkSession, root: str) -> DataFrame:
-    cl = C.claims(_loops(spark, root)).filter(F.col("moa_el").isNotNull())
+    cl = C.claims(_ctx(spark, root)).filter(F.col("moa_el").isNotNull())
     lo, hi = C.REMARK_SLOTS
     slots = cl.select("file_name", "claim_no", F.explode(F.slice("moa_el", lo + 1, hi - lo + 1)).alias("remark_code"))
     return (
@@ -125,7 +121,7 @@ def approx_top_procedures(spark: SparkSession, root: str, k: int = 10) -> DataFr
 
 
 def resent_claims(spark: SparkSession, root: str) -> DataFrame:
-    loops = _loops(spark, root)
+    loops = _ctx(spark, root)
     cl = _claims_with_headers(loops).join(_files(spark, root).select("file_name", "file_mtime"), "file_name", "left")
     order = F.struct("file_mtime", "file_name", "clm_seg_no")
     amount = F.coalesce(F.get("clm_el", 2), F.lit(""))
@@ -143,7 +139,7 @@ def resent_claims(spark: SparkSession, root: str) -> DataFrame:
 
 
 def claim_charge_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    facts = C.line_facts(_loops(spark, root))
+    facts = C.line_facts(_ctx(spark, root))
     line_amt = to_decimal(element("sv1_el", 2))
     per_claim = facts.groupBy("file_name", "claim_no").agg(
         F.any_value("clm_el").alias("clm_el"),
@@ -216,7 +212,7 @@ def claim_occurrences(loops: DataFrame) -> DataFrame:
 
 def claim_resubmission_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Connected components of claims linked by (sender, claim id) or (sender, subscriber, amount, date)."""
-    occ = claim_occurrences(_loops(spark, root))
+    occ = claim_occurrences(_ctx(spark, root))
     node = F.struct("file_name", "claim_no").alias("node")
     by_id = F.when(F.col("sender").isNotNull() & F.col("claim_id").isNotNull(),
                    F.to_json(F.array(F.lit("id"), "sender", "claim_id")))
@@ -242,7 +238,7 @@ def claim_resubmission_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def claim_line_versions(spark: SparkSession, root: str) -> DataFrame:
     """Every occurrence's service lines with the version that orders occurrences of a claim."""
-    loops = _loops(spark, root)
+    loops = _ctx(spark, root)
     facts = C.line_facts(loops).join(_files(spark, root).select("file_name", "file_mtime"), "file_name", "left")
     w = Window.partitionBy("file_name", "claim_no").orderBy("lx_seg_no")
     return facts.select(

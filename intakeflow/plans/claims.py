@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from intakeflow.functions.columns import element, split_elements, to_date_yyyymmdd, to_decimal
 from intakeflow.operators import claims as C
 from intakeflow.operators.loops import assign_loops as _assign_loops
-from intakeflow.operators.loops import loop_segments
+from intakeflow.operators.graph import cut_lineage
+from intakeflow.operators.loops import loop_segments, with_context
 from intakeflow.sources.edi import read_edi_segments as _read_segments
 from intakeflow.sources.tables import edi_lines
 
@@ -24,9 +25,19 @@ ADJUSTMENT_PREFIXES = ["ST*837*", "LX*", "DTP*472*D8", "DTP*472*RD8", "CAS*"]
 
 
 def _loops(spark: SparkSession, root: str) -> DataFrame:
+    """Loop-numbered segments (one running pass)."""
     return loop_segments(edi_lines(spark, root))
 
 
+def _ctx(spark: SparkSession, root: str) -> DataFrame:
+    """Loop-numbered segments with every parent's context, materialised once.
+
+    The claim and line tables read this several times; a reliable checkpoint
+    in the shared folder stops each reader from re-running both running passes.
+    """
+    return cut_lineage(with_context(_loops(spark, root)))
+
+
 def _files(spark: SparkSession, root: str) -> DataFrame:
     """One row per landed X12 file with its landing time and distinct line count."""
     return (
@@ -291,7 +302,7 @@ def late_interchanges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def claim_lines(spark: SparkSession, root: str) -> DataFrame:
-    return _claim_lines(_loops(spark, root))
+    return _claim_lines(_ctx(spark, root))
 
 
 def _claim_lines(loops: DataFrame) -> DataFrame:
@@ -312,7 +323,7 @@ def clm_segment_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def claim_adjudication(spark: SparkSession, root: str) -> DataFrame:
-    cl = C.claims(_loops(spark, root))
+    cl = C.claims(_ctx(spark, root))
     return cl.select(
         "file_name",
         "claim_no",
@@ -323,12 +334,12 @@ def claim_adjudication(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_remarks(spark: SparkSession, root: str) -> DataFrame:
-    facts = C.line_facts(_loops(spark, root))
+    facts = C.line_facts(_ctx(spark, root))
     return facts.select("file_name", "line_no", F.explode_outer(C.remark_codes("moa_el")).alias("remark_code"))
 
 
 def line_cas_segments(spark: SparkSession, root: str) -> DataFrame:
-    loops = _loops(spark, root)
+    loops = _ctx(spark, root)
     lines = C.line_facts(loops).select("file_name", "line_no", "dtp_el")
     cas = C.cas_segments(loops).select("file_name", "line_no", "cas_seq", "cas")
     return lines.join(cas, ["file_name", "line_no"], "left").select(
@@ -338,7 +349,7 @@ def line_cas_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_adjustments(spark: SparkSession, root: str) -> DataFrame:
-    loops = _loops(spark, root)
+    loops = _ctx(spark, root)
     lines = C.line_facts(loops).select("file_name", "line_no")
     triples = C.adjustment_triples(C.cas_segments(loops))
     return triples.join(lines, ["file_name", "line_no"], "left_semi").select(
@@ -348,7 +359,7 @@ def line_adjustments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_adjustments(spark: SparkSession, root: str) -> DataFrame:
-    loops = _loops(spark, root)
+    loops = _ctx(spark, root)
     lines = _claim_lines(loops)
     triples = C.adjustment_triples(C.cas_segments(loops))
     return lines.join(triples, ["file_name", "line_no"], "left").select(
@@ -358,7 +369,7 @@ def join_adjustments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attach_group_header(spark: SparkSession, root: str) -> DataFrame:
-    facts = C.line_facts(_loops(spark, root))
+    facts = C.line_facts(_ctx(spark, root))
     return facts.select(
         "file_name", "line_no",
         element("gs_el", 2).alias("gs02"), element("gs_el", 3).alias("gs03"), element("gs_el", 6).alias("gs06"),
@@ -366,7 +377,7 @@ def attach_group_header(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_claim_lines(spark: SparkSession, root: str) -> DataFrame:
-    facts = C.line_facts(_loops(spark, root))
+    facts = C.line_facts(_ctx(spark, root))
     rows = C.claim_lines(facts).join(
         facts.select("file_name", "line_no", F.explode_outer(C.remark_codes("moa_el")).alias("remark_code")),
         ["file_name", "line_no"],
@@ -378,7 +389,7 @@ def distinct_claim_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_lines_by_adjustment(spark: SparkSession, root: str) -> DataFrame:
-    facts = C.line_facts(_loops(spark, root))
+    facts = C.line_facts(_ctx(spark, root))
     return facts.select(
         "file_name",
         "line_no",
@@ -388,17 +399,17 @@ def split_lines_by_adjustment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_claims_837p(spark: SparkSession, root: str) -> DataFrame:
-    return C.flatten_claims(_loops(spark, root))
+    return C.flatten_claims(_ctx(spark, root))
 
 
 def claim_extract_as_written(spark: SparkSession, root: str) -> DataFrame:
-    return C.flatten_claims_as_written(_loops(spark, root))
+    return C.flatten_claims_as_written(_ctx(spark, root))
 
 
 def export_claim_text(spark: SparkSession, root: str) -> DataFrame:
     from intakeflow.sinks.text import delimited_lines
 
-    return delimited_lines(C.flatten_claims(_loops(spark, root)), "\u0001")
+    return delimited_lines(C.flatten_claims(_ctx(spark, root)), "\u0001")
 
 
 def typed_lines(facts: DataFrame) -> DataFrame:
@@ -426,7 +437,7 @@ def typed_lines(facts: DataFrame) -> DataFrame:
 
 
 def typed_claim_lines(spark: SparkSession, root: str) -> DataFrame:
-    return typed_lines(C.line_facts(_loops(spark, root))).select(
+    return typed_lines(C.line_facts(_ctx(spark, root))).select(
         "file_name", "line_no", "procedure", "modifier", "charge", "units", "service_from", "service_to"
     )
 
