@@ -99,6 +99,10 @@ def loop_segments(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Dat
     )
 
 
+# Segment types that claim and service-line tables read or inherit from.
+CONTEXT_TAGS = ["GS", "ST", "BHT", "HL", "CLM", "HI", "MOA", "LX", "SV1", "DTP", "CAS"]
+
+
 def _first_in_loop(loop_no: str, cond) -> "F.Column":
     """Max over struct(loop number, -position, el): the first such segment of the latest loop."""
     return F.when(cond, F.struct(F.col(loop_no).alias("n"), (-F.col("seg_id")).alias("p"), F.col("el").alias("el")))
@@ -114,7 +118,9 @@ def with_context(loops: DataFrame) -> DataFrame:
     (the claim's first principal HI and first MOA before its first line) and
     cas_seq (position of a CAS among the CAS segments of its service line).
     A carried value is kept only when it belongs to the segment's own loop.
+    Only segments of the types the claim and line tables read are kept.
     """
+    loops = loops.filter(F.col("tag").isin(CONTEXT_TAGS))
     tag = F.col("tag")
     own_claim = F.col("in_claim") & ~F.col("in_line")
     first = F.get(F.col("el"), 1)

@@ -150,7 +150,152 @@ SELECT param_file, feed_id, reg_id, input_file_path, input_file_name, trig_delim
 FROM v
 """
 
+# Loop numbers with plain windows over each whole file (DuckDB lists are 1-based: el[2] is element 1).
+EDI_LOOPS_SQL = f"""
+WITH s AS (
+  SELECT file_name, seg_no, segment, tag, string_split(regexp_replace(segment, '\\*+$', ''), '*') AS el
+  FROM ({EDI_SEGMENTS_SQL})),
+w AS (
+  SELECT *,
+    count(*) FILTER (WHERE tag = 'GS') OVER f AS group_no,
+    count(*) FILTER (WHERE tag = 'ST') OVER f AS txn_no,
+    count(*) FILTER (WHERE tag = 'HL') OVER f AS hl_no,
+    count(*) FILTER (WHERE tag = 'CLM') OVER f AS claim_no,
+    count(*) FILTER (WHERE tag = 'LX') OVER f AS line_no,
+    last_value(CASE WHEN tag IN ('GS','ST','HL','CLM','LX','SE') THEN tag END IGNORE NULLS) OVER f AS scope,
+    last_value(CASE WHEN tag IN ('GS','ST','SE','HL','CLM') THEN tag END IGNORE NULLS) OVER f AS claim_ctx,
+    last_value(CASE WHEN tag IN ('GS','ST','SE','HL','CLM','LX') THEN tag END IGNORE NULLS) OVER f AS line_ctx,
+    last_value(CASE WHEN tag IN ('ST','SE') THEN tag END IGNORE NULLS) OVER f AS txn_ctx,
+    last_value(CASE WHEN tag = 'GS' THEN coalesce(el[2], '') END IGNORE NULLS) OVER f AS gs01,
+    last_value(CASE WHEN tag = 'ST' THEN coalesce(el[2], '') END IGNORE NULLS) OVER f AS st01,
+    last_value(CASE WHEN tag = 'ST' THEN seg_no END IGNORE NULLS) OVER f AS st_pos,
+    min(CASE WHEN tag = 'GS' THEN seg_no END) OVER f AS first_gs
+  FROM s WINDOW f AS (PARTITION BY file_name ORDER BY seg_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT file_name, seg_no, segment, tag, el, group_no, txn_no, hl_no, claim_no, line_no, scope,
+       coalesce(claim_ctx = 'CLM', false) AS in_claim,
+       coalesce(claim_ctx = 'CLM' AND line_ctx = 'LX', false) AS in_line,
+       coalesce(gs01 = 'HC' AND st01 = '837' AND txn_ctx = 'ST' AND first_gs < st_pos, false) AS counted
+FROM w
+"""
+
+ASSIGN_LOOPS_SQL = f"""
+SELECT file_name, seg_no, tag, group_no, txn_no, hl_no, claim_no, line_no, scope, in_claim, in_line, counted
+FROM ({EDI_LOOPS_SQL})
+"""
+
+GROUP_HEADERS_SQL = f"""
+SELECT file_name, group_no, nullif(el[2], '') AS gs01, nullif(el[3], '') AS gs02, nullif(el[4], '') AS gs03,
+       nullif(el[5], '') AS gs04, nullif(el[6], '') AS gs05, nullif(el[7], '') AS gs06, nullif(el[8], '') AS gs07,
+       nullif(el[9], '') AS gs08
+FROM ({EDI_LOOPS_SQL}) WHERE tag = 'GS' AND el[2] = 'HC'
+"""
+
+# Service lines with every parent found by joining on loop numbers.
+EDI_LINE_FACTS_SQL = f"""
+WITH l AS ({EDI_LOOPS_SQL}),
+lx AS (SELECT file_name, line_no, claim_no, txn_no, group_no, el AS lx_el FROM l
+       WHERE tag = 'LX' AND counted AND in_claim),
+clm AS (SELECT file_name, claim_no, el AS clm_el FROM l WHERE tag = 'CLM' AND counted),
+gs AS (SELECT file_name, group_no, el AS gs_el FROM l WHERE tag = 'GS'),
+st AS (SELECT file_name, txn_no, el AS st_el FROM l WHERE tag = 'ST'),
+bht AS (SELECT file_name, txn_no, arg_min(el, seg_no) AS bht_el FROM l
+        WHERE tag = 'BHT' AND el[2] = '0019' AND txn_no > 0 GROUP BY ALL),
+hi AS (SELECT file_name, claim_no, arg_min(el, seg_no) AS hi_el FROM l
+       WHERE tag = 'HI' AND counted AND in_claim AND NOT in_line AND (el[2] LIKE 'ABK:%' OR el[2] LIKE 'BK:%')
+       GROUP BY ALL),
+moa AS (SELECT file_name, claim_no, arg_min(el, seg_no) AS moa_el FROM l
+        WHERE tag = 'MOA' AND counted AND in_claim AND NOT in_line GROUP BY ALL),
+sv1 AS (SELECT file_name, line_no, arg_min(el, seg_no) AS sv1_el FROM l WHERE tag = 'SV1' AND counted AND in_line GROUP BY ALL),
+dtp AS (SELECT file_name, line_no, arg_min(el, seg_no) AS dtp_el FROM l
+        WHERE tag = 'DTP' AND el[2] = '472' AND counted AND in_line GROUP BY ALL)
+SELECT lx.file_name, lx.line_no, lx.claim_no, gs_el, st_el, bht_el, clm_el, hi_el, moa_el, lx_el, sv1_el, dtp_el
+FROM lx JOIN clm USING (file_name, claim_no)
+LEFT JOIN gs USING (file_name, group_no) LEFT JOIN st USING (file_name, txn_no) LEFT JOIN bht USING (file_name, txn_no)
+LEFT JOIN hi USING (file_name, claim_no) LEFT JOIN moa USING (file_name, claim_no)
+LEFT JOIN sv1 USING (file_name, line_no) LEFT JOIN dtp USING (file_name, line_no)
+"""
+
+CLAIM_LINES_SQL = f"""
+SELECT file_name, line_no, claim_no, nullif(gs_el[7], '') AS gs06, nullif(st_el[3], '') AS st02,
+       nullif(bht_el[4], '') AS bht03, nullif(clm_el[2], '') AS claim_id, nullif(clm_el[3], '') AS claim_amount,
+       nullif(hi_el[2], '') AS hi01, nullif(moa_el[2], '') AS moa01, nullif(moa_el[3], '') AS moa02,
+       nullif(lx_el[2], '') AS lx01, nullif(sv1_el[2], '') AS sv101, nullif(sv1_el[3], '') AS sv102,
+       nullif(sv1_el[4], '') AS sv103, nullif(sv1_el[5], '') AS sv104
+FROM ({EDI_LINE_FACTS_SQL})
+"""
+
+# Remark codes: distinct MOA03..MOA07 values present, a blank slot as null (kept through the distinct).
+LINE_REMARKS_SQL = f"""
+WITH f AS ({EDI_LINE_FACTS_SQL}),
+r AS (SELECT file_name, line_no,
+             list_distinct(list_transform(coalesce(moa_el[4:8], []), lambda x: coalesce(nullif(x, ''), chr(0)))) AS codes
+      FROM f)
+SELECT file_name, line_no, nullif(code, chr(0)) AS remark_code
+FROM (SELECT file_name, line_no, unnest(CASE WHEN len(codes) = 0 THEN [NULL] ELSE codes END) AS code FROM r)
+"""
+
+CLM_SEGMENT_FIELDS_SQL = f"""
+SELECT file_name, claim_no, CAST(len(el) - 1 AS INTEGER) AS n_elements,
+       {", ".join(f"nullif(el[{i + 1}], '') AS clm{i:02d}" for i in range(1, 21))}
+FROM ({EDI_LOOPS_SQL}) WHERE tag = 'CLM' AND counted
+"""
+
+CLAIM_ADJUDICATION_SQL = f"""
+WITH l AS ({EDI_LOOPS_SQL}),
+clm AS (SELECT file_name, claim_no, el AS clm_el FROM l WHERE tag = 'CLM' AND counted),
+moa AS (SELECT file_name, claim_no, arg_min(el, seg_no) AS moa_el FROM l
+        WHERE tag = 'MOA' AND counted AND in_claim AND NOT in_line GROUP BY ALL)
+SELECT file_name, claim_no, nullif(clm_el[2], '') AS claim_id, moa_el IS NOT NULL AS has_moa,
+       {", ".join(f"nullif(moa_el[{i + 1}], '') AS moa{i:02d}" for i in range(1, 10))}
+FROM clm LEFT JOIN moa USING (file_name, claim_no)
+"""
+
+ORPHAN_CLAIM_ADJUSTMENTS_SQL = f"""
+WITH l AS ({EDI_LOOPS_SQL}),
+clm AS (SELECT file_name, claim_no, nullif(el[2], '') AS cid FROM l WHERE tag = 'CLM' AND counted)
+SELECT l.file_name, l.seg_no, CASE WHEN l.in_claim THEN clm.cid END AS claim_id, l.segment AS cas
+FROM l LEFT JOIN clm ON l.file_name = clm.file_name AND l.claim_no = clm.claim_no
+WHERE l.tag = 'CAS' AND l.counted AND NOT l.in_line
+"""
+
+# The 36-column extract: line x distinct remark x every CAS triple of the line (a bag).
+FLATTEN_CLAIMS_837P_SQL = f"""
+WITH f AS ({EDI_LINE_FACTS_SQL}),
+r AS (SELECT file_name, line_no,
+             list_distinct(list_transform(coalesce(moa_el[4:8], []), lambda x: coalesce(nullif(x, ''), chr(0)))) AS codes
+      FROM f),
+rc AS (SELECT file_name, line_no, nullif(code, chr(0)) AS remark_code
+       FROM (SELECT file_name, line_no, unnest(CASE WHEN len(codes) = 0 THEN [NULL] ELSE codes END) AS code FROM r)),
+cas AS (SELECT file_name, line_no, el FROM ({EDI_LOOPS_SQL}) WHERE tag = 'CAS' AND counted AND in_line),
+t AS (SELECT file_name, line_no, nullif(el[2], '') AS adj_group, nullif(el[3 * k], '') AS adj_reason,
+             nullif(el[3 * k + 1], '') AS adj_amount
+      FROM cas, range(1, 7) AS k(k)
+      WHERE coalesce(el[3 * k], '') <> '' OR coalesce(el[3 * k + 1], '') <> '' OR coalesce(el[3 * k + 2], '') <> '')
+SELECT nullif(gs_el[3], '') AS sender_code, nullif(gs_el[4], '') AS receiver_code, nullif(gs_el[7], '') AS group_control_no,
+       nullif(st_el[3], '') AS txn_control_no, nullif(st_el[4], '') AS implementation_ref,
+       nullif(bht_el[3], '') AS purpose_code, nullif(bht_el[4], '') AS batch_ref, nullif(bht_el[5], '') AS created_date,
+       nullif(bht_el[6], '') AS created_time, nullif(bht_el[7], '') AS txn_type,
+       '1' AS const_1, '2' AS const_2, '2' AS const_3,
+       nullif(clm_el[2], '') AS claim_id, nullif(clm_el[3], '') AS claim_amount, nullif(clm_el[6], '') AS service_location,
+       nullif(clm_el[8], '') AS assignment_code, nullif(clm_el[9], '') AS benefits_assigned,
+       nullif(clm_el[10], '') AS release_of_info, nullif(clm_el[21], '') AS delay_reason,
+       nullif(hi_el[2], '') AS principal_diagnosis, nullif(moa_el[2], '') AS reimbursement_rate,
+       nullif(moa_el[3], '') AS payable_amount, rc.remark_code, nullif(lx_el[2], '') AS line_number,
+       nullif(sv1_el[2], '') AS procedure_code, nullif(sv1_el[3], '') AS line_amount, nullif(sv1_el[4], '') AS unit_code,
+       nullif(sv1_el[5], '') AS unit_count, nullif(dtp_el[2], '') AS date_qualifier, nullif(dtp_el[3], '') AS date_format,
+       nullif(dtp_el[4], '') AS service_date, t.adj_group, t.adj_reason, t.adj_amount, 'CH' AS const_4
+FROM f JOIN rc USING (file_name, line_no) LEFT JOIN t USING (file_name, line_no)
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "flatten_claims_837p": FLATTEN_CLAIMS_837P_SQL,
+    "assign_loops": ASSIGN_LOOPS_SQL,
+    "group_headers": GROUP_HEADERS_SQL,
+    "claim_lines": CLAIM_LINES_SQL,
+    "line_remarks": LINE_REMARKS_SQL,
+    "clm_segment_fields": CLM_SEGMENT_FIELDS_SQL,
+    "claim_adjudication": CLAIM_ADJUDICATION_SQL,
+    "orphan_claim_adjustments": ORPHAN_CLAIM_ADJUSTMENTS_SQL,
     "read_feed_records": READ_FEED_RECORDS_SQL,
     "key_by_positions": KEY_BY_POSITIONS_SQL,
     "quarantine_short_rows": QUARANTINE_SHORT_ROWS_SQL,

@@ -9,8 +9,8 @@ dropped.
 
 The text of a file is never assembled in one place. Each line is split on the
 terminator on its own; a running count of terminators over the file tells each
-piece which segment it belongs to, and only pieces of one segment are grouped
-together. Both running passes use the blocked scan, so one huge file spreads
+piece which segment it belongs to. A piece that is a whole segment passes
+straight through; only pieces of a segment cut by a line break are grouped. Both running passes use the blocked scan, so one huge file spreads
 over many tasks.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intakeflow.functions.columns import count_char, segment_tag, split_elements
-from intakeflow.operators.scan import DEFAULT_BLOCK_SIZE, Running, block_of, count_of, running_aggregates, sum_of
+from intakeflow.operators.scan import DEFAULT_BLOCK_SIZE, Running, block_of, count_of, last_of, running_aggregates, sum_of
 
 TERMINATOR = "~"
 
@@ -46,27 +46,52 @@ def edi_segments(
     d = d.groupBy("file_name", "_lblk", "line_no").agg(F.any_value("line").alias("line"))
     d = d.withColumn("text", F.translate("line", "\r\n", ""))
     d = d.withColumn("n_t", count_char("text", TERMINATOR))
-    d = running_aggregates(d, ["file_name"], "line_no", [sum_of("t_before", F.col("n_t"), exclusive=True)], block="_lblk")
+    d = running_aggregates(
+        d,
+        ["file_name"],
+        "line_no",
+        [
+            sum_of("t_before", F.col("n_t"), exclusive=True),
+            # Did the previous non-empty line end a segment?
+            last_of("prev_ended", F.when(F.col("text") != "", F.col("text").endswith(TERMINATOR)), exclusive=True),
+        ],
+        block="_lblk",
+    )
 
     pieces = d.select(
         "file_name",
         "line_no",
         "t_before",
+        "n_t",
+        F.coalesce("prev_ended", F.lit(True)).alias("prev_ended"),
         F.posexplode(F.split("text", TERMINATOR, -1)).alias("i", "piece"),
-    ).select(
+    ).filter(F.col("piece") != "")
+    # A piece is a whole segment when a terminator follows it in its own line
+    # and the segment started in this line: it sits between two terminators, or
+    # opens a line that follows a terminated one. Only other pieces, which
+    # continue a segment across a line break, are grouped.
+    whole = (F.col("i") < F.col("n_t")) & ((F.col("i") > 0) | F.col("prev_ended"))
+    pieces = pieces.select(
         "file_name",
         "line_no",
         "piece",
+        whole.alias("whole"),
         (F.col("t_before") + F.col("i")).alias("seg_id"),
     )
     pieces = pieces.withColumn("_sblk", block_of("seg_id", block_size)).repartition("file_name", "_sblk")
-    segs = pieces.groupBy("file_name", "_sblk", "seg_id").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "piece"))), lambda x: x["piece"]),
-            "",
-        ).alias("segment")
+    complete = pieces.filter("whole").select("file_name", "_sblk", "seg_id", F.col("piece").alias("segment"))
+    joined = (
+        pieces.filter(~F.col("whole"))
+        .groupBy("file_name", "_sblk", "seg_id")
+        .agg(
+            F.array_join(
+                F.transform(F.array_sort(F.collect_list(F.struct("line_no", "piece"))), lambda x: x["piece"]),
+                "",
+            ).alias("segment")
+        )
     )
-    segs = segs.filter(F.col("segment") != "").withColumn("tag", segment_tag("segment"))
+    segs = complete.unionByName(joined)
+    segs = segs.withColumn("tag", segment_tag("segment"))
     if with_elements:
         segs = segs.withColumn("el", split_elements("segment"))
     aggs = [count_of("seg_no", F.lit(True)), *(extra or [])]
