@@ -287,7 +287,7 @@ def flatten_claims(loops: DataFrame, max_triples: int = MAX_CAS_TRIPLES) -> Data
     )
 
 
-# Positions of the original script's final projection over its padded rows:
+# Positions the legacy positional extract picks from its padded rows:
 # a 9-field group header, a 69-field claim line (ST, BHT, HL, CLM x20, HI x12,
 # MOA x2 + remark, LX, SV1 x12) and a 15-field adjustment (ST, LX, DTP, CAS);
 # strings are its four literals.
@@ -303,11 +303,11 @@ def _padded(el: str, tag: str, width: int) -> list[Column]:
 
 
 def flatten_claims_as_written(loops: DataFrame) -> DataFrame:
-    """The extract exactly as the original final projection selects it: c01..c36.
+    """The legacy positional extract: c01..c36 picked from padded 93-field rows.
 
     Rows are the same service line x remark x adjustment rows as
-    ``flatten_claims``; each is laid out as the original 93-field padded row
-    and the 36 original positions are picked from it.
+    ``flatten_claims``; each is laid out as the legacy 93-field padded row
+    and the 36 legacy positions are picked from it, literals included.
     """
     ctx = _context(loops, None)
     facts = line_facts(loops, ctx)

@@ -6,12 +6,11 @@ untrimmed and case-sensitive. A record with too few fields for the largest
 position cannot form a key and is quarantined instead of failing the run.
 
 Keys are compared as arrays, so ('a_b', 'c') and ('a', 'b_c') stay different;
-``join_key`` gives the underscore-joined string the original jobs compared.
+``join_key`` gives the underscore-joined key string that legacy outputs are keyed by.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -96,7 +95,7 @@ def layout_expr(delimiter: Column, positions: Column, record: str | Column = "re
 
 
 def join_key(key: str | Column, sep: str = "_") -> Column:
-    """The key parts joined into one string, as the original jobs compared them."""
+    """The key parts joined into one string with ``sep`` (the legacy key format)."""
     return F.array_join(col_or(key), sep)
 
 
@@ -106,12 +105,3 @@ def parse_positions(text: str | Column) -> Column:
     ok = t.rlike(r"^\s*[0-9]+\s*(,\s*[0-9]+\s*)*$")
     return F.when(ok, F.transform(F.split(t, ","), lambda x: F.trim(x).cast("int")))
 
-
-def unescape_delimiter(text: str | Column) -> Column:
-    """Run parameters write a tab delimiter as the two characters backslash-t."""
-    t = col_or(text)
-    return F.when(t == "\\t", F.lit("\t")).otherwise(t)
-
-
-def regex_quote(s: str) -> str:
-    return re.escape(s)
