@@ -162,6 +162,9 @@ w AS (
     count(*) FILTER (WHERE tag = 'HL') OVER f AS hl_no,
     count(*) FILTER (WHERE tag = 'CLM') OVER f AS claim_no,
     count(*) FILTER (WHERE tag = 'LX') OVER f AS line_no,
+    count(*) FILTER (WHERE tag = 'ISA') OVER f AS isa_no,
+    last_value(CASE WHEN tag IN ('ST','SE','GE','GS','IEA') THEN tag END IGNORE NULLS) OVER b AS span_before,
+    last_value(CASE WHEN tag IN ('ST','SE','GS') THEN tag END IGNORE NULLS) OVER b AS short_span_before,
     last_value(CASE WHEN tag IN ('GS','ST','HL','CLM','LX','SE') THEN tag END IGNORE NULLS) OVER f AS scope,
     last_value(CASE WHEN tag IN ('GS','ST','SE','HL','CLM') THEN tag END IGNORE NULLS) OVER f AS claim_ctx,
     last_value(CASE WHEN tag IN ('GS','ST','SE','HL','CLM','LX') THEN tag END IGNORE NULLS) OVER f AS line_ctx,
@@ -170,8 +173,11 @@ w AS (
     last_value(CASE WHEN tag = 'ST' THEN coalesce(el[2], '') END IGNORE NULLS) OVER f AS st01,
     last_value(CASE WHEN tag = 'ST' THEN seg_no END IGNORE NULLS) OVER f AS st_pos,
     min(CASE WHEN tag = 'GS' THEN seg_no END) OVER f AS first_gs
-  FROM s WINDOW f AS (PARTITION BY file_name ORDER BY seg_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
-SELECT file_name, seg_no, segment, tag, el, group_no, txn_no, hl_no, claim_no, line_no, scope,
+  FROM s WINDOW f AS (PARTITION BY file_name ORDER BY seg_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                b AS (PARTITION BY file_name ORDER BY seg_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT file_name, seg_no, segment, tag, el, group_no, txn_no, hl_no, claim_no, line_no, scope, isa_no,
+       tag = 'ST' OR (coalesce(span_before, '') = 'ST' AND tag NOT IN ('GE', 'GS', 'IEA')) AS in_txn_span,
+       tag = 'ST' OR (coalesce(short_span_before, '') = 'ST' AND tag <> 'GS') AS in_txn_short_span,
        coalesce(claim_ctx = 'CLM', false) AS in_claim,
        coalesce(claim_ctx = 'CLM' AND line_ctx = 'LX', false) AS in_line,
        coalesce(gs01 = 'HC' AND st01 = '837' AND txn_ctx = 'ST' AND first_gs < st_pos, false) AS counted
@@ -287,7 +293,146 @@ SELECT nullif(gs_el[3], '') AS sender_code, nullif(gs_el[4], '') AS receiver_cod
 FROM f JOIN rc USING (file_name, line_no) LEFT JOIN t USING (file_name, line_no)
 """
 
+VALIDATE_EDI_ENVELOPES_SQL = f"""
+WITH l AS ({EDI_LOOPS_SQL}),
+o AS (SELECT file_name,
+             CASE tag WHEN 'ST' THEN 'transaction' WHEN 'GS' THEN 'group' ELSE 'interchange' END AS level,
+             CASE tag WHEN 'ST' THEN txn_no WHEN 'GS' THEN group_no ELSE isa_no END AS ordinal,
+             CASE tag WHEN 'ST' THEN el[3] WHEN 'GS' THEN el[7] ELSE el[14] END AS control_no,
+             seg_no, txn_no, group_no
+      FROM l WHERE tag IN ('ST', 'GS', 'ISA')),
+c AS (SELECT file_name,
+             CASE tag WHEN 'SE' THEN 'transaction' WHEN 'GE' THEN 'group' ELSE 'interchange' END AS level,
+             CASE tag WHEN 'SE' THEN txn_no WHEN 'GE' THEN group_no ELSE isa_no END AS ordinal,
+             el, seg_no, txn_no, group_no
+      FROM l WHERE tag IN ('SE', 'GE', 'IEA')),
+t AS (SELECT file_name, level, ordinal, arg_min(el, seg_no) AS t_el, min(seg_no) AS t_seg,
+             arg_min(txn_no, seg_no) AS t_txn, arg_min(group_no, seg_no) AS t_grp
+      FROM c GROUP BY ALL),
+j AS (SELECT o.*, t.t_el, t.t_seg,
+             CASE o.level WHEN 'transaction' THEN t.t_seg - o.seg_no + 1
+                          WHEN 'group' THEN t.t_txn - o.txn_no ELSE t.t_grp - o.group_no END AS expected
+      FROM o LEFT JOIN t USING (file_name, level, ordinal)),
+p AS (SELECT *, CASE WHEN t_seg IS NULL THEN 'missing_trailer'
+                     WHEN TRY_CAST(t_el[2] AS BIGINT) IS NULL OR TRY_CAST(t_el[2] AS BIGINT) <> expected THEN 'count_mismatch'
+                     WHEN t_el[3] IS NULL OR control_no IS NULL OR t_el[3] <> control_no THEN 'control_mismatch' END AS problem
+      FROM j)
+SELECT file_name, level, ordinal, nullif(control_no, '') AS control_no, problem IS NULL AS ok, problem FROM p
+"""
+
+ASSEMBLE_TRANSACTIONS_SQL = f"""
+WITH l AS ({EDI_LOOPS_SQL}),
+sp AS (SELECT file_name, txn_no, count(*) AS n_segments, string_agg(segment || '~', '' ORDER BY seg_no) AS text
+       FROM l WHERE in_txn_span GROUP BY ALL)
+SELECT l.file_name, l.txn_no, nullif(el[2], '') AS st01, nullif(el[3], '') AS st02, sp.n_segments, sp.text
+FROM l LEFT JOIN sp USING (file_name, txn_no) WHERE tag = 'ST'
+"""
+
+NON_CLAIM_TRANSACTIONS_SQL = f"""
+WITH l AS ({EDI_LOOPS_SQL}),
+sp AS (SELECT file_name, txn_no, count(*) AS n_segments FROM l WHERE in_txn_short_span GROUP BY ALL),
+gs AS (SELECT file_name, group_no, nullif(el[2], '') AS gs01 FROM l WHERE tag = 'GS')
+SELECT l.file_name, l.txn_no, gs.gs01, nullif(el[2], '') AS st01, nullif(el[3], '') AS st02, sp.n_segments
+FROM l LEFT JOIN gs USING (file_name, group_no) LEFT JOIN sp USING (file_name, txn_no)
+WHERE tag = 'ST' AND NOT counted
+"""
+
+CARRY_HEADERS_SQL = f"""
+WITH l AS ({EDI_LOOPS_SQL}),
+st AS (SELECT file_name, txn_no, nullif(el[3], '') AS st02 FROM l WHERE tag = 'ST'),
+bht AS (SELECT file_name, txn_no, nullif(arg_min(el, seg_no)[4], '') AS bht03 FROM l
+        WHERE tag = 'BHT' AND el[2] = '0019' AND txn_no > 0 GROUP BY ALL),
+clm AS (SELECT file_name, claim_no, nullif(el[2], '') AS c FROM l WHERE tag = 'CLM' AND counted),
+lx AS (SELECT file_name, line_no, nullif(el[2], '') AS x FROM l WHERE tag = 'LX' AND counted AND in_line)
+SELECT l.file_name, l.seg_no, st.st02, bht.bht03, CASE WHEN l.in_claim THEN clm.c END AS clm01,
+       CASE WHEN l.in_line THEN lx.x END AS lx01
+FROM l LEFT JOIN st USING (file_name, txn_no) LEFT JOIN bht USING (file_name, txn_no)
+LEFT JOIN clm USING (file_name, claim_no) LEFT JOIN lx USING (file_name, line_no)
+WHERE l.counted
+"""
+
+LINE_CAS_SEGMENTS_SQL = f"""
+WITH f AS ({EDI_LINE_FACTS_SQL}),
+cas AS (SELECT file_name, line_no, segment,
+               CAST(row_number() OVER (PARTITION BY file_name, line_no ORDER BY seg_no) AS INTEGER) AS cas_seq
+        FROM ({EDI_LOOPS_SQL}) WHERE tag = 'CAS' AND counted AND in_line)
+SELECT f.file_name, f.line_no, cas.cas_seq, cas.segment AS cas, nullif(dtp_el[3], '') AS date_format,
+       nullif(dtp_el[4], '') AS service_date
+FROM f LEFT JOIN cas USING (file_name, line_no)
+"""
+
+LINE_ADJUSTMENTS_SQL = f"""
+WITH f AS ({EDI_LINE_FACTS_SQL}),
+cas AS (SELECT file_name, line_no, el,
+               CAST(row_number() OVER (PARTITION BY file_name, line_no ORDER BY seg_no) AS INTEGER) AS cas_seq
+        FROM ({EDI_LOOPS_SQL}) WHERE tag = 'CAS' AND counted AND in_line)
+SELECT file_name, line_no, cas_seq, CAST(k AS INTEGER) AS triple_no, nullif(el[2], '') AS adj_group,
+       nullif(el[3 * k], '') AS adj_reason, nullif(el[3 * k + 1], '') AS adj_amount, nullif(el[3 * k + 2], '') AS adj_quantity
+FROM cas SEMI JOIN f USING (file_name, line_no), range(1, 7) AS r(k)
+WHERE coalesce(el[3 * k], '') <> '' OR coalesce(el[3 * k + 1], '') <> '' OR coalesce(el[3 * k + 2], '') <> ''
+"""
+
+TYPED_CLAIM_LINES_SQL = f"""
+WITH f AS ({EDI_LINE_FACTS_SQL}),
+v AS (SELECT file_name, line_no, string_split(nullif(sv1_el[2], ''), ':') AS sv101, nullif(sv1_el[3], '') AS c,
+             nullif(sv1_el[5], '') AS u, nullif(dtp_el[3], '') AS fmt, nullif(dtp_el[4], '') AS d FROM f)
+SELECT file_name, line_no, nullif(sv101[2], '') AS procedure, nullif(sv101[3], '') AS modifier,
+       CASE WHEN regexp_full_match(c, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(c AS DECIMAL(18, 2)) END AS charge,
+       CASE WHEN regexp_full_match(u, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(u AS DECIMAL(18, 3)) END AS units,
+       CASE WHEN fmt = 'D8' AND regexp_full_match(d, '[0-9]{{8}}') THEN CAST(try_strptime(d, '%Y%m%d') AS DATE)
+            WHEN fmt = 'RD8' AND len(string_split(d, '-')) = 2 AND regexp_full_match(string_split(d, '-')[1], '[0-9]{{8}}')
+              THEN CAST(try_strptime(string_split(d, '-')[1], '%Y%m%d') AS DATE) END AS service_from,
+       CASE WHEN fmt = 'D8' AND regexp_full_match(d, '[0-9]{{8}}') THEN CAST(try_strptime(d, '%Y%m%d') AS DATE)
+            WHEN fmt = 'RD8' AND len(string_split(d, '-')) = 2 AND regexp_full_match(string_split(d, '-')[2], '[0-9]{{8}}')
+              THEN CAST(try_strptime(string_split(d, '-')[2], '%Y%m%d') AS DATE) END AS service_to
+FROM v
+"""
+
+CLAIM_TOTALS_BY_SENDER_DAY_SQL = f"""
+WITH l AS ({EDI_LOOPS_SQL}),
+clm AS (SELECT file_name, claim_no, txn_no, group_no, nullif(el[3], '') AS amt FROM l WHERE tag = 'CLM' AND counted),
+gs AS (SELECT file_name, group_no, nullif(el[3], '') AS sender FROM l WHERE tag = 'GS'),
+bht AS (SELECT file_name, txn_no, nullif(arg_min(el, seg_no)[5], '') AS d FROM l
+        WHERE tag = 'BHT' AND el[2] = '0019' AND txn_no > 0 GROUP BY ALL),
+v AS (SELECT sender, CASE WHEN regexp_full_match(d, '[0-9]{{8}}') THEN CAST(try_strptime(d, '%Y%m%d') AS DATE) END AS day,
+             CASE WHEN regexp_full_match(amt, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(amt AS DECIMAL(18, 2)) END AS a
+      FROM clm LEFT JOIN gs USING (file_name, group_no) LEFT JOIN bht USING (file_name, txn_no))
+SELECT sender, day, count(*) AS n_claims, CAST(sum(a) AS DECIMAL(18, 2)) AS total_amount,
+       count(*) FILTER (WHERE a IS NULL) AS n_bad_amount
+FROM v GROUP BY sender, day
+"""
+
+RESOLVE_TRIGGERS_SQL = """
+WITH p AS (SELECT param_file, submitted_at, params_json AS j FROM run_params
+           WHERE json_valid(params_json) AND json_type(params_json) = 'OBJECT'),
+r AS (SELECT json_extract_string(j, '$.feed_id') AS feed, json_extract_string(j, '$.input_file_name') AS name,
+             arg_min(struct_pack(d := json_extract_string(j, '$.trig_delim'), pos := json_extract_string(j, '$.trig_dat_pos'),
+                                 root := json_extract_string(j, '$.input_file_path')), (submitted_at, param_file)) AS run
+      FROM p GROUP BY ALL),
+t AS (SELECT file_name AS trigger_file, line_no, regexp_replace(any_value(line), '\r$', '') AS line
+      FROM trigger_lines GROUP BY file_name, line_no),
+n AS (SELECT t.*, split_part(trigger_file, '/', 3) AS feed, regexp_extract(trigger_file, '([^/]*)/*$', 1) AS name FROM t
+      WHERE line <> ''),
+d AS (SELECT trigger_file, line_no,
+             CASE WHEN run IS NOT NULL AND TRY_CAST(run.pos AS INTEGER) >= 1
+                  THEN string_split(line, run.d)[TRY_CAST(run.pos AS INTEGER)] END AS data_name, run.root AS root
+      FROM n LEFT JOIN r USING (feed, name)),
+files AS (SELECT DISTINCT file_name FROM feed_lines UNION SELECT DISTINCT file_name FROM xml_lines)
+SELECT trigger_file, line_no, data_name, root || data_name || '/' || data_name AS data_file,
+       (root || data_name || '/' || data_name) IN (SELECT file_name FROM files) AS landed
+FROM d
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "validate_edi_envelopes": VALIDATE_EDI_ENVELOPES_SQL,
+    "assemble_transactions": ASSEMBLE_TRANSACTIONS_SQL,
+    "non_claim_transactions": NON_CLAIM_TRANSACTIONS_SQL,
+    "carry_headers": CARRY_HEADERS_SQL,
+    "line_cas_segments": LINE_CAS_SEGMENTS_SQL,
+    "line_adjustments": LINE_ADJUSTMENTS_SQL,
+    "typed_claim_lines": TYPED_CLAIM_LINES_SQL,
+    "claim_totals_by_sender_day": CLAIM_TOTALS_BY_SENDER_DAY_SQL,
+    "resolve_triggers": RESOLVE_TRIGGERS_SQL,
     "flatten_claims_837p": FLATTEN_CLAIMS_837P_SQL,
     "assign_loops": ASSIGN_LOOPS_SQL,
     "group_headers": GROUP_HEADERS_SQL,
