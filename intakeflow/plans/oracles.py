@@ -423,7 +423,148 @@ SELECT trigger_file, line_no, data_name, root || data_name || '/' || data_name A
 FROM d
 """
 
+DECIMAL_RE = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)"
+
+FILE_PROFILE_SQL = f"""
+WITH f AS (SELECT file_name, count(DISTINCT line_no) AS n_lines, any_value(file_mtime) AS file_mtime
+           FROM edi_lines GROUP BY file_name),
+c AS (SELECT file_name, count(*) AS n_segments, count(*) FILTER (WHERE tag = 'ISA') AS n_interchanges,
+             count(*) FILTER (WHERE tag = 'GS') AS n_groups, count(*) FILTER (WHERE tag = 'ST') AS n_transactions,
+             count(*) FILTER (WHERE tag = 'CLM' AND counted) AS n_claims,
+             count(*) FILTER (WHERE tag = 'LX' AND counted) AS n_service_lines
+      FROM ({EDI_LOOPS_SQL}) GROUP BY file_name)
+SELECT file_name, n_lines, coalesce(n_segments, 0) AS n_segments, coalesce(n_interchanges, 0) AS n_interchanges,
+       coalesce(n_groups, 0) AS n_groups, coalesce(n_transactions, 0) AS n_transactions,
+       coalesce(n_claims, 0) AS n_claims, coalesce(n_service_lines, 0) AS n_service_lines, file_mtime
+FROM f LEFT JOIN c USING (file_name)
+"""
+
+LEVELS_WITHOUT_CLAIMS_SQL = f"""
+WITH l AS ({EDI_LOOPS_SQL}),
+c AS (SELECT file_name, hl_no, count(*) FILTER (WHERE tag = 'CLM') AS n FROM l GROUP BY ALL)
+SELECT file_name, hl_no, nullif(el[2], '') AS hl01, nullif(el[3], '') AS hl02, nullif(el[4], '') AS hl03,
+       nullif(el[5], '') AS hl04
+FROM l JOIN c USING (file_name, hl_no)
+WHERE tag = 'HL' AND counted AND n = 0 AND el[4] IN ('22', '23')
+"""
+
+CLAIM_DIAGNOSES_SQL = f"""
+WITH hi AS (SELECT file_name, claim_no, el,
+                   CAST(row_number() OVER (PARTITION BY file_name, claim_no ORDER BY seg_no) AS INTEGER) AS hi_seq
+            FROM ({EDI_LOOPS_SQL}) WHERE tag = 'HI' AND counted AND in_claim AND NOT in_line),
+p AS (SELECT file_name, claim_no, hi_seq, CAST(k AS INTEGER) AS position, el[k + 1] AS v FROM hi, range(1, 13) AS r(k))
+SELECT file_name, claim_no, hi_seq, position, split_part(v, ':', 1) AS qualifier,
+       CASE WHEN strpos(v, ':') > 0 THEN substr(v, strpos(v, ':') + 1) END AS code,
+       hi_seq = 1 AND position = 1 AS principal
+FROM p WHERE v IS NOT NULL AND v <> ''
+"""
+
+DIAGNOSIS_FREQUENCY_SQL = f"""
+SELECT qualifier, code, count(DISTINCT (file_name, claim_no)) AS n_claims,
+       count(*) FILTER (WHERE principal) AS n_principal, count(*) AS n_mentions
+FROM ({CLAIM_DIAGNOSES_SQL}) GROUP BY qualifier, code
+"""
+
+REMARK_CODE_COUNTS_SQL = f"""
+WITH l AS ({EDI_LOOPS_SQL}),
+moa AS (SELECT file_name, claim_no, arg_min(el, seg_no) AS m FROM l
+        WHERE tag = 'MOA' AND counted AND in_claim AND NOT in_line GROUP BY ALL),
+s AS (SELECT file_name, claim_no, unnest(m[4:8]) AS remark_code FROM moa)
+SELECT remark_code, count(DISTINCT (file_name, claim_no)) AS n_claims, count(*) AS n_slots
+FROM s WHERE remark_code <> '' GROUP BY remark_code
+"""
+
+PROCEDURE_SUMMARY_SQL = f"""
+WITH t AS ({TYPED_CLAIM_LINES_SQL}), f AS ({EDI_LINE_FACTS_SQL})
+SELECT procedure, count(*) AS n_lines, count(DISTINCT (f.file_name, f.claim_no)) AS n_claims,
+       CAST(sum(charge) AS DECIMAL(18, 2)) AS total_charge, CAST(sum(units) AS DECIMAL(18, 3)) AS total_units
+FROM t JOIN f USING (file_name, line_no) GROUP BY procedure
+"""
+
+ADJUSTMENT_TOTALS_BY_REASON_SQL = f"""
+SELECT adj_group, adj_reason, count(*) AS n_triples, count(DISTINCT (file_name, line_no)) AS n_lines,
+       CAST(sum(CASE WHEN regexp_full_match(adj_amount, '{{DECIMAL_RE}}') THEN TRY_CAST(adj_amount AS DECIMAL(18, 2)) END)
+            AS DECIMAL(18, 2)) AS total_amount
+FROM ({LINE_ADJUSTMENTS_SQL}) GROUP BY adj_group, adj_reason
+""".replace("{DECIMAL_RE}", DECIMAL_RE)
+
+SPLIT_LINES_BY_ADJUSTMENT_SQL = f"""
+WITH f AS ({EDI_LINE_FACTS_SQL}),
+c AS (SELECT file_name, line_no, count(*) AS n FROM ({EDI_LOOPS_SQL}) WHERE tag = 'CAS' AND counted AND in_line GROUP BY ALL)
+SELECT file_name, line_no, CASE WHEN coalesce(n, 0) > 0 THEN 'with_cas' ELSE 'without_cas' END AS route,
+       CAST(coalesce(n, 0) AS INTEGER) AS n_cas
+FROM f LEFT JOIN c USING (file_name, line_no)
+"""
+
+ATTACH_GROUP_HEADER_SQL = f"""
+SELECT file_name, line_no, nullif(gs_el[3], '') AS gs02, nullif(gs_el[4], '') AS gs03, nullif(gs_el[7], '') AS gs06
+FROM ({EDI_LINE_FACTS_SQL})
+"""
+
+JOIN_ADJUSTMENTS_SQL = f"""
+SELECT c.file_name, c.line_no, c.claim_id, c.lx01, c.sv101, c.sv102, a.triple_no, a.adj_group, a.adj_reason, a.adj_amount
+FROM ({CLAIM_LINES_SQL}) c LEFT JOIN ({LINE_ADJUSTMENTS_SQL}) a USING (file_name, line_no)
+"""
+
+DISTINCT_CLAIM_LINES_SQL = f"""
+SELECT DISTINCT st02, bht03, claim_id, claim_amount, hi01, moa01, moa02, remark_code, lx01, sv101, sv102, sv103, sv104
+FROM ({CLAIM_LINES_SQL}) JOIN ({LINE_REMARKS_SQL}) USING (file_name, line_no)
+"""
+
+LATE_INTERCHANGES_SQL = f"""
+WITH g AS (SELECT file_name, group_no, CASE WHEN regexp_full_match(el[5], '[0-9]{{{{8}}}}')
+                                            THEN CAST(try_strptime(el[5], '%Y%m%d') AS DATE) END AS gs04
+           FROM ({EDI_LOOPS_SQL}) WHERE tag = 'GS' AND el[2] = 'HC'),
+f AS (SELECT file_name, any_value(file_mtime) AS file_mtime FROM edi_lines GROUP BY file_name)
+SELECT file_name, group_no, gs04, file_mtime, CAST(CAST(file_mtime AS DATE) - gs04 AS INTEGER) AS days_late
+FROM g JOIN f USING (file_name) WHERE gs04 IS NOT NULL AND CAST(file_mtime AS DATE) - gs04 > 7
+""".replace("{{8}}", "{8}")
+
+RESENT_CLAIMS_SQL = f"""
+WITH l AS ({EDI_LOOPS_SQL}),
+clm AS (SELECT file_name, claim_no, group_no, seg_no, el FROM l WHERE tag = 'CLM' AND counted),
+gs AS (SELECT file_name, group_no, nullif(el[3], '') AS sender FROM l WHERE tag = 'GS'),
+f AS (SELECT file_name, any_value(file_mtime) AS file_mtime FROM edi_lines GROUP BY file_name),
+o AS (SELECT sender, nullif(clm.el[2], '') AS claim_id, clm.file_name, file_mtime, clm.seg_no,
+             coalesce(clm.el[3], '') AS amount
+      FROM clm LEFT JOIN gs USING (file_name, group_no) LEFT JOIN f USING (file_name))
+SELECT sender, claim_id, count(*) AS n_occurrences, count(DISTINCT file_name) AS n_files,
+       arg_min(file_name, (file_mtime, file_name, seg_no)) AS first_file,
+       arg_max(file_name, (file_mtime, file_name, seg_no)) AS last_file, min(amount) = max(amount) AS same_amount
+FROM o GROUP BY sender, claim_id HAVING count(*) > 1
+"""
+
+UNTRIGGERED_DATA_FILES_SQL = f"""
+WITH files AS (SELECT file_name, count(DISTINCT line_no) AS n_lines, any_value(file_mtime) AS file_mtime
+               FROM (SELECT file_name, line_no, file_mtime FROM feed_lines UNION ALL
+                     SELECT file_name, line_no, file_mtime FROM xml_lines) GROUP BY file_name)
+SELECT file_name, split_part(file_name, '/', 3) AS feed, n_lines, file_mtime FROM files
+WHERE file_name NOT IN (SELECT data_file FROM ({RESOLVE_TRIGGERS_SQL}) WHERE data_file IS NOT NULL)
+"""
+
+TOP_DUPLICATED_KEYS_SQL = f"""
+SELECT feed, CAST(rk AS INTEGER) AS rank, key, n_records FROM (
+  SELECT feed, key, n_records, row_number() OVER (PARTITION BY feed ORDER BY n_records DESC, key) AS rk
+  FROM (SELECT feed, key, count(*) AS n_records FROM ({FEED_KEYS_SQL}) WHERE key IS NOT NULL GROUP BY feed, key))
+WHERE rk <= 10
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "file_profile": FILE_PROFILE_SQL,
+    "levels_without_claims": LEVELS_WITHOUT_CLAIMS_SQL,
+    "claim_diagnoses": CLAIM_DIAGNOSES_SQL,
+    "diagnosis_frequency": DIAGNOSIS_FREQUENCY_SQL,
+    "remark_code_counts": REMARK_CODE_COUNTS_SQL,
+    "procedure_summary": PROCEDURE_SUMMARY_SQL,
+    "adjustment_totals_by_reason": ADJUSTMENT_TOTALS_BY_REASON_SQL,
+    "split_lines_by_adjustment": SPLIT_LINES_BY_ADJUSTMENT_SQL,
+    "attach_group_header": ATTACH_GROUP_HEADER_SQL,
+    "join_adjustments": JOIN_ADJUSTMENTS_SQL,
+    "distinct_claim_lines": DISTINCT_CLAIM_LINES_SQL,
+    "late_interchanges": LATE_INTERCHANGES_SQL,
+    "resent_claims": RESENT_CLAIMS_SQL,
+    "untriggered_data_files": UNTRIGGERED_DATA_FILES_SQL,
+    "top_duplicated_keys": TOP_DUPLICATED_KEYS_SQL,
     "validate_edi_envelopes": VALIDATE_EDI_ENVELOPES_SQL,
     "assemble_transactions": ASSEMBLE_TRANSACTIONS_SQL,
     "non_claim_transactions": NON_CLAIM_TRANSACTIONS_SQL,
