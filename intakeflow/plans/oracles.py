@@ -549,7 +549,45 @@ SELECT feed, CAST(rk AS INTEGER) AS rank, key, n_records FROM (
 WHERE rk <= 10
 """
 
+SORT_UNIQUE_BY_KEY_SQL = f"""
+WITH s AS (SELECT * FROM ({DEDUPE_DELIMITED_FEED_SQL}) WHERE NOT is_duplicate)
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY CAST(array_to_string(key, '_') AS BLOB), line_no)
+         AS position, line_no, record
+FROM s
+"""
+
+# Trigger lines with the reason they resolve to no landed file, and the lag of those that do.
+TRIGGER_DETAIL_SQL = RESOLVE_TRIGGERS_SQL.replace(
+    """SELECT trigger_file, line_no, data_name, root || data_name || '/' || data_name AS data_file,""",
+    """SELECT trigger_file, line_no, data_name, root, has_run, root || data_name || '/' || data_name AS data_file,""",
+).replace(
+    """             CASE WHEN run IS NOT NULL AND TRY_CAST(run.pos AS INTEGER) >= 1""",
+    """             run IS NOT NULL AS has_run,
+             CASE WHEN run IS NOT NULL AND TRY_CAST(run.pos AS INTEGER) >= 1""",
+)
+
+UNMATCHED_TRIGGERS_SQL = f"""
+WITH d AS ({TRIGGER_DETAIL_SQL}),
+t AS (SELECT file_name, any_value(file_mtime) AS trigger_mtime FROM trigger_lines GROUP BY file_name)
+SELECT trigger_file, line_no, data_file,
+       CASE WHEN NOT has_run THEN 'no_run' WHEN data_name IS NULL THEN 'no_field' ELSE 'not_landed' END AS reason,
+       trigger_mtime
+FROM d JOIN t ON d.trigger_file = t.file_name WHERE NOT coalesce(landed, false)
+"""
+
+TRIGGER_LATENESS_SQL = f"""
+WITH d AS ({TRIGGER_DETAIL_SQL}),
+t AS (SELECT file_name, any_value(file_mtime) AS tm FROM trigger_lines GROUP BY file_name),
+f AS (SELECT file_name, any_value(file_mtime) AS fm FROM
+        (SELECT file_name, file_mtime FROM feed_lines UNION ALL SELECT file_name, file_mtime FROM xml_lines) GROUP BY file_name)
+SELECT trigger_file, line_no, data_file, CAST(trunc(epoch(tm - fm) / 60) AS BIGINT) AS lag_minutes
+FROM d JOIN t ON d.trigger_file = t.file_name JOIN f ON d.data_file = f.file_name
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "sort_unique_by_key": SORT_UNIQUE_BY_KEY_SQL,
+    "unmatched_triggers": UNMATCHED_TRIGGERS_SQL,
+    "trigger_lateness": TRIGGER_LATENESS_SQL,
     "file_profile": FILE_PROFILE_SQL,
     "levels_without_claims": LEVELS_WITHOUT_CLAIMS_SQL,
     "claim_diagnoses": CLAIM_DIAGNOSES_SQL,
