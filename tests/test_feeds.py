@@ -107,3 +107,25 @@ def test_sort_unique_positions_have_no_gaps(spark, data_dir):
     out = feeds.sort_unique_by_key(spark, data_dir.rstrip("/") + "/sf0.001").toPandas()
     for _, g in out.groupby("file_name"):
         assert sorted(g.position) == list(range(1, len(g) + 1))
+
+
+def test_hot_key_ranks_in_small_blocks(spark):
+    import random
+
+    from intakeflow.operators.dedupe import file_order_block, rank_within_key
+
+    rnd = random.Random(11)
+    rows = []
+    for f in range(6):
+        for ln in range(1, 60):
+            key = "000000000" if rnd.random() < 0.4 else f"k{rnd.randint(0, 20)}"  # a placeholder shared by many records
+            rows.append((f"file{f}", ln, key, f % 3))
+    df = spark.createDataFrame(rows, "file_name string, line_no long, k string, t int")
+    ranked = rank_within_key(df, ["k"], ["t", "file_name", "line_no"], file_order_block(["t", "file_name"], block_size=4))
+    got = {(r.file_name, r.line_no): r.dup_rank for r in ranked.collect()}
+    seen = collections.Counter()
+    want = {}
+    for fn, ln, key, t in sorted(rows, key=lambda r: (r[3], r[0], r[1])):
+        seen[key] += 1
+        want[(fn, ln)] = seen[key]
+    assert got == want
