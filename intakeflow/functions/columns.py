@@ -31,11 +31,6 @@ def element(el: str | Column, i: int) -> Column:
     return nullif_empty(F.get(col_or(el), i))
 
 
-def raw_element(el: str | Column, i: int) -> Column:
-    """0-based element ``i`` verbatim; null only when absent."""
-    return F.get(col_or(el), i)
-
-
 def split_literal(c: str | Column, sep: str | Column, limit: int = -1) -> Column:
     """Split on a literal separator, keeping every empty piece (trailing too)."""
     if isinstance(sep, str):
@@ -69,10 +64,6 @@ def to_decimal(c: str | Column, precision: int = 18, scale: int = 2) -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(f"decimal({precision},{scale})"))
 
 
-def is_decimal_text(c: str | Column) -> Column:
-    return col_or(c).rlike(DECIMAL_PATTERN)
-
-
 def to_date_yyyymmdd(c: str | Column) -> Column:
     """yyyyMMdd text to a date; null when empty or not a valid calendar date."""
     c = col_or(c)

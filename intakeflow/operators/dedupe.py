@@ -30,11 +30,6 @@ def mark_first(df: DataFrame, keys: list[str], order: list[str], flag: str = "is
     return marked.withColumn(flag, flag_col).drop("_first", "_rows_hash")
 
 
-def first_records(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """One record per key: the first by ``order`` (a semi-join against per-key minimum)."""
-    return mark_first(df, keys, order).filter(~F.col("is_duplicate")).drop("is_duplicate")
-
-
 def rank_within_key(
     df: DataFrame,
     keys: list[str],

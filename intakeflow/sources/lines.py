@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from intakeflow.functions.columns import strip_one_cr
 
-LINE_COLUMNS = ["file_name", "line_no", "line", "file_mtime"]
-
-
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_name, line_no); replayed copies of a line collapse.
 

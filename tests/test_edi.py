@@ -3,7 +3,6 @@
 All claim content below is made up for the tests.
 """
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import lines_of, wrap
