@@ -16,6 +16,7 @@ from intakeflow.operators import claims as C
 from intakeflow.operators.loops import assign_loops as _assign_loops
 from intakeflow.operators.graph import cut_lineage
 from intakeflow.operators.loops import loop_segments, with_context
+from intakeflow.operators.segments import any_prefix, route_rows, strip_chars, widen_segment
 from intakeflow.sources.edi import read_edi_segments as _read_segments
 from intakeflow.sources.tables import edi_lines
 
@@ -56,10 +57,8 @@ def read_edi_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def scrub_claim_text(spark: SparkSession, root: str) -> DataFrame:
     """Segments with every '!' deleted; segments left empty are dropped."""
-    segs = _read_segments(edi_lines(spark, root))
-    return segs.select("file_name", "seg_no", F.translate("segment", "!", "").alias("segment")).filter(
-        F.col("segment") != ""
-    )
+    segs = _read_segments(edi_lines(spark, root)).select("file_name", "seg_no", "segment")
+    return strip_chars(segs, "segment", "!").filter(F.col("segment") != "")
 
 
 def split_segment_elements(spark: SparkSession, root: str) -> DataFrame:
@@ -71,16 +70,9 @@ def split_segment_elements(spark: SparkSession, root: str) -> DataFrame:
 def filter_claim_segments(spark: SparkSession, root: str) -> DataFrame:
     """One row per segment and extract set whose literal prefix list matches it."""
     segs = _read_segments(edi_lines(spark, root))
-
-    def any_prefix(prefixes):
-        cond = F.lit(False)
-        for p in prefixes:
-            cond = cond | F.col("segment").startswith(p)
-        return cond
-
     sets = F.array(
-        F.when(any_prefix(CLAIM_PREFIXES), F.lit("claim")),
-        F.when(any_prefix(ADJUSTMENT_PREFIXES), F.lit("adjustment")),
+        F.when(any_prefix("segment", CLAIM_PREFIXES), F.lit("claim")),
+        F.when(any_prefix("segment", ADJUSTMENT_PREFIXES), F.lit("adjustment")),
     )
     return (
         segs.select("file_name", "seg_no", "segment", F.explode(sets).alias("set"))
@@ -313,13 +305,9 @@ def _claim_lines(loops: DataFrame) -> DataFrame:
 
 
 def clm_segment_fields(spark: SparkSession, root: str) -> DataFrame:
-    loops = _loops(spark, root)
-    return loops.filter(F.col("counted") & C.tag_is("CLM")).select(
-        "file_name",
-        "claim_no",
-        (F.size("el") - 1).cast("int").alias("n_elements"),
-        *[element("el", i).alias(f"clm{i:02d}") for i in range(1, 21)],
-    )
+    clm = _loops(spark, root).filter(F.col("counted") & C.tag_is("CLM"))
+    wide = widen_segment(clm.withColumn("n_elements", (F.size("el") - 1).cast("int")), "clm", 20)
+    return wide.select("file_name", "claim_no", "n_elements", *[f"clm{i:02d}" for i in range(1, 21)])
 
 
 def claim_adjudication(spark: SparkSession, root: str) -> DataFrame:
@@ -390,12 +378,8 @@ def distinct_claim_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def split_lines_by_adjustment(spark: SparkSession, root: str) -> DataFrame:
     facts = C.line_facts(_ctx(spark, root))
-    return facts.select(
-        "file_name",
-        "line_no",
-        F.when(F.col("n_cas") > 0, F.lit("with_cas")).otherwise(F.lit("without_cas")).alias("route"),
-        F.col("n_cas").cast("int").alias("n_cas"),
-    )
+    routed = route_rows(facts, [("with_cas", F.col("n_cas") > 0)], "without_cas")
+    return routed.select("file_name", "line_no", "route", F.col("n_cas").cast("int").alias("n_cas"))
 
 
 def flatten_claims_837p(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,7 @@ from intakeflow.operators.dedupe import file_order_block, gate_counts, gate_stat
 from intakeflow.operators.keys import LANDING_FEEDS, join_key, key_by_feed
 from intakeflow.operators.merge import latest_per_key
 from intakeflow.operators.scan import count_of, running_aggregates
+from intakeflow.operators.segments import union_ragged
 from intakeflow.sources.lines import read_feed_records as _read_records
 from intakeflow.sources.tables import feed_lines, xml_lines
 from intakeflow.sources.xml import key_by_tags as _key_by_tags
@@ -216,7 +217,7 @@ def file_gates(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("file_name")
         .agg(F.any_value("file_mtime").alias("file_mtime"))
     )
-    counts = gate_counts(delimited.unionByName(short).unionByName(xml_marked).unionByName(xml_bad), ["file_name"], "q")
+    counts = gate_counts(union_ragged(delimited, short, xml_marked, xml_bad), ["file_name"], "q")
     zero = F.lit(0).cast("bigint")
     return files.join(counts, "file_name", "left").select(
         "file_name",
