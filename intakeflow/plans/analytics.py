@@ -24,6 +24,9 @@ def _claims_with_headers(loops: DataFrame) -> DataFrame:
 
 
 def claim_totals_by_sender_day(spark: SparkSession, root: str) -> DataFrame:
+    """Claimed totals per sender and transaction creation day, each claim counted once; non-numeric CLM02 values
+    are skipped and counted.
+    """
     cl = _claims_with_headers(_ctx(spark, root))
     amount = to_decimal(element("clm_el", 2))
     return cl.groupBy(element("gs_el", 2).alias("sender"), to_date_yyyymmdd(element("bht_el", 4)).alias("day")).agg(
@@ -38,6 +41,7 @@ def _typed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def procedure_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per procedure code: service lines, distinct claims, total charge and total units (nulls skipped)."""
     return _typed(spark, root).groupBy("procedure").agg(
         F.count("*").alias("n_lines"),
         F.count_distinct("file_name", "claim_no").alias("n_claims"),
@@ -47,6 +51,7 @@ def procedure_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def diagnosis_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Per diagnosis (qualifier, code): claims carrying it, claims where it is principal, and mentions."""
     d = claim_diagnoses_of(_loops(spark, root))
     return d.groupBy("qualifier", "code").agg(
         F.count_distinct("file_name", "claim_no").alias("n_claims"),
@@ -56,6 +61,7 @@ def diagnosis_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def adjustment_totals_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Per adjustment group and reason: line-level triples, distinct lines and total amount."""
     from intakeflow.plans.claims import line_adjustments
 
     a = line_adjustments(spark, root)
@@ -67,6 +73,7 @@ def adjustment_totals_by_reason(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remark_code_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per remark code in MOA03..MOA07: claims carrying it and slots holding it."""
     cl = C.claims(_ctx(spark, root)).filter(F.col("moa_el").isNotNull())
     lo, hi = C.REMARK_SLOTS
     slots = cl.select("file_name", "claim_no", F.explode(F.slice("moa_el", lo + 1, hi - lo + 1)).alias("remark_code"))
@@ -121,6 +128,9 @@ def approx_top_procedures(spark: SparkSession, root: str, k: int = 10) -> DataFr
 
 
 def resent_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Claims sent more than once by one sender under one claim id, with first and last file and whether amounts
+    agree.
+    """
     loops = _ctx(spark, root)
     cl = _claims_with_headers(loops).join(_files(spark, root).select("file_name", "file_mtime"), "file_name", "left")
     order = F.struct("file_mtime", "file_name", "clm_seg_no")
@@ -139,6 +149,9 @@ def resent_claims(spark: SparkSession, root: str) -> DataFrame:
 
 
 def claim_charge_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Claims whose CLM02 differs from the sum of their lines' SV102 (claims with unreadable amounts or no lines
+    left out).
+    """
     facts = C.line_facts(_ctx(spark, root))
     line_amt = to_decimal(element("sv1_el", 2))
     per_claim = facts.groupBy("file_name", "claim_no").agg(

@@ -52,6 +52,7 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_edi_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered segments of every X12 file, however its text was wrapped into lines."""
     return _read_segments(edi_lines(spark, root))
 
 
@@ -62,6 +63,7 @@ def scrub_claim_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_segment_elements(spark: SparkSession, root: str) -> DataFrame:
+    """Every segment split into positional elements (trailing separators removed, interior empties kept)."""
     segs = _read_segments(edi_lines(spark, root))
     el = split_elements("segment")
     return segs.select("file_name", "seg_no", "tag", el.alias("el")).withColumn("n_el", F.size("el"))
@@ -81,6 +83,7 @@ def filter_claim_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_tag_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per segment tag: segments, files holding it and the largest element count (tag included)."""
     segs = _read_segments(edi_lines(spark, root))
     return segs.groupBy("tag").agg(
         F.count("*").alias("n_segments"),
@@ -93,10 +96,13 @@ def segment_tag_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_loops(spark: SparkSession, root: str) -> DataFrame:
+    """Group, transaction, level, claim and line numbers of every segment, with its scope and claim/line flags.
+    """
     return _assign_loops(edi_lines(spark, root))
 
 
 def group_headers(spark: SparkSession, root: str) -> DataFrame:
+    """One header row (GS01..GS08) per health-claim functional group."""
     return C.group_headers(_loops(spark, root))
 
 
@@ -151,6 +157,7 @@ def assemble_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def non_claim_transactions_with_text(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions that are not counted professional claims, with their text for quarantine."""
     loops = _loops(spark, root)
     spans = _span_text(loops.filter("in_txn_short_span"), ["file_name", "txn_no"])
     gs = C.groups(loops).select("file_name", "group_no", element("gs_el", 1).alias("gs01"))
@@ -225,6 +232,7 @@ def validate_edi_envelopes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed X12 file: lines, segments, interchanges, groups, transactions, counted claims and lines."""
     loops = _loops(spark, root)
     counts = loops.groupBy("file_name").agg(
         F.count("*").alias("n_segments"),
@@ -245,6 +253,7 @@ def file_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def levels_without_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriber or patient levels (HL03 22/23) that hold no claim."""
     loops = _loops(spark, root)
     per_level = (
         loops.filter(F.col("hl_no") > 0)
@@ -261,6 +270,7 @@ def levels_without_claims(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_claim_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """Counted CAS segments outside any service line, with their claim id when inside a claim."""
     loops = _loops(spark, root)
     cas = loops.filter(C.tag_is("CAS") & F.col("counted") & ~F.col("in_line"))
     clm = loops.filter(C.tag_is("CLM") & F.col("counted")).select("file_name", "claim_no", element("el", 1).alias("_id"))
@@ -270,6 +280,7 @@ def orphan_claim_adjustments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_control_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Group control numbers a sender uses in more than one GS segment."""
     loops = _loops(spark, root)
     gs = loops.filter(C.tag_is("GS")).select("file_name", element("el", 2).alias("sender"), element("el", 6).alias("control_no"))
     return (
@@ -280,6 +291,7 @@ def repeated_control_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_interchanges(spark: SparkSession, root: str) -> DataFrame:
+    """Health-claim groups whose GS04 date is more than seven days before the file landed."""
     loops = _loops(spark, root)
     gs = C.group_headers(loops).select("file_name", "group_no", to_date_yyyymmdd("gs04").alias("gs04"))
     days = F.datediff(F.to_date("file_mtime"), F.col("gs04"))
@@ -294,6 +306,9 @@ def late_interchanges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def claim_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The service-line table: one row per counted service line with transaction, claim, diagnosis, adjudication
+    and procedure fields.
+    """
     return _claim_lines(_ctx(spark, root))
 
 
@@ -305,12 +320,14 @@ def _claim_lines(loops: DataFrame) -> DataFrame:
 
 
 def clm_segment_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every counted CLM spread over twenty element columns, with its element count."""
     clm = _loops(spark, root).filter(F.col("counted") & C.tag_is("CLM"))
     wide = widen_segment(clm.withColumn("n_elements", (F.size("el") - 1).cast("int")), "clm", 20)
     return wide.select("file_name", "claim_no", "n_elements", *[f"clm{i:02d}" for i in range(1, 21)])
 
 
 def claim_adjudication(spark: SparkSession, root: str) -> DataFrame:
+    """Every counted claim with its first MOA's nine elements (nulls when it has none)."""
     cl = C.claims(_ctx(spark, root))
     return cl.select(
         "file_name",
@@ -322,11 +339,13 @@ def claim_adjudication(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_remarks(spark: SparkSession, root: str) -> DataFrame:
+    """One row per service line and distinct remark code of its claim (one null row when none)."""
     facts = C.line_facts(_ctx(spark, root))
     return facts.select("file_name", "line_no", F.explode_outer(C.remark_codes("moa_el")).alias("remark_code"))
 
 
 def line_cas_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Line-level CAS segments numbered within their line, with the line's service date."""
     loops = _ctx(spark, root)
     lines = C.line_facts(loops).select("file_name", "line_no", "dtp_el")
     cas = C.cas_segments(loops).select("file_name", "line_no", "cas_seq", "cas")
@@ -337,6 +356,7 @@ def line_cas_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """Every present (reason, amount, quantity) triple of every line-level CAS segment."""
     loops = _ctx(spark, root)
     lines = C.line_facts(loops).select("file_name", "line_no")
     triples = C.adjustment_triples(C.cas_segments(loops))
@@ -347,6 +367,7 @@ def line_adjustments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """Service lines with their adjustment triples; a line without triples keeps one row."""
     loops = _ctx(spark, root)
     lines = _claim_lines(loops)
     triples = C.adjustment_triples(C.cas_segments(loops))
@@ -357,6 +378,7 @@ def join_adjustments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attach_group_header(spark: SparkSession, root: str) -> DataFrame:
+    """Each service line with the sender, receiver and control number of its own group."""
     facts = C.line_facts(_ctx(spark, root))
     return facts.select(
         "file_name", "line_no",
@@ -365,6 +387,7 @@ def attach_group_header(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_claim_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Service-line x remark rows without file or position, as a set."""
     facts = C.line_facts(_ctx(spark, root))
     rows = C.claim_lines(facts).join(
         facts.select("file_name", "line_no", F.explode_outer(C.remark_codes("moa_el")).alias("remark_code")),
@@ -377,20 +400,24 @@ def distinct_claim_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_lines_by_adjustment(spark: SparkSession, root: str) -> DataFrame:
+    """Each service line routed to 'with_cas' or 'without_cas', with its CAS count."""
     facts = C.line_facts(_ctx(spark, root))
     routed = route_rows(facts, [("with_cas", F.col("n_cas") > 0)], "without_cas")
     return routed.select("file_name", "line_no", "route", F.col("n_cas").cast("int").alias("n_cas"))
 
 
 def flatten_claims_837p(spark: SparkSession, root: str) -> DataFrame:
+    """The 36-column claim extract: one row per service line x remark code x adjustment triple."""
     return C.flatten_claims(_ctx(spark, root))
 
 
 def claim_extract_as_written(spark: SparkSession, root: str) -> DataFrame:
+    """The legacy positional extract (c01..c36) over the same rows as the claim extract."""
     return C.flatten_claims_as_written(_ctx(spark, root))
 
 
 def export_claim_text(spark: SparkSession, root: str) -> DataFrame:
+    """The claim extract as U+0001-separated text lines, null as empty."""
     from intakeflow.sinks.text import delimited_lines
 
     return delimited_lines(C.flatten_claims(_ctx(spark, root)), "\u0001")
@@ -421,12 +448,14 @@ def typed_lines(facts: DataFrame) -> DataFrame:
 
 
 def typed_claim_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Service lines with procedure and modifier, decimal charge and units, and service dates."""
     return typed_lines(C.line_facts(_ctx(spark, root))).select(
         "file_name", "line_no", "procedure", "modifier", "charge", "units", "service_from", "service_to"
     )
 
 
 def claim_diagnoses_of(loops: DataFrame) -> DataFrame:
+    """One row per non-empty diagnosis element of each counted claim's HI segments."""
     hi = loops.filter(F.col("counted") & F.col("in_claim") & ~F.col("in_line") & C.tag_is("HI"))
     w = Window.partitionBy("file_name", "claim_no").orderBy("seg_no")
     hi = hi.select("file_name", "claim_no", F.row_number().over(w).cast("int").alias("hi_seq"), "el")
@@ -446,4 +475,5 @@ def claim_diagnoses_of(loops: DataFrame) -> DataFrame:
 
 
 def claim_diagnoses(spark: SparkSession, root: str) -> DataFrame:
+    """One row per diagnosis code of every counted claim, with qualifier, position and principal flag."""
     return claim_diagnoses_of(_loops(spark, root))

@@ -48,10 +48,12 @@ def _good(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_feed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Delimited feed records, one per distinct line, with one trailing CR removed."""
     return _read_records(feed_lines(spark, root)).select("file_name", "line_no", "record")
 
 
 def key_by_positions(spark: SparkSession, root: str) -> DataFrame:
+    """The composite key of every delimited record long enough to hold it, and the joined key."""
     return _good(spark, root).select("file_name", "line_no", "key", join_key("key").alias("joined_key"))
 
 
@@ -69,6 +71,7 @@ def dedupe_delimited(keyed: DataFrame) -> DataFrame:
 
 
 def dedupe_delimited_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Per file, each keyed record marked survivor (lowest line of its key) or duplicate."""
     return dedupe_delimited(_keyed(spark, root)).select("file_name", "line_no", "record", "key", "is_duplicate")
 
 
@@ -81,6 +84,7 @@ def dedupe_joined_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Per file and repeated key: records, distinct record texts and whether they conflict."""
     return (
         _good(spark, root)
         .groupBy("file_name", "key")
@@ -122,6 +126,7 @@ def marked_feed(keyed: DataFrame) -> DataFrame:
 
 
 def mark_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Across all deliveries of a feed, each keyed record's rank within its key by landing order."""
     return marked_feed(_keyed(spark, root)).select(
         "feed", "file_name", "line_no", "key", "dup_rank", "is_duplicate"
     )
@@ -137,6 +142,7 @@ def unique_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every record that repeats an earlier delivered record's key, with its rank and text."""
     return (
         marked_feed(_keyed(spark, root))
         .filter("is_duplicate")
@@ -166,32 +172,39 @@ def merge_feed_master(spark: SparkSession, root: str) -> DataFrame:
 
 
 def xml_records(spark: SparkSession, root: str) -> DataFrame:
+    """XML record spans of every feed file with status, quarantine reason and record tag."""
     return _read_xml(xml_lines(spark, root))
 
 
 def read_xml_records(spark: SparkSession, root: str) -> DataFrame:
+    """XML record spans of every feed file with their status."""
     return xml_records(spark, root).select("file_name", "rec_no", "record", "status")
 
 
 def quarantine_malformed_xml(spark: SparkSession, root: str) -> DataFrame:
+    """XML records that are not one well-formed record element, with the reason."""
     return xml_records(spark, root).filter(F.col("status") == "malformed").select(
         "file_name", "rec_no", "record", "reason"
     )
 
 
 def keyed_xml(lines: DataFrame) -> DataFrame:
+    """XML record spans keyed by their feed's key elements (null key when malformed)."""
     return _key_by_tags(_read_xml(lines))
 
 
 def key_by_tags(spark: SparkSession, root: str) -> DataFrame:
+    """The key of every well-formed XML record from the text of its key elements."""
     return keyed_xml(xml_lines(spark, root)).filter(F.col("status") == "ok").select("file_name", "rec_no", "key")
 
 
 def dedupe_xml(keyed: DataFrame) -> DataFrame:
+    """Mark well-formed XML records: the first record of a key within its file survives."""
     return mark_first(keyed.filter(F.col("status") == "ok"), ["file_name", "key"], ["rec_no"])
 
 
 def dedupe_xml_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Per XML file, each well-formed record marked survivor or duplicate of its key."""
     return dedupe_xml(keyed_xml(xml_lines(spark, root))).select(
         "file_name", "rec_no", "record", "key", "is_duplicate"
     )
@@ -227,6 +240,7 @@ def file_gates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed data file: keyed, unique, duplicate and quarantined counts and the armed gate status."""
     g = file_gates(spark, root)
     return g.select(
         "file_name", "n_records", "n_unique", "n_duplicates", "n_quarantined",
@@ -235,6 +249,7 @@ def duplicate_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_rate_by_feed_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and landing day: files, records, duplicates, quarantined records and duplicate rate."""
     g = file_gates(spark, root)
     return (
         g.groupBy(feed_of("file_name").alias("feed"), F.to_date("file_mtime").alias("day"))

@@ -35,6 +35,7 @@ def landing_stream(streams: dict[str, DataFrame]) -> DataFrame:
 
 def start_landing_volume(streams: dict[str, DataFrame], result_path: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
+    """Start the landing-volume stream; each batch replaces the table at ``result_path``."""
     def publish(per_file: DataFrame, batch_id: int) -> None:
         per_file.groupBy("source", "hour").agg(
             F.count("*").alias("n_files"), F.sum("n").alias("n_lines")
@@ -47,6 +48,8 @@ def start_landing_volume(streams: dict[str, DataFrame], result_path: str, checkp
 
 
 def stream_hourly_landing_volume(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the landing-volume stream over the three line tables and return files and lines per source and hour.
+    """
     base = job_folder(spark, "landing_volume")
     streams = {src: table_stream(spark, root, t, max_files_per_trigger) for src, t in SOURCES.items()}
     run_to_end(start_landing_volume(streams, f"{base}/result", f"{base}/checkpoint"))
