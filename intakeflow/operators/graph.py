@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame, node: str, key: str, label: str = "co
     ``min`` until they stop changing, so a key shared by many nodes is reduced
     map-side before its shuffle.
     """
-    e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
+    # The links are read every round: materialise them once.
+    e = cut_lineage(edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct())
     labels = e.select("n").distinct().withColumn("lab", F.col("n"))
     labels = cut_lineage(labels)
     while True:
@@ -62,6 +63,7 @@ def follow_parents(nodes: DataFrame, by: list[str]) -> DataFrame:
     the chain revisited a node). Each round extends every unfinished chain by
     one parent with one join; a chain never revisits a node, so the walk ends.
     """
+    nodes = cut_lineage(nodes)  # read every round
     edges = nodes.select(*by, F.col("id").alias("cur"), F.col("parent").alias("up"),
                          F.col("has_parent_ref").alias("ref"))
     names = nodes.select(*by, F.col("id").alias("up"), F.col("name").alias("up_name"))
