@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from intakeflow.functions.columns import feed_of
 from intakeflow.operators.dedupe import file_order_block, gate_counts, gate_status, mark_first, rank_within_key
+from intakeflow.operators.graph import cut_lineage
 from intakeflow.operators.keys import LANDING_FEEDS, join_key, key_by_feed
 from intakeflow.operators.merge import latest_per_key
 from intakeflow.operators.scan import count_of, running_aggregates
@@ -219,7 +220,8 @@ def file_gates(spark: SparkSession, root: str) -> DataFrame:
     short = _keyed(spark, root).filter(F.col("key").isNull()).select(
         "file_name", F.lit(False).alias("is_duplicate"), F.lit(True).alias("q")
     )
-    xml = keyed_xml(xml_lines(spark, root))
+    # Parsed once: the marked and the quarantined branches both read the records.
+    xml = cut_lineage(keyed_xml(xml_lines(spark, root)))
     xml_marked = dedupe_xml(xml).select("file_name", "is_duplicate", F.lit(False).alias("q"))
     xml_bad = xml.filter(F.col("status") != "ok").select(
         "file_name", F.lit(False).alias("is_duplicate"), F.lit(True).alias("q")
