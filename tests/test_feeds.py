@@ -129,3 +129,16 @@ def test_hot_key_ranks_in_small_blocks(spark):
         seen[key] += 1
         want[(fn, ln)] = seen[key]
     assert got == want
+
+
+def test_gate_counts_add_up(spark, data_dir):
+    root = data_dir.rstrip("/") + "/sf0.001"
+    gate = feeds.duplicate_gate(spark, root)
+    totals = gate.agg(F.sum("n_records"), F.sum("n_duplicates"), F.sum("n_quarantined")).collect()[0]
+    keyed = feeds.key_by_positions(spark, root).count() + feeds.key_by_tags(spark, root).count()
+    dups = feeds.dedupe_delimited_feed(spark, root).filter("is_duplicate").count() + feeds.dedupe_xml_feed(
+        spark, root
+    ).filter("is_duplicate").count()
+    quarantined = feeds.quarantine_short_rows(spark, root).count() + feeds.quarantine_malformed_xml(spark, root).count()
+    assert tuple(totals) == (keyed, dups, quarantined)
+    assert gate.filter("(n_duplicates > 0) != (status = 201)").count() == 0
