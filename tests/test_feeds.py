@@ -142,3 +142,19 @@ def test_gate_counts_add_up(spark, data_dir):
     quarantined = feeds.quarantine_short_rows(spark, root).count() + feeds.quarantine_malformed_xml(spark, root).count()
     assert tuple(totals) == (keyed, dups, quarantined)
     assert gate.filter("(n_duplicates > 0) != (status = 201)").count() == 0
+
+
+def test_approx_distinct_keys_exact_when_small(spark, data_dir):
+    root = data_dir.rstrip("/") + "/sf0.01"
+    approx = {r.feed: r.approx_keys for r in feeds.approx_distinct_keys_per_feed(spark, root).collect()}
+    exact = {}
+    for r in feeds.key_by_positions(spark, root).select(F.regexp_extract("file_name", "/landing/([^/]+)", 1).alias("feed"), "key").distinct().groupBy("feed").count().collect():
+        exact[r.feed] = r["count"]
+    for r in feeds.key_by_tags(spark, root).select(F.regexp_extract("file_name", "/landing/([^/]+)", 1).alias("feed"), "key").distinct().groupBy("feed").count().collect():
+        exact[r.feed] = r["count"]
+    assert set(approx) == set(exact)
+    for feed, n in exact.items():
+        if n < 1000:
+            assert approx[feed] == n
+        else:
+            assert abs(approx[feed] - n) <= 0.05 * n
