@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intakeflow.llm.selection import select_ids
 from intakeflow.llm.text import values
 
 CLASSES = 40
@@ -72,8 +73,8 @@ def kneser_ney(counts: np.ndarray, classes: int = CLASSES) -> np.ndarray:
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents labelled as good and not toxic."""
-    good = labels.filter("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    return documents.join(good, "doc_id", "left_semi")
+    good = labels.filter("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id")
+    return select_ids(documents, good)
 
 
 def count_ngrams(documents: DataFrame) -> DataFrame:
