@@ -58,12 +58,12 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def word_hashes(text: np.ndarray) -> np.ndarray:
-    """One 64-bit hash for each word of a text, in order.
+def words(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of a text, in order: a 64-bit hash, and where it begins and ends.
 
     Words are the longest runs without ASCII white space; A-Z count as a-z.
     """
-    found = []
+    found, before = [], 0
     while len(text):
         end = len(text)
         if end > STRETCH:
@@ -74,17 +74,26 @@ def word_hashes(text: np.ndarray) -> np.ndarray:
         edges = np.flatnonzero(solid[1:] != solid[:-1])
         start, stop = edges[::2], edges[1::2]
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[part] * powers(MULTIPLIER, len(part)))))
-        found.append(mix((sums[stop] - sums[start]) * powers(INVERSE, len(part) + 1)[start] + (stop - start).astype(np.uint64)))
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+        hashes = mix((sums[stop] - sums[start]) * powers(INVERSE, len(part) + 1)[start] + (stop - start).astype(np.uint64))
+        found.append((hashes, start + before, stop + before))
+        before += end
+    if len(found) == 1:
+        return found[0]
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+
+def word_hashes(text: np.ndarray) -> np.ndarray:
+    """The hash of each word of a text."""
+    return words(text)[0]
 
 
 def shingles(text: np.ndarray, width: int) -> np.ndarray:
     """The sorted distinct hashes of every run of ``width`` words; a shorter text is one shingle, an empty one none."""
-    words = word_hashes(text)
-    width = min(width, len(words))
+    hashes = word_hashes(text)
+    width = min(width, len(hashes))
     if not width:
-        return words
-    runs = words[: len(words) - width + 1]
+        return hashes
+    runs = hashes[: len(hashes) - width + 1]
     for k in range(1, width):
-        runs = mix(runs * MULTIPLIER + words[k : len(words) - width + 1 + k])
+        runs = mix(runs * MULTIPLIER + hashes[k : len(hashes) - width + 1 + k])
     return np.unique(runs)
