@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakeflow.llm.selection import SENT_IDS, select_ids
+from intakeflow.llm.selection import SENT_IDS, select_ids, stored
 from intakeflow.llm.text import BYTE_VALUES, INVERSE, MULTIPLIER, STRETCH, mix, powers, values
 
 #: Bytes that an anchor covers.
@@ -139,7 +139,7 @@ def read_anchors(documents: DataFrame, length: int) -> DataFrame:
 
 def surroundings(documents: DataFrame, places: DataFrame, length: int) -> DataFrame:
     """The bytes around given anchors (mark, doc_id, place): adds ``bytes``."""
-    wanted = places.groupBy("doc_id").agg(F.collect_list("place").alias("places"), F.collect_list("mark").alias("marks"), F.collect_list("crowded").alias("crowds")).checkpoint()
+    wanted = places.groupBy("doc_id").agg(F.collect_list("place").alias("places"), F.collect_list("mark").alias("marks")).checkpoint()
     size = wanted.agg(F.sum(F.size("places"))).first()[0] or 0
 
     def run(batches):
@@ -147,13 +147,13 @@ def surroundings(documents: DataFrame, places: DataFrame, length: int) -> DataFr
             for start in range(0, len(batch), 200):
                 some = batch.slice(start, 200)
                 rows = []
-                for doc, text, *lists in zip(some.column(0).to_pylist(), values(some.column(1)), *(some.column(k).to_pylist() for k in (2, 3, 4)), strict=True):
+                for doc, text, *lists in zip(some.column(0).to_pylist(), values(some.column(1)), *(some.column(k).to_pylist() for k in (2, 3)), strict=True):
                     room = framed(text, length).tobytes()
-                    rows += [(mark, crowded, doc, place, room[place : place + 2 * length - ANCHOR]) for place, mark, crowded in zip(*lists, strict=True)]
-                kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], ["mark", "crowded", "doc_id", "place", "bytes"])
+                    rows += [(mark, doc, place, room[place : place + 2 * length - ANCHOR]) for place, mark in zip(*lists, strict=True)]
+                kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], ["mark", "doc_id", "place", "bytes"])
 
-    return documents.select("doc_id", "text").join(F.broadcast(wanted) if size <= SENT_IDS else wanted, "doc_id").mapInArrow(run, "mark long, crowded boolean, doc_id long, place int, bytes binary")
+    return documents.select("doc_id", "text").join(F.broadcast(wanted) if size <= SENT_IDS else wanted, "doc_id").mapInArrow(run, "mark long, doc_id long, place int, bytes binary")
 
 
 SPANS = "doc_id long, start int, end int"
@@ -221,14 +221,16 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     """
     every = read_anchors(documents, length)
     marks = every.groupBy("mark").count().filter("count > 1").select("mark").checkpoint()
-    every = every.join(F.broadcast(marks) if marks.count() <= SENT_IDS else marks, "mark").checkpoint()
+    every = every.join(F.broadcast(marks) if marks.count() <= SENT_IDS else marks, "mark")
+    every = stored(every)
     firsts = every.groupBy("mark", "around").agg(F.min(F.struct("doc_id", "place")).alias("first")).checkpoint()
     whole = every.join(firsts, ["mark", "around"]).filter("struct(doc_id, place) <> first")
     whole = whole.select("doc_id", (F.col("place") - (length - ANCHOR)).alias("start"), (F.col("place") + length).alias("end"))
 
     parted = firsts.groupBy("mark").count().filter("count > 1").select("mark", (F.col("count") > CROWDED).alias("crowded")).checkpoint()
-    edges = surroundings(documents, firsts.join(parted, "mark").select("mark", "crowded", "first.*"), length).checkpoint()
-    return whole.union(sorted_repeats(edges.filter("NOT crowded"), length)).union(crowded_repeats(edges.filter("crowded"), length))
+    edges = firsts.join(parted, "mark").select("mark", "crowded", "first.*")
+    few, many = (surroundings(documents, edges.filter(kind), length) for kind in ("NOT crowded", "crowded"))
+    return whole.union(sorted_repeats(few, length)).union(crowded_repeats(many, length))
 
 
 def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
@@ -242,8 +244,10 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     copies = text_copies(documents.filter("doc_id IS NOT NULL")).distinct()
     firsts = select_ids(documents, copies.filter("doc_id = first").select("doc_id")).filter(F.octet_length("text") >= length)
-    spans = repeated_spans(firsts, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    known = copies.filter("doc_id <> first").select("doc_id", F.array(F.struct(F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end"))).alias("spans")).union(spans)
+    # A span is one number, its start above its length, both shifted so that they are never negative.
+    packed = ((F.col("start").cast("long") + length) * (1 << 31)) + (F.col("end") - F.col("start"))
+    spans = repeated_spans(firsts, length).groupBy("doc_id").agg(F.collect_list(packed).alias("spans"))
+    known = copies.filter("doc_id <> first").select("doc_id", F.array(F.lit((length << 31) + (1 << 31) - 1)).alias("spans")).union(spans)
 
     @F.arrow_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -251,10 +255,10 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
         for text, row in zip(values(texts), spans, strict=True):
             gone = np.zeros(len(text), bool)
             if row.is_valid and len(text) >= length:
-                fields = row.values
+                start, size = np.divmod(row.values.to_numpy(), 1 << 31)
                 steps = np.zeros(len(text) + 1, np.int64)
-                np.add.at(steps, np.clip(fields.field("start").to_numpy(), 0, len(text)), 1)
-                np.add.at(steps, np.clip(fields.field("end").to_numpy(), 0, len(text)), -1)
+                np.add.at(steps, np.clip(start - length, 0, len(text)), 1)
+                np.add.at(steps, np.clip(start - length + size, 0, len(text)), -1)
                 gone = np.cumsum(steps[:-1]) > 0
             runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
             result.append({"n_bytes": len(text), "n_removed": int(gone.sum()), "n_spans": runs, "kept": text[~gone].tobytes()})
