@@ -162,17 +162,26 @@ SPANS = "doc_id long, start int, end int"
 def sorted_repeats(places: DataFrame, length: int) -> DataFrame:
     """Where the bytes around anchors repeat earlier ones: (doc_id, start, end), from the suffix array of each task's anchors."""
 
-    def resolve(rows: pa.Table) -> pa.RecordBatch:
+    def resolve(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         doc, place = rows["doc_id"].to_numpy(), rows["place"].to_numpy().astype(np.int64)
         around = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8).reshape(len(rows), -1)
         age = np.empty(len(rows), np.int64)
         age[np.lexsort((place, doc))] = np.arange(len(rows))
-        found = []
+        found, size = [], 0
+
+        def spans():
+            row, start, end = (np.concatenate(x) for x in zip(*found, strict=True))
+            return pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], ["doc_id", "start", "end"])
+
         for left, right, group in maximal_repeats(rows["mark"].to_numpy(), around, length):
             later = group[age[group] != age[group].min()]
             found.append((later, place[later] - left, place[later] + right))
-        row, start, end = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 3
-        return pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], ["doc_id", "start", "end"])
+            size += len(later)
+            if size > 100_000:
+                yield spans()
+                found, size = [], 0
+        if found:
+            yield spans()
 
     def run(batches):
         waiting = None
@@ -182,10 +191,10 @@ def sorted_repeats(places: DataFrame, length: int) -> DataFrame:
             marks = waiting["mark"].to_numpy()
             whole = int(np.searchsorted(marks, marks[-1])) if len(marks) else 0
             if whole >= 5000:
-                yield resolve(waiting.slice(0, whole))
+                yield from resolve(waiting.slice(0, whole))
                 waiting = waiting.slice(whole)
         if waiting:
-            yield resolve(waiting)
+            yield from resolve(waiting)
 
     return places.repartition("mark").sortWithinPartitions("mark").mapInArrow(run, SPANS)
 
