@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intakeflow.llm.selection import select_ids, stored
 from intakeflow.llm.text import MULTIPLIER, mix, values, words
 
 #: Leading tokens that choose the leaf.
@@ -77,12 +78,13 @@ def read_lines(documents: DataFrame, tokens: bool) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, leaf long, line long, tokens array<long>").select(names if tokens else names[:3])
 
 
-def templates(documents: DataFrame, least: int = DOCUMENTS) -> DataFrame:
-    """The template of every line that may recur: (leaf, line, template)."""
-    leaves = read_lines(documents, tokens=False).groupBy("leaf").count().filter(F.col("count") >= least).select("leaf").checkpoint()
+def templates(documents: DataFrame, found: DataFrame, least: int = DOCUMENTS) -> DataFrame:
+    """The template of every line that may recur: (leaf, line, template). ``found`` has the lines of the documents."""
+    leaves = found.groupBy("leaf").count().filter(F.col("count") >= least).select("leaf").checkpoint()
     leaves = F.broadcast(leaves) if leaves.count() <= SENT_LEAVES else leaves
-    lines = read_lines(documents, tokens=True).join(leaves, "leaf", "left_semi")
-    lines = lines.groupBy("leaf", "line").agg(F.first("tokens").alias("tokens"), F.count("*").alias("n")).checkpoint()
+    distinct = found.join(leaves, "leaf", "left_semi").groupBy("leaf", "line").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).checkpoint()
+    holders = select_ids(documents, distinct.select("doc_id"))
+    lines = read_lines(holders, tokens=True).join(distinct, ["doc_id", "leaf", "line"]).dropDuplicates(["leaf", "line"]).select("leaf", "line", "tokens", "n").checkpoint()
     tokens = lines.select("leaf", "line", "n", F.posexplode("tokens").alias("place", "token"))
     constants = tokens.groupBy("leaf", "place", "token").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).filter(F.col("token") != int(FIELD)).select("leaf", "place", "token", F.lit(1).alias("constant")).checkpoint()
     marked = tokens.drop("n").join(constants, ["leaf", "place", "token"], "left")
@@ -98,8 +100,9 @@ def drop_recurring_lines(documents: DataFrame, least: int = DOCUMENTS) -> DataFr
     doc_id keep all lines. Lines end at a line feed; the rest of a text is unchanged.
     """
     known = documents.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
-    kinds = templates(known, least).checkpoint()
-    found = read_lines(known, tokens=False).join(kinds, ["leaf", "line"]).select("doc_id", "line", "template").checkpoint()
+    lines = stored(read_lines(known, tokens=False))
+    kinds = templates(known, lines, least).checkpoint()
+    found = lines.join(kinds, ["leaf", "line"]).select("doc_id", "line", "template").checkpoint()
     recurring = found.select("template", "doc_id").distinct().groupBy("template").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter(F.col("n") >= least).checkpoint()
     dropped = found.join(recurring, "template").filter("doc_id <> first").groupBy("doc_id").agg(F.collect_set("line").alias("_dropped")).withColumnRenamed("doc_id", "_doc")
 

@@ -232,7 +232,7 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     marks = every.groupBy("mark").count().filter("count > 1").select("mark").checkpoint()
     every = every.join(F.broadcast(marks) if marks.count() <= SENT_IDS else marks, "mark")
     every = stored(every)
-    firsts = every.groupBy("mark", "around").agg(F.min(F.struct("doc_id", "place")).alias("first")).checkpoint()
+    firsts = stored(every.groupBy("mark", "around").agg(F.min(F.struct("doc_id", "place")).alias("first")))
     whole = every.join(firsts, ["mark", "around"]).filter("struct(doc_id, place) <> first")
     whole = whole.select("doc_id", (F.col("place") - (length - ANCHOR)).alias("start"), (F.col("place") + length).alias("end"))
 
