@@ -55,7 +55,7 @@ def segment_tag(segment: str | Column, sep: str = "*") -> Column:
 
 def strip_one_cr(c: str | Column) -> Column:
     """Remove a single trailing carriage return."""
-    return F.regexp_replace(col_or(c), "\r$", "")
+    return F.regexp_replace(col_or(c), "\r\\z", "")
 
 
 def to_decimal(c: str | Column, precision: int = 18, scale: int = 2) -> Column:

@@ -4,8 +4,8 @@ A key group can be huge: a placeholder member id may be shared by a third of
 all records. Nothing here sends a whole key group to one task:
 
 * ``mark_first`` finds each key's first record with a partially aggregated
-  ``min`` (map-side combine collapses a hot key before the shuffle) and joins
-  that back; AQE splits a skewed join partition.
+  ``min`` (map-side combine collapses a hot key before the shuffle), stores it and
+  joins it back; only against a stored table can AQE split a skewed join partition.
 * ``rank_within_key`` numbers records inside a key with the blocked running
   scan, so a hot key is cut into blocks of bounded size.
 """
@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intakeflow.operators.scan import DEFAULT_BLOCK_SIZE, count_of, rows_hash, running_aggregates
+from intakeflow.operators.graph import cut_lineage
+from intakeflow.operators.scan import DEFAULT_BLOCK_SIZE, count_of, running_aggregates
 
 
 def mark_first(df: DataFrame, keys: list[str], order: list[str], flag: str = "is_duplicate") -> DataFrame:
@@ -24,10 +25,8 @@ def mark_first(df: DataFrame, keys: list[str], order: list[str], flag: str = "is
     ``order`` must identify a record within its key. Payloads are never compared.
     """
     pos = F.struct(*[F.col(c) for c in order])
-    firsts = df.groupBy(*keys).agg(F.min(pos).alias("_first"), rows_hash(df).alias("_rows_hash"))
-    marked = df.join(firsts, keys, "inner")
-    flag_col = F.when(F.col("_rows_hash").isNotNull(), pos != F.col("_first"))
-    return marked.withColumn(flag, flag_col).drop("_first", "_rows_hash")
+    firsts = cut_lineage(df.groupBy(*keys).agg(F.min(pos).alias("_first")))
+    return df.join(firsts, keys, "inner").withColumn(flag, pos != F.col("_first")).drop("_first")
 
 
 def rank_within_key(

@@ -69,10 +69,10 @@ def key_by_feed(
 ) -> DataFrame:
     """Key every record by its feed's layout; the feed is the path component after /landing/.
 
-    Adds ``feed``, ``n_fields`` and ``key``. Records of feeds without a layout are
-    dropped.
+    Adds ``feed``, ``n_fields`` and ``key``. Records of feeds without a layout stay,
+    with nulls, so that they show up among the records that have no key.
     """
-    d = df.withColumn("feed", feed_of(path)).filter(F.col("feed").isin(list(layouts)))
+    d = df.withColumn("feed", feed_of(path))
     n_expr, key_col = None, None
     for feed, layout in layouts.items():
         n, key = key_expr(record, layout)
@@ -103,5 +103,6 @@ def parse_positions(text: str | Column) -> Column:
     """'0,3,4' -> array(0, 3, 4); null unless it is a comma list of non-negative integers."""
     t = col_or(text)
     ok = t.rlike(r"^\s*[0-9]+\s*(,\s*[0-9]+\s*)*$")
-    return F.when(ok, F.transform(F.split(t, ","), lambda x: F.trim(x).cast("int")))
+    positions = F.transform(F.split(t, ","), lambda x: F.trim(x).try_cast("int"))
+    return F.when(ok & ~F.exists(positions, lambda p: p.isNull()), positions)
 

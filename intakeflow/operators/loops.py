@@ -108,7 +108,7 @@ def _first_in_loop(loop_no: str, cond) -> "F.Column":
     return F.when(cond, F.struct(F.col(loop_no).alias("n"), (-F.col("seg_id")).alias("p"), F.col("el").alias("el")))
 
 
-def with_context(loops: DataFrame) -> DataFrame:
+def with_context(loops: DataFrame, tags: tuple[str, ...] = tuple(CONTEXT_TAGS)) -> DataFrame:
     """Add the element arrays of every enclosing loop to each segment.
 
     A second blocked running pass over the loop-numbered segments (same
@@ -118,9 +118,9 @@ def with_context(loops: DataFrame) -> DataFrame:
     (the claim's first principal HI and first MOA before its first line) and
     cas_seq (position of a CAS among the CAS segments of its service line).
     A carried value is kept only when it belongs to the segment's own loop.
-    Only segments of the types the claim and line tables read are kept.
+    Only segments of the given types are kept, by default those that the claim and line tables read.
     """
-    loops = loops.filter(F.col("tag").isin(CONTEXT_TAGS))
+    loops = loops.filter(F.col("tag").isin(*tags))
     tag = F.col("tag")
     own_claim = F.col("in_claim") & ~F.col("in_line")
     first = F.get(F.col("el"), 1)

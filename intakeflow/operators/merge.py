@@ -34,8 +34,9 @@ def replace_groups(current: DataFrame, incoming: DataFrame, keys: list[str], ver
     """
     both = current.unionByName(incoming)
     v = F.struct(*[F.col(c) for c in version])
-    winners = both.groupBy(*keys).agg(F.max(v).alias("_win"))
-    return both.join(winners, keys).filter(v == F.col("_win")).drop("_win").dropDuplicates()
+    winners = both.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max(v).alias("_win"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return both.join(winners, same).filter(v == F.col("_win")).select(*both.columns).dropDuplicates()
 
 
 class VersionedTable:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from intakeflow.functions.columns import element, to_date_yyyymmdd, to_decimal
 from intakeflow.operators import claims as C
-from intakeflow.operators.graph import connected_components, follow_parents
+from intakeflow.operators.graph import connected_components, cut_lineage, follow_parents
+from intakeflow.operators.loops import CONTEXT_TAGS, with_context
 from intakeflow.operators.merge import replace_groups
 from intakeflow.operators.scan import last_of, running_aggregates
 from intakeflow.plans.claims import _ctx, _files, _loops, claim_diagnoses_of, typed_lines
@@ -225,7 +226,8 @@ def claim_occurrences(loops: DataFrame) -> DataFrame:
 
 def claim_resubmission_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Connected components of claims linked by (sender, claim id) or (sender, subscriber, amount, date)."""
-    occ = claim_occurrences(_ctx(spark, root))
+    loops = with_context(_loops(spark, root), (*CONTEXT_TAGS, "NM1"))  # NM1 names the subscriber
+    occ = claim_occurrences(cut_lineage(loops))
     node = F.struct("file_name", "claim_no").alias("node")
     by_id = F.when(F.col("sender").isNotNull() & F.col("claim_id").isNotNull(),
                    F.to_json(F.array(F.lit("id"), "sender", "claim_id")))

@@ -219,7 +219,7 @@ def validate_edi_envelopes(spark: SparkSession, root: str) -> DataFrame:
     problem = (
         F.when(F.col("_t").isNull(), F.lit("missing_trailer"))
         .when(declared.isNull() | (declared != expected), F.lit("count_mismatch"))
-        .when(control.isNull() | F.col("control_no").isNull() | (control != F.col("control_no")), F.lit("control_mismatch"))
+        .when(~control.eqNullSafe(F.col("control_no")), F.lit("control_mismatch"))
     )
     return j.select(
         "file_name",

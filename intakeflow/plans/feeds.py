@@ -111,6 +111,7 @@ def sort_unique_by_key(spark: SparkSession, root: str) -> DataFrame:
     ranged = surv.repartitionByRange(parts, "file_name", "joined_key", "line_no").withColumn(
         "_blk", F.spark_partition_id().cast("long")
     )
+    ranged = cut_lineage(ranged)  # read twice below: both readers must see the same ranges
     ranged = ranged.withColumn("_ord", F.struct("joined_key", "line_no"))
     out = running_aggregates(ranged, ["file_name"], "_ord", [count_of("position", F.lit(True))], block="_blk")
     return out.select("file_name", "position", "line_no", "record")
@@ -281,30 +282,16 @@ def key_collisions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Feeds whose estimated distinct key count is below this are counted exactly;
-# the estimate's error near it is far below the margin to 1,000.
-EXACT_BELOW = 2000
+def approx_distinct_keys_per_feed(spark: SparkSession, root: str, log_entries: int = 15) -> DataFrame:
+    """Estimated distinct keys per feed, from one theta sketch in one pass.
 
-
-def approx_distinct_keys_per_feed(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct keys per feed (HyperLogLog++), exact for small feeds.
-
-    The sketch is one partially aggregated pass; only feeds whose estimate is
-    small get an exact distinct count, which is cheap for them.
+    A sketch is exact up to 2 ** log_entries keys; beyond, its error is about 0.6 %.
     """
     delimited = _good(spark, root).select("feed", "key")
     xml = keyed_xml(xml_lines(spark, root)).filter(F.col("status") == "ok").select("feed", "key")
-    keys = delimited.unionByName(xml).select("feed", F.xxhash64("key").alias("h"), "key")
-    est = keys.groupBy("feed").agg(F.approx_count_distinct("h", rsd).alias("est"))
-    small = est.filter(F.col("est") < EXACT_BELOW).select("feed")
-    exact = (
-        keys.join(F.broadcast(small), "feed", "left_semi")
-        .groupBy("feed", "key").agg(F.lit(1).alias("_"))
-        .groupBy("feed").agg(F.count("*").alias("exact"))
-    )
-    return est.join(exact, "feed", "left").select(
-        "feed", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("approx_keys")
-    )
+    keys = delimited.unionByName(xml).select("feed", F.xxhash64("key").alias("h"))
+    sketches = keys.groupBy("feed").agg(F.theta_sketch_agg("h", log_entries).alias("sketch"))
+    return sketches.select("feed", F.theta_sketch_estimate("sketch").cast("double").alias("approx_keys"))
 
 
 # ---------------------------------------------------------------- one feed read from text files

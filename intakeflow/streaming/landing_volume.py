@@ -16,13 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from intakeflow.streaming.common import job_folder, run_to_end, table_stream
 
+# The landing time without its minutes and seconds; date_trunc would go through the session's time zone.
+HOUR = "file_mtime - make_dt_interval(0, 0, minute(file_mtime), extract(SECOND FROM file_mtime))"
 SOURCES = {"edi": "edi_lines", "feed": "feed_lines", "xml": "xml_lines"}
 
 
 def landing_stream(streams: dict[str, DataFrame]) -> DataFrame:
     """Per (source, hour, file) line counts over the union of line streams."""
     parts = [
-        s.select(F.lit(src).alias("source"), "file_name", "line_no", F.date_trunc("hour", "file_mtime").alias("hour"))
+        s.select(F.lit(src).alias("source"), "file_name", "line_no", F.expr(HOUR).alias("hour"))
         for src, s in streams.items()
     ]
     u = parts[0]
