@@ -211,12 +211,13 @@ EXTRACT_COLUMNS = [
 ]
 
 
-def flatten_claims(loops: DataFrame, max_triples: int = MAX_CAS_TRIPLES) -> DataFrame:
+def flatten_claims(loops: DataFrame, max_triples: int = MAX_CAS_TRIPLES, with_file: bool = False) -> DataFrame:
     """The 36-column extract: one row per service line x remark code x adjustment triple.
 
     Remarks are the claim's distinct MOA03..MOA07 values (none gives one null
     row); adjustments are every triple of every CAS inside the line, repeats
     kept (none gives one null row). Claim-level CAS never attaches to a line.
+    ``with_file`` puts the file's name first.
     """
     ctx = _context(loops, None)
     facts = line_facts(loops, ctx)
@@ -260,6 +261,7 @@ def flatten_claims(loops: DataFrame, max_triples: int = MAX_CAS_TRIPLES) -> Data
         element("dtp_el", 3).alias("service_date"),
     )
     return lines.join(triples, ["file_name", "line_no"], "left").select(
+        *(["file_name"] if with_file else []),
         *[F.lit("CH").alias(c) if c == "const_4" else F.col(c) for c in EXTRACT_COLUMNS]
     )
 

@@ -59,8 +59,8 @@ def follow_parents(nodes: DataFrame, by: list[str]) -> DataFrame:
     matches nothing).
 
     Returns by..., id, ``path`` (names from the topmost node reached down to the
-    node), ``top`` (id of that node), ``broken`` (a reference matched nothing or
-    the chain revisited a node). Each round extends every unfinished chain by
+    node), ``chain`` (ids from the node up to the topmost one), ``top`` (id of that
+    one), ``broken`` (a reference matched nothing or the chain revisited a node). Each round extends every unfinished chain by
     one parent with one join; a chain never revisits a node, so the walk ends.
     """
     nodes = cut_lineage(nodes)  # read every round
@@ -98,4 +98,4 @@ def follow_parents(nodes: DataFrame, by: list[str]) -> DataFrame:
         state = step.filter(~F.col("done"))
         if state.limit(1).count() == 0:
             break
-    return finished.select(*by, "id", "path", F.col("cur").alias("top"), "broken")
+    return finished.select(*by, "id", "path", F.col("seen").alias("chain"), F.col("cur").alias("top"), "broken")

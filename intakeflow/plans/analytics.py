@@ -172,9 +172,8 @@ def claim_charge_mismatch(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def hl_hierarchy_paths(spark: SparkSession, root: str) -> DataFrame:
-    """Each counted level's chain of parents (HL02 -> HL01 in the same transaction) up to its root."""
-    loops = _loops(spark, root)
+def walked_levels(loops: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The counted HL segments, and for each the chain of its parents (see ``follow_parents``)."""
     hl = loops.filter(F.col("counted") & C.tag_is("HL")).select(
         "file_name", "txn_no", "hl_no", "seg_no",
         F.coalesce(F.get("el", 1), F.lit("")).alias("hl01"),
@@ -185,7 +184,12 @@ def hl_hierarchy_paths(spark: SparkSession, root: str) -> DataFrame:
         "file_name", "txn_no", F.col("hl_no").alias("id"), F.col("hl01").alias("name"), "parent",
         F.col("hl02").isNotNull().alias("has_parent_ref"),
     )
-    walked = follow_parents(nodes, ["file_name", "txn_no"])
+    return hl, follow_parents(nodes, ["file_name", "txn_no"])
+
+
+def hl_hierarchy_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Each counted level's chain of parents (HL02 -> HL01 in the same transaction) up to its root."""
+    hl, walked = walked_levels(_loops(spark, root))
     info = hl.select("file_name", F.col("hl_no").alias("id"), "hl01", "hl03")
     return walked.join(info, ["file_name", "id"]).select(
         "file_name",
@@ -199,6 +203,42 @@ def hl_hierarchy_paths(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def claim_parties(spark: SparkSession, root: str) -> DataFrame:
+    """Billing provider, subscriber and patient of each claim, from its own level or the nearest one above.
+
+    Names within claims don't count. Without a patient of its own, the subscriber is the patient.
+    """
+    loops = cut_lineage(_loops(spark, root).filter(F.col("tag").isin("HL", "NM1", "CLM")).select(
+        "file_name", "txn_no", "hl_no", "claim_no", "seg_no", "tag", "el", "in_claim", "counted"
+    ))
+    level = ["file_name", "txn_no", "hl_no"]
+    role = F.get("el", 1)
+    names = (
+        loops.filter(C.tag_is("NM1") & ~F.col("in_claim") & role.isin("85", "IL", "QC"))
+        .groupBy(*level, role.alias("role"))
+        .agg(F.min_by("el", "seg_no").alias("name"))
+    )
+    _, walked = walked_levels(loops)
+    above = walked.select("file_name", "txn_no", F.col("id").alias("level"), F.posexplode("chain").alias("steps", "hl_no"))
+
+    def nearest(code: str):
+        return F.min_by("name", F.when(F.col("role") == code, F.col("steps")))
+
+    parties = (
+        above.join(names, level)
+        .groupBy("file_name", "txn_no", F.col("level").alias("hl_no"))
+        .agg(nearest("85").alias("billing"), nearest("IL").alias("subscriber"), nearest("QC").alias("patient"))
+        .withColumn("patient", F.coalesce("patient", "subscriber"))
+    )
+    claims = loops.filter(C.tag_is("CLM") & F.col("counted"))
+    return claims.join(parties, level, "left").select(
+        "file_name", "claim_no", element("el", 1).alias("claim_id"),
+        element("billing", 3).alias("billing_name"), element("billing", 9).alias("billing_id"),
+        element("subscriber", 9).alias("subscriber_id"),
+        element("patient", 3).alias("patient_last"), element("patient", 4).alias("patient_first"),
+    )
+
+
 def claim_occurrences(loops: DataFrame) -> DataFrame:
     """Counted claims with sender, claim id, amount text, subscriber id and first service date."""
     tag = F.col("tag")

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from intakeflow.functions.columns import element, split_elements, to_date_yyyymmdd, to_decimal
 from intakeflow.operators import claims as C
+from intakeflow.operators.completeness import file_completeness
 from intakeflow.operators.loops import assign_loops as _assign_loops
 from intakeflow.operators.graph import cut_lineage
 from intakeflow.operators.loops import loop_segments, with_context
 from intakeflow.operators.segments import any_prefix, route_rows, strip_chars, widen_segment
 from intakeflow.sources.edi import read_edi_segments as _read_segments
-from intakeflow.sources.tables import edi_lines
+from intakeflow.sources.tables import edi_lines, read_table
 
 # Literal segment prefixes the claim and adjustment extracts keep.
 CLAIM_PREFIXES = ["ST*837*", "BHT*0019*", "HL*", "CLM*", "HI*ABK:", "HI*BK:", "MOA*", "LX*", "SV1*"]
@@ -252,6 +253,15 @@ def file_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def edi_file_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every X12 file, landed or still arriving, is whole and may be flattened."""
+    landed, arriving = (
+        file_completeness(read_table(spark, root, name)).select(F.lit(name).alias("source"), "*")
+        for name in ("edi_lines", "edi_arrivals")
+    )
+    return landed.unionByName(arriving)
+
+
 def levels_without_claims(spark: SparkSession, root: str) -> DataFrame:
     """Subscriber or patient levels (HL03 22/23) that hold no claim."""
     loops = _loops(spark, root)

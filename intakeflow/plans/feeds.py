@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from intakeflow.functions.columns import feed_of
 from intakeflow.operators.dedupe import file_order_block, gate_counts, gate_status, mark_first, rank_within_key
 from intakeflow.operators.graph import cut_lineage
+from intakeflow.operators.history import HISTORY_SCHEMA, merge_deliveries
 from intakeflow.operators.keys import LANDING_FEEDS, join_key, key_by_feed
+from intakeflow.operators.keys import key_by_positions as _key_by_positions
 from intakeflow.operators.merge import latest_per_key
 from intakeflow.operators.scan import count_of, running_aggregates
 from intakeflow.operators.segments import union_ragged
 from intakeflow.sources.lines import read_feed_records as _read_records
-from intakeflow.sources.tables import feed_lines, xml_lines
+from intakeflow.sources.tables import feed_lines, read_table, xml_lines
 from intakeflow.sources.xml import key_by_tags as _key_by_tags
 from intakeflow.sources.xml import read_xml_records as _read_xml
 
@@ -170,6 +172,49 @@ def merge_feed_master(spark: SparkSession, root: str) -> DataFrame:
     return master.select("feed", "key", "record", "file_name", "line_no")
 
 
+# ---------------------------------------------------------------- rosters delivered whole
+
+
+def roster_records(lines: DataFrame) -> DataFrame:
+    """Records of roster files with feed and key (person and group; null when quarantined)."""
+    return _key_by_positions(_read_records(lines), "|", [0, 1]).withColumn("feed", feed_of("file_name"))
+
+
+def roster_changes(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """The history of roster entries after the deliveries of ``lines``, which follow those merged before."""
+    deliveries = lines.groupBy(feed_of("file_name").alias("feed"), "file_name").agg(F.any_value("file_mtime").alias("file_mtime"))
+    return merge_deliveries(history, deliveries, roster_records(lines).filter(F.col("key").isNotNull()))
+
+
+def roster_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each person on the rosters, with the time it became and ceased to be valid."""
+    return roster_changes(read_table(spark, root, "snapshot_lines"), spark.createDataFrame([], HISTORY_SCHEMA))
+
+
+def feed_key_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and key: deliveries that hold it, distinct records, changes from one delivery to the next.
+
+    A key's record in a delivery is the first with that key, so no key has more rows than there
+    are deliveries when changes are looked for.
+    """
+    columns = ["feed", "key", "file_mtime", "file_name", "line_no", "record"]
+    records = _keyed(spark, root).select(*columns).unionByName(
+        roster_records(read_table(spark, root, "snapshot_lines")).select(*columns)
+    )
+    held = records.filter(F.col("key").isNotNull()).groupBy("feed", "key", "file_name").agg(
+        F.min_by("record", "line_no").alias("record"), F.any_value("file_mtime").alias("file_mtime")
+    )
+    order = F.struct("file_mtime", "file_name")
+    before = F.lag("record").over(Window.partitionBy("feed", "key").orderBy("file_mtime", "file_name"))
+    return held.withColumn("changed", before != F.col("record")).groupBy("feed", "key").agg(
+        F.count("*").alias("n_deliveries"),
+        F.count_distinct("record").alias("n_payloads"),
+        F.count_if("changed").alias("n_changes"),
+        F.min_by("record", order).alias("first_payload"),
+        F.max_by("record", order).alias("last_payload"),
+    )
+
+
 # ---------------------------------------------------------------- XML feeds
 
 
