@@ -63,8 +63,9 @@ class VersionedTable:
                 out.append(int(name[2:]))
         return sorted(out)
 
-    def read(self, schema: str | None = None) -> DataFrame | None:
-        vs = self.versions()
+    def read(self, schema: str | None = None, upto: int | None = None) -> DataFrame | None:
+        """The newest snapshot, or the newest one not above ``upto``."""
+        vs = [v for v in self.versions() if upto is None or v <= upto]
         if not vs:
             return self.spark.createDataFrame([], schema) if schema else None
         return self.spark.read.parquet(f"{self.path}/v={vs[-1]}")
