@@ -1,146 +1,203 @@
 """Quality classifier: how surprising a text is to a language model trained on trusted text.
 
-The model is an interpolated modified Kneser-Ney model over four characters. Characters fall
-into 40 classes, so its table has 40 ** 4 entries however much text it is trained on: counts are
-gathered from all trusted documents, and every task can hold the result. A document whose
-perplexity lies above the given quantile of the trusted documents of its language is rejected.
+The model is an interpolated modified Kneser-Ney model over sequences of five bytes. Its counts
+are Spark tables that grow with the trusted text and are joined by sequence, never held whole by
+a task. Documents are packed into blocks of bounded size; a block asks once for each of its
+distinct sequences, and gets back how surprising they are. A document whose perplexity lies above
+what held-out trusted documents of its language reach is rejected.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakeflow.llm.selection import select_ids
+from intakeflow.llm.selection import select_ids, stored
 from intakeflow.llm.text import values
 
-CLASSES = 40
-ORDER = 4
-#: A text counts as if it had this many more characters of average surprise, so that a few odd letters don't condemn a short text.
-PRIOR_CHARS = 100
-#: Share of trusted documents of a language that the threshold lets pass.
+#: Bytes in a sequence; up to seven fit a long.
+ORDER = 5
+#: A text counts as if it had this many more bytes of average surprise, so that a few odd letters don't condemn a short text.
+PRIOR_BYTES = 100
+#: One in so many trusted documents sets the thresholds instead of training the model.
+HELD_OUT = 5
+#: Share of held-out documents of a language that the threshold lets pass, and how far above them others may lie.
 KEPT_QUANTILE = 0.998
-START = 29
-
-
-def _classes() -> np.ndarray:
-    """Class of each byte: a-z, capitals, digits, blank, line ends, full stop, comma, other signs, and bytes of other letters."""
-    table = np.full(256, 33, np.uint8)
-    table[97:123] = np.arange(26)
-    table[65:91] = 26
-    table[48:58] = 27
-    table[32] = 28
-    table[[9, 10, 13]] = START
-    table[46], table[44] = 30, 31
-    table[0xC0:] = 32
-    table[0x80:0xC0] = 34 + np.arange(64) % 6
-    return table
+SLACK = 1.1
+#: Text in a block, up to one Arrow batch more.
+BLOCK_BYTES = 16 << 20
+#: Sequences handled at once.
+STRETCH = 1 << 22
+
+
+def sequences(text: np.ndarray) -> Iterator[np.ndarray]:
+    """For each byte of a text, the sequence that ends there as an integer; line ends stand before the text."""
+    padded = np.concatenate((np.full(ORDER - 1, 10, np.uint8), text))
+    for start in range(0, len(text), STRETCH):
+        part = padded[start : start + STRETCH + ORDER - 1].astype(np.int64)
+        n = len(part) - ORDER + 1
+        packed = part[:n]
+        for k in range(1, ORDER):
+            packed = packed << 8 | part[k : k + n]
+        yield packed
+
+
+def tally(texts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct sequences of texts, sorted, and how often each occurs."""
+    seen, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    waiting, size = [], 0
+
+    def merged():
+        fresh, n = np.unique(np.concatenate(waiting), return_counts=True)
+        both, place = np.unique(np.concatenate((seen, fresh)), return_inverse=True)
+        return both, np.bincount(place, np.concatenate((counts, n)), len(both)).astype(np.int64)
+
+    for text in texts:
+        for part in sequences(text):
+            waiting.append(part)
+            size += len(part)
+            if size >= STRETCH:
+                seen, counts = merged()
+                waiting, size = [], 0
+    return merged() if waiting else (seen, counts)
+
+
+def count_sequences(documents: DataFrame) -> DataFrame:
+    """How often each sequence occurs in all texts: (gram, n). Each task adds up its own first."""
 
+    def count(batches):
+        seen, n = tally(text for batch in batches for text in values(batch.column(0)))
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n)], ["gram", "n"])
 
-CLASS_OF = _classes()
+    return documents.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def ngrams(text: np.ndarray) -> np.ndarray:
-    """For each byte of a text, the number of the four-class sequence that ends there."""
-    classes = np.concatenate((np.full(ORDER - 1, START, np.uint8), CLASS_OF[text])).astype(np.int32)
-    return ((classes[:-3] * CLASSES + classes[1:-2]) * CLASSES + classes[2:-1]) * CLASSES + classes[3:]
+def _discount(counts: DataFrame) -> Column:
+    """What is taken from a count n, by the modified Kneser-Ney estimate from how many sequences were seen once to four times."""
+    once, twice, thrice, four = (max(1, x) for x in counts.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first())
+    y = once / (once + 2 * twice)
+    first, second, more = 1 - 2 * y * twice / once, 2 - 3 * y * thrice / twice, 3 - 4 * y * four / thrice
+    first, second, more = min(max(first, 0.1), 0.9), min(max(second, 0.1), 1.8), min(max(more, 0.1), 2.7)
+    return F.when(F.col("n") == 1, first).when(F.col("n") == 2, second).otherwise(more)
 
 
-def kneser_ney(counts: np.ndarray, classes: int = CLASSES) -> np.ndarray:
-    """Probability of the last class of every sequence after those before it, from counts of the longest sequences.
+def probabilities(wanted: DataFrame, counts: DataFrame, order: int = ORDER) -> DataFrame:
+    """Probability of the last byte of each wanted sequence after those before it: (gram, p).
 
-    Shorter sequences count by how many classes come before them. The three discounts of each
-    order follow from how many sequences were seen once to four times.
+    ``wanted`` has distinct sequences (gram), ``counts`` those of the training text (gram, n).
+    Shorter sequences count by how many bytes come before them. A sequence has at most 256
+    continuations and 256 extensions, so no join key is hot.
     """
-    orders = [counts]
-    while len(orders[-1]) > classes:
-        orders.append((orders[-1].reshape(classes, -1) > 0).sum(axis=0))
-    p = np.full(classes, 1 / classes)
-    for seen in reversed(orders):
-        once, twice, thrice, four = (max(1, int((seen == k).sum())) for k in (1, 2, 3, 4))
-        y = once / (once + 2 * twice)
-        discount = np.array([0, 1 - 2 * y * twice / once, 2 - 3 * y * thrice / twice, 3 - 4 * y * four / thrice])
-        discount = np.clip(discount, [0, 0.1, 0.1, 0.1], [0, 0.9, 1.8, 2.7])
-        after = seen.reshape(-1, classes)
-        taken = discount[np.minimum(after, 3)]
-        total = after.sum(axis=1, keepdims=True)
-        shorter = np.resize(p, after.shape)
-        p = np.where(total > 0, (after - taken + taken.sum(axis=1, keepdims=True) * shorter) / np.maximum(total, 1), shorter).reshape(-1)
-    return p
-
-
-def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents labelled as good and not toxic."""
-    good = labels.filter("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id")
-    return select_ids(documents, good)
-
-
-def count_ngrams(documents: DataFrame) -> DataFrame:
-    """How often each sequence occurs in all texts: (ngram, n). Each task adds up its own first."""
-
-    def count(batches):
-        total = np.zeros(CLASSES**ORDER, np.int64)
+    if not order:
+        return wanted.select("gram", F.lit(1 / 256).alias("p"))
+    suffix = F.col("gram").bitwiseAND((1 << 8 * (order - 1)) - 1)
+    shorter = probabilities(
+        wanted.select(suffix.alias("gram")).distinct(),
+        counts.groupBy(suffix.alias("gram")).agg(F.count("*").alias("n")).checkpoint() if order > 1 else counts,
+        order - 1,
+    )
+    context = F.shiftright("gram", 8)
+    seen = counts.withColumn("taken", _discount(counts))
+    contexts = seen.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.sum("taken").alias("spread"))
+    asked = wanted.select("gram", context.alias("context"), suffix.alias("suffix"))
+    found = asked.join(seen, "gram", "left").join(contexts, "context", "left").join(shorter.select(F.col("gram").alias("suffix"), F.col("p").alias("shorter")), "suffix")
+    own = (F.coalesce(F.col("n") - F.col("taken"), F.lit(0.0)) + F.col("spread") * F.col("shorter")) / F.col("total")
+    return found.select("gram", F.coalesce(own, "shorter").alias("p")).checkpoint()
+
+
+def _blocks(documents: DataFrame) -> DataFrame:
+    """Documents packed into blocks: (block, rows, grams), with the rows as a compressed Arrow stream and their distinct sequences."""
+
+    def packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            for batch in batches:
+                stream.write_batch(batch)
+        grams, _ = tally(text for batch in batches for text in values(batch.column("text")))
+        columns = [pa.array([uuid.uuid4().int >> 65]), pa.array([sink.getvalue().to_pybytes()], pa.binary()), pa.array([grams], pa.list_(pa.int64()))]
+        return pa.RecordBatch.from_arrays(columns, ["block", "rows", "grams"])
+
+    def pack(batches):
+        waiting = []
         for batch in batches:
-            for text in values(batch.column(0)):
-                np.add.at(total, ngrams(text), 1)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["ngram", "n"])
-
-    return documents.select("text").mapInArrow(count, "ngram int, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+            waiting.append(batch)
+            if sum(b.nbytes for b in waiting) >= BLOCK_BYTES:
+                yield packed(waiting)
+                waiting = []
+        if waiting:
+            yield packed(waiting)
 
+    return stored(documents.mapInArrow(pack, "block long, rows binary, grams array<long>"))
 
-def train(trusted: DataFrame) -> np.ndarray:
-    """Bits of surprise of every sequence, followed by the mean over the trusted text."""
-    rows = count_ngrams(trusted).toPandas()
-    counts = np.zeros(CLASSES**ORDER, np.int64)
-    counts[rows["ngram"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    bits = -np.log2(kneser_ney(counts))
-    mean = float((bits * counts).sum() / counts.sum()) if counts.any() else float(np.log2(CLASSES))
-    return np.append(bits, mean).astype(np.float32)
 
+def perplexities(documents: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Perplexity per byte of each text under a model of the trusted texts, with all other columns of the documents.
 
-def perplexity(spark: SparkSession, bits: np.ndarray, text: str = "text") -> Column:
-    """Perplexity per character of a text column; null for null and empty texts."""
-    table = spark.sparkContext.broadcast(bits)
-
-    @F.arrow_udf("double")
-    def score(column: pa.Array) -> pa.Array:
-        bits, mean = table.value[:-1], float(table.value[-1])
-        return pa.array([2 ** ((float(bits[ngrams(v)].sum(dtype=np.float64)) + PRIOR_CHARS * mean) / (len(v) + PRIOR_CHARS)) if len(v) else None for v in values(column)], pa.float64())
-
-    return score(F.col(text))
-
-
-def thresholds(scored: DataFrame, labels: DataFrame, quantile: float = KEPT_QUANTILE) -> DataFrame:
-    """Highest perplexity that passes, by language: (lang, threshold). The row whose lang is null holds for all other languages."""
-    known = trusted_documents(scored.select("doc_id", "lang", "perplexity"), labels)
-    return known.filter("lang IS NOT NULL").rollup("lang").agg(F.percentile_approx("perplexity", quantile, 100_000).alias("threshold"))
+    It is null for null and empty texts.
+    """
+    blocks = _blocks(documents)
+    asked = blocks.select("block", F.explode("grams").alias("gram"))
+    counts = count_sequences(trusted).checkpoint()
+    known = probabilities(asked.select("gram").distinct().checkpoint(), counts).select("gram", (-F.log2("p")).alias("bits"))
+    mean = known.join(counts, "gram").agg(F.sum(F.col("bits") * F.col("n")) / F.sum("n")).first()[0]
+    mean = 8.0 if mean is None else mean
+    kept = [c for c in documents.columns if c != "text"]
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        grams, bits = answers["gram"].to_numpy(), answers["bits"].to_numpy()
+        order = np.argsort(grams)
+        grams, bits = grams[order], bits[order]
+        tables = []
+        for rows in block["rows"]:
+            for batch in pa.ipc.open_stream(rows.as_buffer()):
+                found = []
+                for text in values(batch.column("text")):
+                    total = sum(float(bits[np.searchsorted(grams, part)].sum()) for part in sequences(text))
+                    found.append(2 ** ((total + PRIOR_BYTES * mean) / (len(text) + PRIOR_BYTES)) if len(text) else None)
+                tables.append(pa.Table.from_batches([batch]).select(kept).append_column("perplexity", pa.array(found, pa.float64())))
+        return pa.concat_tables(tables) if tables else pa.table({})
+
+    answers = asked.join(known, "gram").select(F.col("block").alias("asker"), "gram", F.col("bits").cast("float").alias("bits"))
+    schema = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in kept) + ", perplexity double"
+    return blocks.select("block", "rows").groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(score, schema)
 
 
 def judge(documents: DataFrame, labels: DataFrame, quantile: float = KEPT_QUANTILE) -> DataFrame:
-    """Adds ``perplexity``, ``threshold`` and ``kept`` to documents.
+    """Perplexity, threshold and verdict of each document: (doc_id, lang, row_key, perplexity, threshold, kept).
 
-    Null and empty texts have no perplexity and are not kept. Without any trusted document
-    there is nothing to judge by, and every text is kept. Documents whose language is null or
-    has no trusted documents are held against the threshold of all languages together.
+    Trusted are documents labelled as good and not toxic. ``row_key`` follows from id, language and text,
+    and tells rows with the same id apart. Null and empty texts have no perplexity and are not kept.
+    Documents whose language is null or has no held-out trusted documents are held against the
+    threshold of all languages together; without any, every text is kept.
     """
-    spark = documents.sparkSession
-    score = perplexity(spark, train(trusted_documents(documents, labels)))
-    limits = {row["lang"]: row["threshold"] for row in thresholds(documents.select("doc_id", "lang", score.alias("perplexity")), labels, quantile).collect()}
-    general = F.lit(limits.pop(None, None)).cast("double")
-    limit = F.coalesce(F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))[F.col("lang")], general) if limits else general
-    judged = documents.withColumn("perplexity", score).withColumn("threshold", limit)
-    return judged.withColumn("kept", F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
+    good = labels.filter("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
+    scored = stored(perplexities(documents.select("doc_id", "lang", _row_key().alias("row_key"), "text"), select_ids(documents, good.filter(~held_out))))
+    known = scored.join(good.filter(held_out), "doc_id", "left_semi").filter("perplexity IS NOT NULL")
+    limit = (F.percentile_approx("perplexity", quantile, 10_000) * SLACK).alias("threshold")
+    by_language = known.filter("lang IS NOT NULL").groupBy("lang").agg(limit)
+    general = known.agg(limit).first()[0]
+    judged = scored.join(by_language, "lang", "left").withColumn("threshold", F.coalesce("threshold", F.lit(general).cast("double")))
+    kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
+    return judged.select("doc_id", "lang", "row_key", "perplexity", "threshold", kept.alias("kept"))
+
+
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "lang", "text")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Perplexity, threshold and verdict for every document."""
-    documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang", "text")
-    return judge(documents, spark.read.parquet(f"{root}/labels.parquet")).drop("text")
+    documents = spark.read.parquet(f"{root}/documents.parquet")
+    return judge(documents, spark.read.parquet(f"{root}/labels.parquet")).drop("row_key")
 
 
 def keep_good(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """The documents that pass, with their own columns."""
-    return judge(documents, spark.read.parquet(f"{root}/labels.parquet")).filter("kept").select(*documents.columns)
+    rejected = judge(documents, spark.read.parquet(f"{root}/labels.parquet")).filter("NOT kept").select("row_key")
+    return select_ids(documents.withColumn("row_key", _row_key()), rejected, drop=True, key="row_key").select(*documents.columns)

@@ -13,10 +13,10 @@ from intakeflow.session import checkpoint_root
 SENT_IDS = 5_000_000
 
 
-def select_ids(rows: DataFrame, ids: DataFrame, drop: bool = False) -> DataFrame:
-    """Rows whose doc_id is among ``ids`` (one column doc_id), or with ``drop`` all other rows."""
+def select_ids(rows: DataFrame, ids: DataFrame, drop: bool = False, key: str = "doc_id") -> DataFrame:
+    """Rows whose ``key`` is among ``ids`` (one column of that name), or with ``drop`` all other rows."""
     ids = ids.distinct().checkpoint()
-    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left_anti" if drop else "left_semi")
+    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, key, "left_anti" if drop else "left_semi")
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -112,6 +112,25 @@ def test_quality_keeps_good_documents_and_rejects_bad_ones(spark, data_dir):
     assert share[1] > 0.99 and share[0] < 0.1
 
 
+def test_next_bytes_have_probabilities_that_sum_to_one(spark):
+    text = spark.createDataFrame([(" ".join(prose(4, 400)),), (None,), ("",)], "text string")
+    contexts = [int.from_bytes(c, "big") for c in (b"rive", b"xxri", b"\xff\xfe\xfd\xfc")]
+    wanted = spark.createDataFrame([(c << 8 | last,) for c in contexts for last in range(256)], "gram long")
+    found = {r.gram: r.p for r in quality.probabilities(wanted, quality.count_sequences(text).checkpoint()).collect()}
+    for c in contexts:
+        assert sum(found[c << 8 | last] for last in range(256)) == pytest.approx(1)
+    assert found[contexts[0] << 8 | ord("r")] > 0.9
+
+
+def test_quality_of_odd_rows(spark):
+    rows = [(k, " ".join(prose(k, 60)), "en" if k % 2 else None, "s", None) for k in range(40)] + [(50, None, "en", "s", None), (51, "", "xx", None, None), (None, "#%&@" * 90, "en", "s", None), (1, "#%&@" * 90, "en", "s", None)]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([(k, 1, None) for k in range(2, 40)] + [(None, 1, 0)], "doc_id long, quality int, toxic int")
+    found = quality.judge(documents, labels).collect()
+    assert len(found) == len(rows)
+    assert sorted((r.doc_id or -1) for r in found if not r.kept) == [-1, 1, 50, 51]
+
+
 def test_leaks_are_found_with_edits(spark):
     item = " ".join(prose(7, 25))
     edited = item[:40] + "x" + item[41:90] + item[92:]
