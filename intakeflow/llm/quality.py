@@ -3,7 +3,8 @@
 The model is an interpolated modified Kneser-Ney model over sequences of five bytes. Its counts
 are Spark tables that grow with the trusted text and are joined by sequence, never held whole by
 a task. Documents are packed into blocks of bounded size; a block asks once for each of its
-distinct sequences, and gets back how surprising they are. A document whose perplexity lies above
+distinct sequences, and gets back how surprising they are. Every task knows the answers for a bounded
+number of the most frequent sequences, so that blocks need to ask for the others only. A document whose perplexity lies above
 what held-out trusted documents of its language reach is rejected.
 """
 
@@ -31,6 +32,8 @@ KEPT_QUANTILE = 0.998
 SLACK = 1.1
 #: Text in a block, up to one Arrow batch more.
 BLOCK_BYTES = 16 << 20
+#: Up to so many of the most frequent sequences (12 bytes each) are sent to every task.
+COMMON = 1_000_000
 #: Sequences handled at once.
 STRETCH = 1 << 22
 
@@ -98,7 +101,7 @@ def probabilities(wanted: DataFrame, counts: DataFrame, order: int = ORDER) -> D
     suffix = F.col("gram").bitwiseAND((1 << 8 * (order - 1)) - 1)
     shorter = probabilities(
         wanted.select(suffix.alias("gram")).distinct(),
-        counts.groupBy(suffix.alias("gram")).agg(F.count("*").alias("n")).checkpoint() if order > 1 else counts,
+        stored(counts.groupBy(suffix.alias("gram")).agg(F.count("*").alias("n"))) if order > 1 else counts,
         order - 1,
     )
     context = F.shiftright("gram", 8)
@@ -107,19 +110,32 @@ def probabilities(wanted: DataFrame, counts: DataFrame, order: int = ORDER) -> D
     asked = wanted.select("gram", context.alias("context"), suffix.alias("suffix"))
     found = asked.join(seen, "gram", "left").join(contexts, "context", "left").join(shorter.select(F.col("gram").alias("suffix"), F.col("p").alias("shorter")), "suffix")
     own = (F.coalesce(F.col("n") - F.col("taken"), F.lit(0.0)) + F.col("spread") * F.col("shorter")) / F.col("total")
-    return found.select("gram", F.coalesce(own, "shorter").alias("p")).checkpoint()
+    return stored(found.select("gram", F.coalesce(own, "shorter").alias("p")))
 
 
-def _blocks(documents: DataFrame) -> DataFrame:
-    """Documents packed into blocks: (block, rows, grams), with the rows as a compressed Arrow stream and their distinct sequences."""
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """All sequences above some count, chosen so that there are at most COMMON: (gram)."""
+    size = F.floor(F.log2("n") * 8)
+    least, total = None, 0
+    for row in counts.groupBy(size.alias("size")).agg(F.count("*").alias("grams")).orderBy(F.desc("size")).collect():
+        total += row["grams"]
+        if total > COMMON:
+            break
+        least = row["size"]
+    return counts.filter(F.lit(False) if least is None else size >= least).select("gram")
+
+
+def _blocks(documents: DataFrame, common: np.ndarray) -> DataFrame:
+    """Documents packed into blocks: (block, rows, grams), with the rows as a compressed Arrow stream and their distinct sequences that aren't common."""
+    known = documents.sparkSession.sparkContext.broadcast(common)
 
     def packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=9))) as stream:
             for batch in batches:
                 stream.write_batch(batch)
         grams, _ = tally(text for batch in batches for text in values(batch.column("text")))
-        columns = [pa.array([uuid.uuid4().int >> 65]), pa.array([sink.getvalue().to_pybytes()], pa.binary()), pa.array([grams], pa.list_(pa.int64()))]
+        columns = [pa.array([uuid.uuid4().int >> 65]), pa.array([sink.getvalue().to_pybytes()], pa.binary()), pa.array([np.setdiff1d(grams, known.value, assume_unique=True)], pa.list_(pa.int64()))]
         return pa.RecordBatch.from_arrays(columns, ["block", "rows", "grams"])
 
     def pack(batches):
@@ -140,16 +156,20 @@ def perplexities(documents: DataFrame, trusted: DataFrame) -> DataFrame:
 
     It is null for null and empty texts.
     """
-    blocks = _blocks(documents)
+    counts = stored(count_sequences(trusted))
+    common = stored(_most_frequent(counts))
+    blocks = _blocks(documents, common.toArrow()["gram"].to_numpy())
     asked = blocks.select("block", F.explode("grams").alias("gram"))
-    counts = count_sequences(trusted).checkpoint()
-    known = probabilities(asked.select("gram").distinct().checkpoint(), counts).select("gram", (-F.log2("p")).alias("bits"))
+    wanted = stored(asked.select("gram").distinct().union(common))
+    known = probabilities(wanted, counts).select("gram", (-F.log2("p")).cast("float").alias("bits"))
+    sent = known.join(common, "gram").toArrow()
+    sent = documents.sparkSession.sparkContext.broadcast((sent["gram"].to_numpy(), sent["bits"].to_numpy()))
     mean = known.join(counts, "gram").agg(F.sum(F.col("bits") * F.col("n")) / F.sum("n")).first()[0]
     mean = 8.0 if mean is None else mean
     kept = [c for c in documents.columns if c != "text"]
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        grams, bits = answers["gram"].to_numpy(), answers["bits"].to_numpy()
+        grams, bits = (np.concatenate((answers[name].to_numpy(), also)) for name, also in zip(("gram", "bits"), sent.value, strict=True))
         order = np.argsort(grams)
         grams, bits = grams[order], bits[order]
         tables = []
@@ -160,9 +180,9 @@ def perplexities(documents: DataFrame, trusted: DataFrame) -> DataFrame:
                     total = sum(float(bits[np.searchsorted(grams, part)].sum()) for part in sequences(text))
                     found.append(2 ** ((total + PRIOR_BYTES * mean) / (len(text) + PRIOR_BYTES)) if len(text) else None)
                 tables.append(pa.Table.from_batches([batch]).select(kept).append_column("perplexity", pa.array(found, pa.float64())))
-        return pa.concat_tables(tables) if tables else pa.table({})
+        return pa.concat_tables(tables)
 
-    answers = asked.join(known, "gram").select(F.col("block").alias("asker"), "gram", F.col("bits").cast("float").alias("bits"))
+    answers = asked.join(known, "gram").select(F.col("block").alias("asker"), "gram", "bits")
     schema = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in kept) + ", perplexity double"
     return blocks.select("block", "rows").groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(score, schema)
 

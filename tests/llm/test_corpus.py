@@ -122,7 +122,9 @@ def test_next_bytes_have_probabilities_that_sum_to_one(spark):
     assert found[contexts[0] << 8 | ord("r")] > 0.9
 
 
-def test_quality_of_odd_rows(spark):
+@pytest.mark.parametrize("common", [1_000_000, 50])
+def test_quality_of_odd_rows(spark, monkeypatch, common):
+    monkeypatch.setattr(quality, "COMMON", common)
     rows = [(k, " ".join(prose(k, 60)), "en" if k % 2 else None, "s", None) for k in range(40)] + [(50, None, "en", "s", None), (51, "", "xx", None, None), (None, "#%&@" * 90, "en", "s", None), (1, "#%&@" * 90, "en", "s", None)]
     documents = spark.createDataFrame(rows, SCHEMA)
     labels = spark.createDataFrame([(k, 1, None) for k in range(2, 40)] + [(None, 1, 0)], "doc_id long, quality int, toxic int")
