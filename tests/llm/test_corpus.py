@@ -112,6 +112,16 @@ def test_quality_keeps_good_documents_and_rejects_bad_ones(spark, data_dir):
     assert share[1] > 0.99 and share[0] < 0.1
 
 
+def test_quality_rejects_toxic_documents_it_has_no_label_of(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    unseen = labels.filter("quality = 1 AND toxic = 1 AND pmod(xxhash64(doc_id), 4) = 1").select("doc_id")
+    judged = quality.judge(spark.read.parquet(f"{root}/documents.parquet"), labels.join(unseen, "doc_id", "left_anti")).select("doc_id", "kept").checkpoint()
+    n, kept = judged.join(unseen, "doc_id").agg(F.count("*"), F.count_if("kept")).first()
+    assert n > 50 and kept < 0.1 * n
+    assert judged.join(labels.filter("quality = 1 AND toxic = 0"), "doc_id").agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.99
+
+
 def test_next_bytes_have_probabilities_that_sum_to_one(spark):
     text = spark.createDataFrame([(" ".join(prose(4, 400)),), (None,), ("",)], "text string")
     contexts = [int.from_bytes(c, "big") for c in (b"rive", b"xxri", b"\xff\xfe\xfd\xfc")]
