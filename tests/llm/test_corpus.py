@@ -166,6 +166,12 @@ def test_recurring_lines_stay_once(spark):
     assert found == {i: (t if i in (0, 8, 9) else t.split("\n")[0], int(0 < i < 8)) for i, t in rows}
 
 
+def test_short_recurring_lines_stay_once(spark):
+    rows = [(i, f"{' '.join(prose(i, 9))}\nAll rights reserved.\n}}\nPage {i}") for i in range(6)]
+    found = {r.doc_id: (r.text, r.n_dropped) for r in lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: (t.replace("All rights reserved.\n", "") if i else t, int(i > 0)) for i, t in rows}
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((40, 16))
