@@ -4,7 +4,7 @@ Lines fall into leaves of a tree of fixed depth: by their number of tokens, then
 tokens. In a leaf, tokens that recur at their place are constants and all others are fields, so
 lines that differ only in dates, names or counts share a template. A template that occurs in
 several documents is boilerplate, and is kept only in the first of them. So is a line of any length that
-several documents have token for token, unless it has no letter or digit: closing braces and rules are structure.
+several documents have token for token (for longer lines, two are enough), unless it has no letter or digit: closing braces and rules are structure.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ DOCUMENTS = 5
 #: Share of a template's tokens that must be constants.
 CONSTANT = 0.6
 #: Lines with fewer tokens carry too little to be called a template with fields; they recur only as a whole.
+#: Others are hardly ever the same by chance, so that two documents with such a line are enough.
 TOKENS = 5
 #: Up to so many leaves are sent to every task; beyond, lines are joined by leaf.
 SENT_LEAVES = 5_000_000
@@ -63,17 +64,17 @@ class Lines:
 
 
 def read_lines(documents: DataFrame, tokens: bool) -> DataFrame:
-    """The distinct lines of each text: (doc_id, leaf, line, exact), and their token hashes on request.
+    """The distinct lines of each text: (doc_id, leaf, line, exact, long), and their token hashes on request.
 
     ``leaf`` is null for lines with too few tokens for a template, and for those that differ from an earlier one of the text in digits only.
     """
-    names = ["doc_id", "leaf", "line", "exact", "tokens"]
+    names = ["doc_id", "leaf", "line", "exact", "long", "tokens"]
 
     def run(batches):
         for batch in batches:
             for begin in range(0, len(batch), 1000):
                 some = batch.slice(begin, 1000)
-                docs, leaves, barred, marks, exact, hashes = [], [], [], [], [], []
+                docs, leaves, barred, marks, exact, long, hashes = [], [], [], [], [], [], []
                 for doc, text in zip(some.column(0).to_pylist(), values(some.column(1)), strict=True):
                     lines = Lines(text)
                     _, distinct = np.unique(lines.exact, return_index=True)
@@ -88,10 +89,11 @@ def read_lines(documents: DataFrame, tokens: bool) -> DataFrame:
                     barred.append(other)
                     marks.append(lines.mark[distinct])
                     exact.append(lines.exact[distinct])
-                columns = [pa.array(docs, pa.int64()), pa.array(np.concatenate(leaves), mask=np.concatenate(barred)), pa.array(np.concatenate(marks)), pa.array(np.concatenate(exact))]
+                    long.append(lines.count[distinct] >= TOKENS)
+                columns = [pa.array(docs, pa.int64()), pa.array(np.concatenate(leaves), mask=np.concatenate(barred)), pa.array(np.concatenate(marks)), pa.array(np.concatenate(exact)), pa.array(np.concatenate(long))]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(hashes if tokens else [None] * len(docs), pa.list_(pa.int64()))], names)
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, leaf long, line long, exact long, tokens array<long>").select(names if tokens else names[:4])
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, leaf long, line long, exact long, long boolean, tokens array<long>").select(names if tokens else names[:5])
 
 
 def templates(documents: DataFrame, found: DataFrame, least: int = DOCUMENTS) -> DataFrame:
@@ -113,17 +115,19 @@ def templates(documents: DataFrame, found: DataFrame, least: int = DOCUMENTS) ->
 def drop_recurring_lines(documents: DataFrame, least: int = DOCUMENTS) -> DataFrame:
     """Documents without the lines that occur, as a whole or by their template, in ``least`` documents or more, but for the first of these.
 
+    Lines with enough tokens for a template recur as a whole from two documents on.
+
     Adds ``n_lines`` and ``n_dropped``. Null texts stay null, empty ones empty; rows without a
     doc_id keep all lines. Lines end at a line feed; the rest of a text is unchanged.
     """
     known = documents.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
     lines = stored(read_lines(known, tokens=False))
     kinds = templates(known, lines, least).checkpoint()
-    same = lines.groupBy("exact").agg(F.count("*").alias("n")).filter(F.col("n") >= least).select("exact").checkpoint()
-    whole = lines.join(same, "exact").select("doc_id", F.col("exact").alias("line"), F.col("exact").alias("template"))
-    found = lines.join(kinds, ["leaf", "line"]).select("doc_id", "line", "template").union(whole).checkpoint()
-    recurring = found.select("template", "doc_id").distinct().groupBy("template").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter(F.col("n") >= least).checkpoint()
-    dropped = found.join(recurring, "template").filter("doc_id <> first").groupBy("doc_id").agg(F.collect_set("line").alias("_dropped")).withColumnRenamed("doc_id", "_doc")
+    same = lines.groupBy("exact").agg(F.count("*").alias("n"), F.when(F.bool_or("long"), 2).otherwise(least).alias("least")).filter("n >= least").select("exact", "least").checkpoint()
+    whole = lines.join(same, "exact").select("doc_id", F.col("exact").alias("line"), F.col("exact").alias("template"), "least")
+    found = lines.join(kinds, ["leaf", "line"]).select("doc_id", "line", "template", F.lit(least).alias("least")).union(whole).checkpoint()
+    recurring = found.select("template", "least", "doc_id").distinct().groupBy("template", "least").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n >= least").checkpoint()
+    dropped = found.join(recurring.drop("least"), "template").filter("doc_id <> first").groupBy("doc_id").agg(F.collect_set("line").alias("_dropped")).withColumnRenamed("doc_id", "_doc")
 
     @F.arrow_udf("struct<text:string,n_lines:int,n_dropped:int>")
     def clean(texts: pa.Array, marks: pa.Array) -> pa.Array:

@@ -172,6 +172,13 @@ def test_short_recurring_lines_stay_once(spark):
     assert found == {i: (t.replace("All rights reserved.\n", "") if i else t, int(i > 0)) for i, t in rows}
 
 
+def test_long_lines_of_two_documents_stay_once(spark):
+    shared = " ".join(prose(90, 12))
+    rows = [(1, f"{shared}\nSee you soon"), (2, f"own words\n{shared}\nSee you soon"), (3, shared.replace(" ", " 1 ", 1)), (4, shared.replace(" ", " 2 ", 1))]
+    found = {r.doc_id: r.text for r in lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(rows) | {2: "own words\nSee you soon"}
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((40, 16))
