@@ -8,6 +8,7 @@ shard of about a million tokens: ``part`` and ``shard`` give its place in the or
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterable
 
@@ -23,15 +24,17 @@ from intakeflow.session import checkpoint_root
 
 SHARD_TOKENS = 1 << 20
 KNOWN_WORDS = 400_000
+#: White space other than blanks and line ends, and blanks beside line ends.
+OTHER_SPACING = re.compile(r"[^\S \n]| \n|\n ")
 SHARD_SCHEMA = "part int, shard int, doc_ids array<long>, lengths array<long>, n_tokens long, matrix binary"
 
 
 class WordEncoder:
     """A byte-level BPE tokenizer that encodes each distinct word once.
 
-    Such a tokenizer never joins characters across a single space that follows a visible
-    character, so a text's ids are those of its words, each with the space before it. Texts with
-    other spacing are encoded whole.
+    Such a tokenizer never joins characters across a single space between visible characters,
+    so a text's ids are those of its words, each with the space before it. Texts with other
+    spacing are encoded whole: some pieces span blanks and no-break spaces, for example.
     """
 
     def __init__(self, definition: str):
@@ -60,7 +63,7 @@ class WordEncoder:
         whole, firsts = [], []
         for text in texts:
             parts = text.split(" ")
-            regular = "" not in parts
+            regular = "" not in parts and not OTHER_SPACING.search(text)
             (firsts if regular else whole).append(parts[0] if regular else text)
             words.append(parts[1:] if regular else [])
             found.append(b"" if regular else None)

@@ -85,6 +85,14 @@ def test_token_shards_round_trip(spark, texts):
     assert sorted(map(tuple, found)) == expected
 
 
+@pytest.mark.parametrize("text", ["a \u00a0 \u00a0 b", "a \u00a0 b \u00a0\u00a0 \u00a0 c", "a \n \n\n b", "a\n b \nc", "a\tb \t c", "a \u2003 \u3000 b\r\nc", "a\nb c\n\nd"])
+def test_ids_of_any_spacing_are_the_tokenizers_own(text):
+    with open(tokens.tokenizer_path(), encoding="utf-8") as f:
+        encoder = tokens.WordEncoder(f.read())
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([text, "plain words", text + " end"])]
+    assert found == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in (text, "plain words", text + " end")]
+
+
 @pytest.mark.parametrize("n", [0, 1, 8, 4096, 5000])
 def test_wavelet_matrix_answers_from_the_compressed_form(n):
     values = np.random.default_rng(n).zipf(1.3, n) % 50257
