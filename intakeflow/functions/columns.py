@@ -48,6 +48,11 @@ def split_elements(segment: str | Column, sep: str = "*") -> Column:
     return split_literal(trimmed, sep)
 
 
+def all_elements(segment: str | Column, sep: str = "*") -> Column:
+    """Split an X12 segment into elements, empty ones at its end included."""
+    return split_literal(segment, sep)
+
+
 def segment_tag(segment: str | Column, sep: str = "*") -> Column:
     """Text before the first element separator, or the whole segment."""
     return F.substring_index(col_or(segment), sep, 1)

@@ -9,11 +9,10 @@ numbers of ``operators.loops`` (unique per file, unlike control numbers):
 * service lines (file_name, line_no)   LX, first SV1, first DTP*472, CAS count
 * adjustments   (file_name, line_no, cas_seq, triple_no)
 
-Claims and service lines read their parents' values from the context carried
-onto their first segment (``operators.loops.with_context``); the other levels
-are joined on loop numbers. Either way a value can never leak from another
-claim, transaction, group or file. Every "first X of a loop" is a ``min_by``
-on the segment number inside one aggregation.
+Claims and service lines come from one aggregation (``claim_units``): their
+parents' values were carried onto their first segment (``operators.loops.with_context``),
+and their repeated segments are sorted arrays, so no table has to be joined. A value can
+never leak from another claim, transaction, group or file.
 """
 
 from __future__ import annotations
@@ -28,13 +27,6 @@ MAX_CAS_TRIPLES = 6
 REMARK_SLOTS = (3, 7)  # MOA03..MOA07 hold remark codes
 
 
-def _context(loops: DataFrame, ctx: DataFrame | None) -> DataFrame:
-    """Loop-numbered segments with carried context (computed here unless already present)."""
-    if ctx is not None:
-        return ctx
-    return loops if "gs_el" in loops.columns else with_context(loops)
-
-
 def first_where(cond: Column, value: str | Column) -> Column:
     """Value of the first row (by seg_no) meeting ``cond`` within the group."""
     v = F.col(value) if isinstance(value, str) else value
@@ -76,59 +68,63 @@ def transactions(loops: DataFrame) -> DataFrame:
     )
 
 
-CLAIM_CONTEXT = ["txn_no", "group_no", "hl_no", "gs_el", "st_el", "bht_el", "hl_el"]
+CONTEXT = ["txn_no", "group_no", "hl_no", "gs_el", "st_el", "bht_el", "hl_el", "clm_el", "clm_seg_no"]
 
 
-def claims(loops: DataFrame, ctx: DataFrame | None = None) -> DataFrame:
-    """One row per counted claim with its CLM, first principal HI, first MOA and enclosing loops.
+def claim_units(loops: DataFrame) -> DataFrame:
+    """Each counted claim's own part and each of its service lines, with all that the claim tables need of them.
 
-    The claim's own segments run from its CLM to its first LX (in_claim and not
-    in_line). One aggregation over them: the CLM row gives the claim and the
-    context carried onto it (group, transaction, BHT, level); the last own
-    segment carries the claim's first principal HI and first MOA.
+    One aggregation over the segments of counted claims. The claim's own part runs from its CLM to its first LX and
+    has a null line_no. The first segment of a unit gives the loops around it and their elements, which
+    ``operators.loops.with_context`` carried there.
+
+    Columns: file_name, claim_no, line_no, seg_no (of the CLM or LX), txn_no, group_no, hl_no, gs_el, st_el, bht_el,
+    hl_el, clm_el, clm_seg_no, hi_el and moa_el (the claim's first principal HI and first MOA), lx_el, his (all HI of the
+    claim's own part), sv1_el and dtp_el (the line's first SV1 and DTP*472) and cas (all CAS). ``his`` and ``cas`` are arrays of
+    (seg_no, segment, el) in order.
     """
-    ctx = _context(loops, ctx)
-    own = ctx.filter(F.col("counted") & F.col("in_claim") & ~F.col("in_line"))
-    head = F.struct(F.col("el").alias("clm_el"), F.col("seg_no").alias("clm_seg_no"), *[F.col(c) for c in CLAIM_CONTEXT])
-    out = own.groupBy("file_name", "claim_no").agg(
-        first_where(tag_is("CLM"), head).alias("_h"),
+    ctx = loops if "gs_el" in loops.columns else with_context(loops)
+    own = ctx.filter(F.col("counted") & F.col("in_claim"))
+    line_no = F.when(F.col("in_line"), F.col("line_no"))
+    head = F.struct("seg_no", *CONTEXT, "lx_el")
+
+    def all_of(tag: str) -> Column:
+        return F.array_sort(F.collect_list(F.when(tag_is(tag), F.struct("seg_no", "segment", "el"))))
+
+    units = own.groupBy("file_name", "claim_no", line_no.alias("line_no")).agg(
+        first_where(tag_is("CLM") | tag_is("LX"), head).alias("_h"),
         F.max_by(F.struct("hi_el", "moa_el"), "seg_no").alias("_t"),
+        all_of("HI").alias("his"),
+        first_where(tag_is("SV1"), "el").alias("sv1_el"),
+        first_where(is_service_date(), "el").alias("dtp_el"),
+        all_of("CAS").alias("cas"),
     )
-    return out.filter(F.col("_h").isNotNull()).select("file_name", "claim_no", "_h.*", "_t.hi_el", "_t.moa_el")
+    return units.select("file_name", "claim_no", "line_no", "_h.*", "_t.*", "his", "sv1_el", "dtp_el", "cas")
 
 
-CONTEXT = ["claim_no", "txn_no", "group_no", "hl_no", "gs_el", "st_el", "bht_el", "hl_el", "clm_el",
-           "clm_seg_no", "hi_el", "moa_el"]
+def claims(loops: DataFrame) -> DataFrame:
+    """One row per counted claim with its CLM, first principal HI, first MOA and enclosing loops."""
+    return claims_of(claim_units(loops))
 
 
-def line_facts(loops: DataFrame, ctx: DataFrame | None = None) -> DataFrame:
-    """Service lines with the element arrays of every enclosing loop.
+def claims_of(units: DataFrame) -> DataFrame:
+    """The claims among the rows of ``claim_units``."""
+    return units.filter(F.col("line_no").isNull()).drop("line_no", "lx_el", "sv1_el", "dtp_el", "cas")
 
-    One aggregation over the segments of counted service lines: the loop
-    context carried onto the LX (see ``operators.loops.with_context``) plus the
-    line's first SV1, first DTP*472 and its number of CAS segments.
 
-    Columns: file_name, line_no, claim_no, txn_no, group_no, hl_no, lx_seg_no,
-    clm_seg_no, gs_el, st_el, bht_el, hl_el, clm_el, hi_el, moa_el, lx_el,
-    sv1_el, dtp_el, n_cas.
-    """
-    ctx = _context(loops, ctx)
-    own = ctx.filter(F.col("counted") & F.col("in_line"))
-    lx = tag_is("LX")
-    head = F.struct(F.col("seg_no").alias("lx_seg_no"), F.col("el").alias("lx_el"), *[F.col(c) for c in CONTEXT])
-    facts = own.groupBy("file_name", "line_no").agg(
-        first_where(lx, head).alias("_h"),
-        first_where(tag_is("SV1"), "el").alias("sv1_el"),
-        first_where(is_service_date(), "el").alias("dtp_el"),
-        F.count_if(tag_is("CAS")).cast("int").alias("n_cas"),
-    )
-    return facts.filter(F.col("_h").isNotNull() & F.col("_h.clm_el").isNotNull()).select(
-        "file_name", "line_no", "_h.*", "sv1_el", "dtp_el", "n_cas"
-    )
+def line_facts(loops: DataFrame) -> DataFrame:
+    """Service lines with the elements of every enclosing loop and of their own segments."""
+    return lines_of(claim_units(loops))
 
 
-def claim_lines(facts: DataFrame) -> DataFrame:
-    """The service-line table: one row per line with transaction, claim and procedure fields."""
+def lines_of(units: DataFrame) -> DataFrame:
+    """The service lines among the rows of ``claim_units``, with n_cas, their number of CAS segments."""
+    lines = units.filter(F.col("line_no").isNotNull()).drop("his")
+    return lines.withColumn("n_cas", F.size("cas").cast("int"))
+
+
+def claim_lines(facts: DataFrame, more: list[str] | None = None) -> DataFrame:
+    """The service-line table: one row per line with transaction, claim and procedure fields, and ``more`` columns."""
     return facts.select(
         "file_name",
         "line_no",
@@ -143,6 +139,7 @@ def claim_lines(facts: DataFrame) -> DataFrame:
         element("moa_el", 2).alias("moa02"),
         element("lx_el", 1).alias("lx01"),
         *[element("sv1_el", i).alias(f"sv1{i:02d}") for i in range(1, 5)],
+        *(more or []),
     )
 
 
@@ -157,48 +154,39 @@ def remark_codes(moa_el: str | Column) -> Column:
     return F.array_distinct(F.transform(slots, lambda x: F.when(x != "", x)))
 
 
-def cas_segments(loops: DataFrame, ctx: DataFrame | None = None) -> DataFrame:
-    """Line-level CAS segments, numbered cas_seq 1.. within their line (carried by the context pass)."""
-    ctx = _context(loops, ctx)
-    cas = ctx.filter(F.col("counted") & F.col("in_line") & tag_is("CAS"))
-    return cas.select(
-        "file_name",
-        "line_no",
-        "seg_no",
-        "cas_seq",
-        F.col("segment").alias("cas"),
-        F.col("el").alias("cas_el"),
-    )
-
-
-def adjustment_triples(cas: DataFrame, max_triples: int = MAX_CAS_TRIPLES) -> DataFrame:
-    """One row per existing (reason, amount, quantity) triple of each CAS segment.
+def triples_of(cas_el: Column, max_triples: int = MAX_CAS_TRIPLES) -> Column:
+    """The (reason, amount, quantity) triples that exist in a CAS segment, with its group code.
 
-    Triple t (1..max_triples) is elements 3t-1, 3t, 3t+1; it exists when any of
-    the three is non-empty. CAS01 (the group code) repeats on every triple.
+    Triple t (1..max_triples) is elements 3t-1, 3t, 3t+1; it exists when any of the three is non-empty.
     """
     triples = F.array(
         *[
             F.struct(
                 F.lit(t).alias("triple_no"),
-                element("cas_el", 3 * t - 1).alias("adj_reason"),
-                element("cas_el", 3 * t).alias("adj_amount"),
-                element("cas_el", 3 * t + 1).alias("adj_quantity"),
+                element(cas_el, 1).alias("adj_group"),
+                element(cas_el, 3 * t - 1).alias("adj_reason"),
+                element(cas_el, 3 * t).alias("adj_amount"),
+                element(cas_el, 3 * t + 1).alias("adj_quantity"),
             )
             for t in range(1, max_triples + 1)
         ]
     )
-    present = F.filter(
-        triples,
-        lambda x: x["adj_reason"].isNotNull() | x["adj_amount"].isNotNull() | x["adj_quantity"].isNotNull(),
-    )
-    return cas.select(
-        "file_name",
-        "line_no",
-        "cas_seq",
-        element("cas_el", 1).alias("adj_group"),
-        F.inline(present),
+    return F.filter(triples, lambda x: x["adj_reason"].isNotNull() | x["adj_amount"].isNotNull() | x["adj_quantity"].isNotNull())
+
+
+ADJUSTMENT = ["cas_seq", "triple_no", "adj_group", "adj_reason", "adj_amount", "adj_quantity"]
+
+
+def with_adjustments(lines: DataFrame, max_triples: int = MAX_CAS_TRIPLES, keep_all: bool = True) -> DataFrame:
+    """One row per line and adjustment triple, in place of the column ``cas``; with ``keep_all``, one for a line without any."""
+    triples = F.flatten(
+        F.transform(
+            "cas",
+            lambda cas, i: F.transform(triples_of(cas["el"], max_triples), lambda x: F.struct((i + 1).cast("int").alias("cas_seq"), *[x[c].alias(c) for c in ADJUSTMENT[1:]])),
+        )
     )
+    others = [c for c in lines.columns if c != "cas"]
+    return lines.select(*others, (F.explode_outer if keep_all else F.explode)(triples).alias("_a")).select(*others, "_a.*")
 
 
 EXTRACT_COLUMNS = [
@@ -219,14 +207,9 @@ def flatten_claims(loops: DataFrame, max_triples: int = MAX_CAS_TRIPLES, with_fi
     kept (none gives one null row). Claim-level CAS never attaches to a line.
     ``with_file`` puts the file's name first.
     """
-    ctx = _context(loops, None)
-    facts = line_facts(loops, ctx)
-    triples = adjustment_triples(cas_segments(loops, ctx), max_triples).select(
-        "file_name", "line_no", "adj_group", "adj_reason", "adj_amount"
-    )
-    lines = facts.select(
+    lines = line_facts(loops).select(
         "file_name",
-        "line_no",
+        "cas",
         element("gs_el", 2).alias("sender_code"),
         element("gs_el", 3).alias("receiver_code"),
         element("gs_el", 6).alias("group_control_no"),
@@ -260,7 +243,7 @@ def flatten_claims(loops: DataFrame, max_triples: int = MAX_CAS_TRIPLES, with_fi
         element("dtp_el", 2).alias("date_format"),
         element("dtp_el", 3).alias("service_date"),
     )
-    return lines.join(triples, ["file_name", "line_no"], "left").select(
+    return with_adjustments(lines, max_triples).select(
         *(["file_name"] if with_file else []),
         *[F.lit("CH").alias(c) if c == "const_4" else F.col(c) for c in EXTRACT_COLUMNS]
     )
@@ -288,14 +271,7 @@ def flatten_claims_as_written(loops: DataFrame) -> DataFrame:
     ``flatten_claims``; each is laid out as the legacy 93-field padded row
     and the 36 legacy positions are picked from it, literals included.
     """
-    ctx = _context(loops, None)
-    facts = line_facts(loops, ctx)
-    triples = adjustment_triples(cas_segments(loops, ctx)).select(
-        "file_name", "line_no", "adj_group", "adj_reason", "adj_amount", "adj_quantity"
-    )
-    rows = facts.select(
-        "*", F.explode_outer(remark_codes("moa_el")).alias("remark_code")
-    ).join(triples, ["file_name", "line_no"], "left")
+    rows = with_adjustments(line_facts(loops).select("*", F.explode_outer(remark_codes("moa_el")).alias("remark_code")))
     has_cas = F.col("adj_group").isNotNull() | F.col("adj_reason").isNotNull()
     header = _padded("gs_el", "GS", 8)
     claim_line = (

@@ -34,13 +34,12 @@ def _loop_aggregates():
         last_of("scope", F.when(tag.isin(SCOPE_TAGS), tag)),
         last_of("_claim_ctx", F.when(tag.isin(CLAIM_BOUNDARY_TAGS), tag)),
         last_of("_line_ctx", F.when(tag.isin(LINE_BOUNDARY_TAGS), tag)),
-        last_of("_txn_ctx", F.when(tag.isin("ST", "SE"), tag)),
+        last_of("_txn_before", F.when(tag.isin("ST", "SE"), tag), exclusive=True),
         last_of("_gs01", F.when(tag == "GS", first_element)),
         last_of("_st01", F.when(tag == "ST", first_element)),
         last_of("_st_pos", F.when(tag == "ST", pos)),
         first_of("_first_gs_pos", F.when(tag == "GS", pos)),
         count_of("isa_no", tag == "ISA"),
-        count_of("cas_no", tag == "CAS"),
         last_of("_span_before", F.when(tag.isin("ST", "SE", "GE", "GS", "IEA"), tag), exclusive=True),
         last_of("_short_span_before", F.when(tag.isin("ST", "SE", "GS"), tag), exclusive=True),
     ]
@@ -55,7 +54,7 @@ def loop_segments(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Dat
     * in_claim: a CLM is at or before the segment with no GS, ST, SE or HL since.
     * in_line: in_claim, and an LX is at or before it with no CLM since.
     * counted: its group's GS01 is 'HC', its transaction's ST01 is '837', a GS
-      comes before that ST, and no SE has closed the transaction yet.
+      comes before that ST, and no SE closed the transaction before. The SE that closes it counts.
     * isa_no: running count of ISA segments.
     * in_txn_span: inside the ST-to-SE span of transaction txn_no (the SE
       included); without an SE the span ends before the next ST, GE, GS or IEA.
@@ -67,7 +66,7 @@ def loop_segments(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Dat
     counted = F.coalesce(
         (F.col("_gs01") == "HC")
         & (F.col("_st01") == "837")
-        & (F.col("_txn_ctx") == "ST")
+        & ((F.col("tag") == "ST") | (F.col("_txn_before") == "ST"))
         & (F.col("_first_gs_pos") < F.col("_st_pos")),
         F.lit(False),
     )
@@ -93,7 +92,6 @@ def loop_segments(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Dat
         ((F.col("tag") == "ST") | (
             (F.coalesce(F.col("_short_span_before"), F.lit("")) == "ST") & ~F.col("tag").isin("GS")
         )).alias("in_txn_short_span"),
-        "cas_no",
         "seg_id",
         "_sblk",
     )
@@ -108,19 +106,18 @@ def _first_in_loop(loop_no: str, cond) -> "F.Column":
     return F.when(cond, F.struct(F.col(loop_no).alias("n"), (-F.col("seg_id")).alias("p"), F.col("el").alias("el")))
 
 
-def with_context(loops: DataFrame, tags: tuple[str, ...] = tuple(CONTEXT_TAGS)) -> DataFrame:
+def with_context(loops: DataFrame, tags: tuple[str, ...] | None = tuple(CONTEXT_TAGS)) -> DataFrame:
     """Add the element arrays of every enclosing loop to each segment.
 
     A second blocked running pass over the loop-numbered segments (same
     partitioning, no new shuffle of the rows) carries forward:
     gs_el, st_el (latest GS / ST), bht_el (first BHT*0019 of the transaction),
     hl_el (the segment's level), clm_el (its claim's CLM), hi_el and moa_el
-    (the claim's first principal HI and first MOA before its first line) and
-    cas_seq (position of a CAS among the CAS segments of its service line).
+    (the claim's first principal HI and first MOA before its first line) and lx_el (its line's LX).
     A carried value is kept only when it belongs to the segment's own loop.
-    Only segments of the given types are kept, by default those that the claim and line tables read.
+    Only segments of the given types are kept (None: all), by default those that the claim and line tables read.
     """
-    loops = loops.filter(F.col("tag").isin(*tags))
+    loops = loops.filter(F.col("tag").isin(*tags)) if tags else loops
     tag = F.col("tag")
     own_claim = F.col("in_claim") & ~F.col("in_line")
     first = F.get(F.col("el"), 1)
@@ -136,7 +133,7 @@ def with_context(loops: DataFrame, tags: tuple[str, ...] = tuple(CONTEXT_TAGS))
                                                        F.col("el").alias("el")))),
         max_of("_hi", _first_in_loop("claim_no", hi)),
         max_of("_moa", _first_in_loop("claim_no", moa)),
-        last_of("_lx_cas", F.when(tag == "LX", F.struct(F.col("line_no").alias("n"), F.col("cas_no").alias("c")))),
+        last_of("_lx", F.when(tag == "LX", F.struct(F.col("line_no").alias("n"), F.col("el").alias("el")))),
     ]
     ctx = running_aggregates(loops, ["file_name"], "seg_id", aggs, block="_sblk")
 
@@ -153,8 +150,7 @@ def with_context(loops: DataFrame, tags: tuple[str, ...] = tuple(CONTEXT_TAGS))
         F.when(F.col("_clm.n") == F.col("claim_no"), F.col("_clm.s")).alias("clm_seg_no"),
         mine("_hi", "claim_no").alias("hi_el"),
         mine("_moa", "claim_no").alias("moa_el"),
-        F.when((tag == "CAS") & F.col("in_line") & (F.col("_lx_cas.n") == F.col("line_no")),
-               (F.col("cas_no") - F.col("_lx_cas.c")).cast("int")).alias("cas_seq"),
+        mine("_lx", "line_no").alias("lx_el"),
     )
 
 

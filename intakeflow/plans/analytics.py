@@ -7,14 +7,13 @@ that are not decimal numbers are skipped (and counted where a report asks).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from intakeflow.functions.columns import element, to_date_yyyymmdd, to_decimal
 from intakeflow.operators import claims as C
 from intakeflow.operators.graph import connected_components, cut_lineage, follow_parents
 from intakeflow.operators.loops import CONTEXT_TAGS, with_context
-from intakeflow.operators.merge import replace_groups
 from intakeflow.operators.scan import last_of, running_aggregates
 from intakeflow.plans.claims import _ctx, _files, _loops, claim_diagnoses_of, typed_lines
 
@@ -89,17 +88,19 @@ def _priced(spark: SparkSession, root: str) -> DataFrame:
     return _typed(spark, root).filter(F.col("procedure").isNotNull() & F.col("charge").isNotNull())
 
 
-def charge_outliers_by_procedure(spark: SparkSession, root: str, factor: float = 3.0) -> DataFrame:
-    """Lines charged more than ``factor`` times their procedure's exact median charge."""
-    lines = _priced(spark, root)
-    med = lines.groupBy("procedure").agg(F.percentile(F.col("charge").cast("double"), 0.5).alias("median"))
+def charge_outliers_by_procedure(spark: SparkSession, root: str, factor: int = 3) -> DataFrame:
+    """Lines charged more than ``factor`` times their procedure's exact median charge.
+
+    Amounts are counted per procedure and compared in cents, so a charge of exactly ``factor`` medians is no outlier.
+    """
+    lines = cut_lineage(_priced(spark, root).select("file_name", "line_no", "procedure", "charge"))
+    cents = (F.col("charge") * 100).cast("long")
+    med = lines.groupBy("procedure").agg(F.percentile(cents, 0.5).alias("m"))
+    # The median is a whole or half number of cents, which a double holds exactly.
     return (
         lines.join(med, "procedure")
-        .filter((F.col("median") > 0) & (F.col("charge").cast("double") > F.lit(factor) * F.col("median")))
-        .select(
-            "file_name", "line_no", "procedure", "charge", "median",
-            (F.col("charge").cast("double") / F.col("median")).alias("ratio"),
-        )
+        .filter((F.col("m") > 0) & (2 * cents > factor * (2 * F.col("m")).cast("long")))
+        .select("file_name", "line_no", "procedure", "charge", (F.col("m") / 100).alias("median"), (cents / F.col("m")).alias("ratio"))
     )
 
 
@@ -292,14 +293,16 @@ def claim_resubmission_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def claim_line_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Every occurrence's service lines with the version that orders occurrences of a claim."""
-    loops = _ctx(spark, root)
-    facts = C.line_facts(loops).join(_files(spark, root).select("file_name", "file_mtime"), "file_name", "left")
-    w = Window.partitionBy("file_name", "claim_no").orderBy("lx_seg_no")
-    return facts.select(
+    """Every occurrence's service lines, numbered from 1, with the version that orders occurrences of a claim.
+
+    Each occurrence also has a line 0 without values: a claim sent again without any lines replaces the earlier ones too.
+    """
+    units = C.claim_units(_ctx(spark, root)).join(_files(spark, root).select("file_name", "file_mtime"), "file_name", "left")
+    w = Window.partitionBy("file_name", "claim_no").orderBy("seg_no")
+    return units.select(
         element("gs_el", 2).alias("sender"),
         element("clm_el", 1).alias("claim_id"),
-        F.row_number().over(w).cast("int").alias("line_seq"),
+        (F.row_number().over(w) - 1).cast("int").alias("line_seq"),
         element("lx_el", 1).alias("lx01"),
         element("sv1_el", 1).alias("procedure"),
         element("sv1_el", 2).alias("charge"),
@@ -314,9 +317,55 @@ CLAIM_KEYS = ["sender", "claim_id"]
 CLAIM_VERSION = ["file_mtime", "file_name", "claim_seg_no"]
 
 
-def upsert_claim_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The claim-line table after applying every file in landing order."""
-    incoming = claim_line_versions(spark, root)
-    empty = incoming.limit(0)
-    table = replace_groups(empty, incoming, CLAIM_KEYS, CLAIM_VERSION)
-    return table.select("sender", "claim_id", "line_seq", "lx01", "procedure", "charge", "units", "file_name")
+def current_claim_lines(table: DataFrame) -> DataFrame:
+    """The service lines of a claim-line table, without its line 0 of each claim."""
+    return table.filter("line_seq > 0").select("sender", "claim_id", "line_seq", "lx01", "procedure", "charge", "units", "file_name")
+
+
+def claim_line_payment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Billed and payable amounts and line adjustments per sender and month of creation, each claim as last sent.
+
+    The claims and the adjustments of their lines come from one aggregation. Of claims that a sender sent several times
+    under one id, the last by landing time, file and position counts.
+    """
+    no_adjustment = F.array().cast("array<struct<adj_group: string, amount: decimal(18,2)>>")
+    amount_pattern = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+
+    def amount(c) -> Column:
+        return F.when(c.rlike(amount_pattern), F.round(c.try_cast("decimal(38,10)"), 2).cast("decimal(18,2)"))
+
+    triples = F.flatten(F.transform("cas", lambda cas: C.triples_of(cas["el"])))
+    units = C.claim_units(_ctx(spark, root)).select(
+        "file_name", "claim_no", "clm_seg_no",
+        F.when(F.col("line_no").isNull(), F.struct(
+            element("gs_el", 2).alias("sender"), element("clm_el", 1).alias("claim_id"),
+            F.trunc(to_date_yyyymmdd(element("bht_el", 4)), "month").alias("month"),
+            amount(element("clm_el", 2)).alias("billed"), amount(element("moa_el", 2)).alias("payable"),
+        )).alias("claim"),
+        F.when(F.col("line_no").isNotNull(), triples).alias("triples"),
+    )
+    claims = units.groupBy("file_name", "claim_no", "clm_seg_no").agg(
+        F.max("claim").alias("claim"), F.flatten(F.collect_list("triples")).alias("triples")
+    ).join(_files(spark, root).select("file_name", "file_mtime"), "file_name")
+    # A claim without an id is never another one sent again.
+    occurrence = F.when(F.col("claim.claim_id").isNull(), F.struct("file_name", "claim_no"))
+    last = claims.groupBy("claim.sender", "claim.claim_id", occurrence.alias("occurrence")).agg(
+        F.max_by(F.struct("claim", "triples"), F.struct("file_mtime", "file_name", "clm_seg_no")).alias("c")
+    ).select("sender", "c.claim", "c.triples")
+    last = cut_lineage(last)  # read for both sums
+    totals = last.groupBy("sender", "claim.month").agg(
+        F.count("*").alias("n_claims"), F.sum("claim.billed").alias("billed"),
+        F.count("claim.payable").alias("n_payable"), F.sum("claim.payable").alias("payable"),
+    )
+    groups = last.select("sender", "claim.month", F.explode("triples").alias("t")).groupBy("sender", "month", "t.adj_group").agg(
+        F.coalesce(F.sum(amount(F.col("t.adj_amount"))), F.lit(0)).cast("decimal(18,2)").alias("amount")
+    ).groupBy(F.col("sender").alias("_sender"), F.col("month").alias("_month")).agg(
+        F.sort_array(F.collect_list(F.struct("adj_group", "amount"))).alias("adjustments")
+    )
+    same = F.col("sender").eqNullSafe(F.col("_sender")) & F.col("month").eqNullSafe(F.col("_month"))
+    zero = F.lit(0)
+    return totals.join(groups, same, "left").select(
+        "sender", "month", "n_claims", F.coalesce("billed", zero).cast("decimal(18,2)").alias("billed_amount"),
+        "n_payable", F.coalesce("payable", zero).cast("decimal(18,2)").alias("payable_amount"),
+        F.coalesce("adjustments", no_adjustment).alias("adjustments"),
+    )

@@ -15,7 +15,6 @@ from intakeflow.functions.columns import element, split_elements, to_date_yyyymm
 from intakeflow.operators import claims as C
 from intakeflow.operators.completeness import file_completeness
 from intakeflow.operators.loops import assign_loops as _assign_loops
-from intakeflow.operators.graph import cut_lineage
 from intakeflow.operators.loops import loop_segments, with_context
 from intakeflow.operators.segments import any_prefix, route_rows, strip_chars, widen_segment
 from intakeflow.sources.edi import read_edi_segments as _read_segments
@@ -32,12 +31,8 @@ def _loops(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ctx(spark: SparkSession, root: str) -> DataFrame:
-    """Loop-numbered segments with every parent's context, materialised once.
-
-    The claim and line tables read this several times; a reliable checkpoint
-    in the shared folder stops each reader from re-running both running passes.
-    """
-    return cut_lineage(with_context(_loops(spark, root)))
+    """Loop-numbered segments with the elements of every loop around them."""
+    return with_context(_loops(spark, root))
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
@@ -110,28 +105,15 @@ def group_headers(spark: SparkSession, root: str) -> DataFrame:
 def carry_headers(spark: SparkSession, root: str) -> DataFrame:
     """Every counted segment with its transaction's ST02 and BHT03, its claim's CLM01 and line's LX01."""
     loops = _loops(spark, root)
-    txn = C.transactions(loops).select(
-        "file_name", "txn_no", element("st_el", 2).alias("st02"), element("bht_el", 3).alias("bht03")
-    )
-    clm = loops.filter(F.col("counted") & C.tag_is("CLM")).select(
-        "file_name", "claim_no", element("el", 1).alias("_clm01")
-    )
-    lx = loops.filter(F.col("counted") & F.col("in_line") & C.tag_is("LX")).select(
-        "file_name", "line_no", element("el", 1).alias("_lx01")
-    )
-    segs = loops.filter("counted").select("file_name", "seg_no", "txn_no", "claim_no", "line_no", "in_claim", "in_line")
-    return (
-        segs.join(txn, ["file_name", "txn_no"], "left")
-        .join(clm, ["file_name", "claim_no"], "left")
-        .join(lx, ["file_name", "line_no"], "left")
-        .select(
-            "file_name",
-            "seg_no",
-            "st02",
-            "bht03",
-            F.when(F.col("in_claim"), F.col("_clm01")).alias("clm01"),
-            F.when(F.col("in_line"), F.col("_lx01")).alias("lx01"),
-        )
+    # A transaction's first segments come before its BHT, so nothing can carry its value to them.
+    txn = C.transactions(loops).select("file_name", "txn_no", element("bht_el", 3).alias("bht03"))
+    return with_context(loops, None).filter("counted").join(txn, ["file_name", "txn_no"], "left").select(
+        "file_name",
+        "seg_no",
+        element("st_el", 2).alias("st02"),
+        "bht03",
+        F.when(F.col("in_claim"), element("clm_el", 1)).alias("clm01"),
+        F.when(F.col("in_line"), element("lx_el", 1)).alias("lx01"),
     )
 
 
@@ -179,7 +161,7 @@ def non_claim_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_edi_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """Trailer checks for every transaction, group and interchange envelope."""
-    loops = _loops(spark, root)
+    loops = _loops(spark, root).withColumn("el", split_elements("segment"))
     level = (
         F.when(F.col("tag").isin("ST", "SE"), F.lit("transaction"))
         .when(F.col("tag").isin("GS", "GE"), F.lit("group"))
@@ -332,7 +314,7 @@ def _claim_lines(loops: DataFrame) -> DataFrame:
 def clm_segment_fields(spark: SparkSession, root: str) -> DataFrame:
     """Every counted CLM spread over twenty element columns, with its element count."""
     clm = _loops(spark, root).filter(F.col("counted") & C.tag_is("CLM"))
-    wide = widen_segment(clm.withColumn("n_elements", (F.size("el") - 1).cast("int")), "clm", 20)
+    wide = widen_segment(clm.withColumn("n_elements", (F.size(split_elements("segment")) - 1).cast("int")), "clm", 20)
     return wide.select("file_name", "claim_no", "n_elements", *[f"clm{i:02d}" for i in range(1, 21)])
 
 
@@ -356,35 +338,31 @@ def line_remarks(spark: SparkSession, root: str) -> DataFrame:
 
 def line_cas_segments(spark: SparkSession, root: str) -> DataFrame:
     """Line-level CAS segments numbered within their line, with the line's service date."""
-    loops = _ctx(spark, root)
-    lines = C.line_facts(loops).select("file_name", "line_no", "dtp_el")
-    cas = C.cas_segments(loops).select("file_name", "line_no", "cas_seq", "cas")
-    return lines.join(cas, ["file_name", "line_no"], "left").select(
-        "file_name", "line_no", "cas_seq", "cas",
+    return C.line_facts(_ctx(spark, root)).select(
+        "file_name", "line_no", F.posexplode_outer("cas").alias("_p", "_c"), "dtp_el"
+    ).select(
+        "file_name", "line_no", (F.col("_p") + 1).cast("int").alias("cas_seq"), F.col("_c.segment").alias("cas"),
         element("dtp_el", 2).alias("date_format"), element("dtp_el", 3).alias("service_date"),
     )
 
 
+def line_adjustments_of(lines: DataFrame) -> DataFrame:
+    """Every adjustment triple of some service lines (see ``operators.claims.lines_of``)."""
+    return C.with_adjustments(lines.select("file_name", "line_no", "cas"), keep_all=False)
+
+
 def line_adjustments(spark: SparkSession, root: str) -> DataFrame:
     """Every present (reason, amount, quantity) triple of every line-level CAS segment."""
-    loops = _ctx(spark, root)
-    lines = C.line_facts(loops).select("file_name", "line_no")
-    triples = C.adjustment_triples(C.cas_segments(loops))
-    return triples.join(lines, ["file_name", "line_no"], "left_semi").select(
-        "file_name", "line_no", "cas_seq", F.col("triple_no").cast("int").alias("triple_no"),
-        "adj_group", "adj_reason", "adj_amount", "adj_quantity",
-    )
+    return line_adjustments_of(C.line_facts(_ctx(spark, root)))
 
 
 def join_adjustments(spark: SparkSession, root: str) -> DataFrame:
     """Service lines with their adjustment triples; a line without triples keeps one row."""
-    loops = _ctx(spark, root)
-    lines = _claim_lines(loops)
-    triples = C.adjustment_triples(C.cas_segments(loops))
-    return lines.join(triples, ["file_name", "line_no"], "left").select(
-        "file_name", "line_no", "claim_id", "lx01", "sv101", "sv102",
-        F.col("triple_no").cast("int").alias("triple_no"), "adj_group", "adj_reason", "adj_amount",
+    lines = C.line_facts(_ctx(spark, root)).select(
+        "file_name", "line_no", element("clm_el", 1).alias("claim_id"), element("lx_el", 1).alias("lx01"),
+        element("sv1_el", 1).alias("sv101"), element("sv1_el", 2).alias("sv102"), "cas",
     )
+    return C.with_adjustments(lines).drop("cas_seq", "adj_quantity")
 
 
 def attach_group_header(spark: SparkSession, root: str) -> DataFrame:
@@ -398,12 +376,8 @@ def attach_group_header(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_claim_lines(spark: SparkSession, root: str) -> DataFrame:
     """Service-line x remark rows without file or position, as a set."""
-    facts = C.line_facts(_ctx(spark, root))
-    rows = C.claim_lines(facts).join(
-        facts.select("file_name", "line_no", F.explode_outer(C.remark_codes("moa_el")).alias("remark_code")),
-        ["file_name", "line_no"],
-    )
-    return rows.select(
+    facts = C.line_facts(_ctx(spark, root)).withColumn("remark_code", F.explode_outer(C.remark_codes("moa_el")))
+    return C.claim_lines(facts, ["remark_code"]).select(
         "st02", "bht03", "claim_id", "claim_amount", "hi01", "moa01", "moa02", "remark_code",
         "lx01", "sv101", "sv102", "sv103", "sv104",
     ).distinct()

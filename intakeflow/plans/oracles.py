@@ -153,7 +153,7 @@ FROM v
 # Loop numbers with plain windows over each whole file (DuckDB lists are 1-based: el[2] is element 1).
 EDI_LOOPS_SQL = f"""
 WITH s AS (
-  SELECT file_name, seg_no, segment, tag, string_split(regexp_replace(segment, '\\*+$', ''), '*') AS el
+  SELECT file_name, seg_no, segment, tag, string_split(segment, '*') AS el
   FROM ({EDI_SEGMENTS_SQL})),
 w AS (
   SELECT *,
@@ -168,7 +168,7 @@ w AS (
     last_value(CASE WHEN tag IN ('GS','ST','HL','CLM','LX','SE') THEN tag END IGNORE NULLS) OVER f AS scope,
     last_value(CASE WHEN tag IN ('GS','ST','SE','HL','CLM') THEN tag END IGNORE NULLS) OVER f AS claim_ctx,
     last_value(CASE WHEN tag IN ('GS','ST','SE','HL','CLM','LX') THEN tag END IGNORE NULLS) OVER f AS line_ctx,
-    last_value(CASE WHEN tag IN ('ST','SE') THEN tag END IGNORE NULLS) OVER f AS txn_ctx,
+    last_value(CASE WHEN tag IN ('ST','SE') THEN tag END IGNORE NULLS) OVER b AS txn_before,
     last_value(CASE WHEN tag = 'GS' THEN coalesce(el[2], '') END IGNORE NULLS) OVER f AS gs01,
     last_value(CASE WHEN tag = 'ST' THEN coalesce(el[2], '') END IGNORE NULLS) OVER f AS st01,
     last_value(CASE WHEN tag = 'ST' THEN seg_no END IGNORE NULLS) OVER f AS st_pos,
@@ -180,7 +180,7 @@ SELECT file_name, seg_no, segment, tag, el, group_no, txn_no, hl_no, claim_no, l
        tag = 'ST' OR (coalesce(short_span_before, '') = 'ST' AND tag <> 'GS') AS in_txn_short_span,
        coalesce(claim_ctx = 'CLM', false) AS in_claim,
        coalesce(claim_ctx = 'CLM' AND line_ctx = 'LX', false) AS in_line,
-       coalesce(gs01 = 'HC' AND st01 = '837' AND txn_ctx = 'ST' AND first_gs < st_pos, false) AS counted
+       coalesce(gs01 = 'HC' AND st01 = '837' AND (tag = 'ST' OR txn_before = 'ST') AND first_gs < st_pos, false) AS counted
 FROM w
 """
 
@@ -241,7 +241,7 @@ FROM (SELECT file_name, line_no, unnest(CASE WHEN len(codes) = 0 THEN [NULL] ELS
 """
 
 CLM_SEGMENT_FIELDS_SQL = f"""
-SELECT file_name, claim_no, CAST(len(el) - 1 AS INTEGER) AS n_elements,
+SELECT file_name, claim_no, CAST(len(string_split(regexp_replace(segment, '\\*+$', ''), '*')) - 1 AS INTEGER) AS n_elements,
        {", ".join(f"nullif(el[{i + 1}], '') AS clm{i:02d}" for i in range(1, 21))}
 FROM ({EDI_LOOPS_SQL}) WHERE tag = 'CLM' AND counted
 """

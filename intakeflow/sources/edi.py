@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intakeflow.functions.columns import count_char, segment_tag, split_elements
+from intakeflow.functions.columns import all_elements, count_char, segment_tag
 from intakeflow.operators.scan import DEFAULT_BLOCK_SIZE, Running, block_of, count_of, last_of, running_aggregates, sum_of
 
 TERMINATOR = "~"
@@ -93,7 +93,7 @@ def edi_segments(
     segs = complete.unionByName(joined)
     segs = segs.withColumn("tag", segment_tag("segment"))
     if with_elements:
-        segs = segs.withColumn("el", split_elements("segment"))
+        segs = segs.withColumn("el", all_elements("segment"))
     aggs = [count_of("seg_no", F.lit(True)), *(extra or [])]
     out = running_aggregates(segs, ["file_name"], "seg_id", aggs, block="_sblk")
     if not keep_position:
