@@ -52,18 +52,17 @@ def file_order_block(file_cols: list[str], line_col: str = "line_no", block_size
     return F.struct(*[F.col(c) for c in file_cols], F.floor(F.col(line_col) / block_size).alias("_lb"))
 
 
-def gate_counts(marked: DataFrame, by: list[str], quarantined: str | None = None) -> DataFrame:
-    """Per group: n_records (keyed), n_unique, n_duplicates and, if given, n_quarantined."""
-    aggs = [
-        F.count_if(~F.col("_q")).alias("n_records"),
-        F.count_if(~F.col("_q") & ~F.col("is_duplicate")).alias("n_unique"),
-        F.count_if(~F.col("_q") & F.col("is_duplicate")).alias("n_duplicates"),
-    ]
-    q = F.col(quarantined) if quarantined else F.lit(False)
-    d = marked.withColumn("_q", F.coalesce(q, F.lit(False)))
-    if quarantined:
-        aggs.append(F.count_if(F.col("_q")).alias("n_quarantined"))
-    return d.groupBy(*by).agg(*aggs)
+def gate_counts(keyed: DataFrame, by: list[str]) -> DataFrame:
+    """Per group: n_records (with a key), n_unique (distinct keys), n_duplicates and n_quarantined (without a key)."""
+    has_key = F.col("key").isNotNull()
+    records = F.coalesce(F.sum(F.when(has_key, F.col("_n"))), F.lit(0))
+    unique = F.count_if(has_key)
+    return keyed.groupBy(*by, "key").agg(F.count("*").alias("_n")).groupBy(*by).agg(
+        records.alias("n_records"),
+        unique.alias("n_unique"),
+        (records - unique).alias("n_duplicates"),
+        F.coalesce(F.sum(F.when(~has_key, F.col("_n"))), F.lit(0)).alias("n_quarantined"),
+    )
 
 
 def gate_status(n_duplicates: Column, armed: Column) -> Column:

@@ -52,14 +52,15 @@ class VersionedTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(conf), p
 
-    def versions(self) -> list[int]:
+    def versions(self, broken: bool = False) -> list[int]:
+        """The numbers of all snapshots; with ``broken``, also of those whose writing broke off."""
         fs, p = self._fs()
         if not fs.exists(p):
             return []
         out = []
         for st in fs.listStatus(p):
             name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            if name.startswith("v=") and (broken or fs.exists(st.getPath().suffix("/_SUCCESS"))):
                 out.append(int(name[2:]))
         return sorted(out)
 
@@ -71,7 +72,7 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.path}/v={vs[-1]}")
 
     def write_next(self, df: DataFrame) -> int:
-        vs = self.versions()
+        vs = self.versions(broken=True)
         n = (vs[-1] + 1) if vs else 1
-        df.write.mode("overwrite").parquet(f"{self.path}/v={n}")
+        df.write.parquet(f"{self.path}/v={n}")
         return n

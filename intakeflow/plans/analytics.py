@@ -15,7 +15,7 @@ from intakeflow.operators import claims as C
 from intakeflow.operators.graph import connected_components, cut_lineage, follow_parents
 from intakeflow.operators.loops import CONTEXT_TAGS, with_context
 from intakeflow.operators.scan import last_of, running_aggregates
-from intakeflow.plans.claims import _ctx, _files, _loops, claim_diagnoses_of, typed_lines
+from intakeflow.plans.claims import _ctx, _files, _loops, claim_diagnoses, typed_lines
 
 
 def _claims_with_headers(loops: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def procedure_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def diagnosis_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Per diagnosis (qualifier, code): claims carrying it, claims where it is principal, and mentions."""
-    d = claim_diagnoses_of(_loops(spark, root))
+    d = claim_diagnoses(spark, root)
     return d.groupBy("qualifier", "code").agg(
         F.count_distinct("file_name", "claim_no").alias("n_claims"),
         F.count_if("principal").alias("n_principal"),
@@ -332,7 +332,7 @@ def claim_line_payment_summary(spark: SparkSession, root: str) -> DataFrame:
     amount_pattern = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
     def amount(c) -> Column:
-        return F.when(c.rlike(amount_pattern), F.round(c.try_cast("decimal(38,10)"), 2).cast("decimal(18,2)"))
+        return F.when(c.rlike(amount_pattern), F.round(c.try_cast("decimal(38,10)"), 2).try_cast("decimal(18,2)"))
 
     triples = F.flatten(F.transform("cas", lambda cas: C.triples_of(cas["el"])))
     units = C.claim_units(_ctx(spark, root)).select(

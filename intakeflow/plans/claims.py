@@ -8,7 +8,7 @@ on loop numbers (see ``operators.claims``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakeflow.functions.columns import element, split_elements, to_date_yyyymmdd, to_decimal
@@ -314,7 +314,13 @@ def _claim_lines(loops: DataFrame) -> DataFrame:
 def clm_segment_fields(spark: SparkSession, root: str) -> DataFrame:
     """Every counted CLM spread over twenty element columns, with its element count."""
     clm = _loops(spark, root).filter(F.col("counted") & C.tag_is("CLM"))
-    wide = widen_segment(clm.withColumn("n_elements", (F.size(split_elements("segment")) - 1).cast("int")), "clm", 20)
+    return clm_fields_of(clm.select("file_name", "claim_no", F.col("el").alias("clm_el")))
+
+
+def clm_fields_of(claims: DataFrame) -> DataFrame:
+    """The CLM of each claim spread over twenty element columns, with its number of elements up to the last non-empty one."""
+    filled = F.filter(F.transform("clm_el", lambda x, i: F.when(x != "", i)), lambda i: i.isNotNull())
+    wide = widen_segment(claims.withColumn("n_elements", F.array_max(filled).cast("int")), "clm", 20, "clm_el")
     return wide.select("file_name", "claim_no", "n_elements", *[f"clm{i:02d}" for i in range(1, 21)])
 
 
@@ -438,26 +444,21 @@ def typed_claim_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def claim_diagnoses_of(loops: DataFrame) -> DataFrame:
-    """One row per non-empty diagnosis element of each counted claim's HI segments."""
-    hi = loops.filter(F.col("counted") & F.col("in_claim") & ~F.col("in_line") & C.tag_is("HI"))
-    w = Window.partitionBy("file_name", "claim_no").orderBy("seg_no")
-    hi = hi.select("file_name", "claim_no", F.row_number().over(w).cast("int").alias("hi_seq"), "el")
-    codes = hi.select(
-        "file_name", "claim_no", "hi_seq", F.posexplode(F.slice("el", 2, 12)).alias("_p", "_v")
-    ).filter(F.col("_v") != "")
-    has_colon = F.col("_v").contains(":")
+def diagnoses_of(claims: DataFrame) -> DataFrame:
+    """One row per non-empty diagnosis element of the HI segments of each claim (``his``, see ``operators.claims``)."""
+    his = claims.select("file_name", "claim_no", F.posexplode("his").alias("_h", "_hi"))
+    codes = his.select("file_name", "claim_no", "_h", F.posexplode(F.slice("_hi.el", 2, 12)).alias("_p", "_v")).filter(F.col("_v") != "")
     return codes.select(
         "file_name",
         "claim_no",
-        "hi_seq",
+        (F.col("_h") + 1).cast("int").alias("hi_seq"),
         (F.col("_p") + 1).cast("int").alias("position"),
         F.substring_index("_v", ":", 1).alias("qualifier"),
-        F.when(has_colon, F.expr("substr(_v, instr(_v, ':') + 1)")).alias("code"),
-        ((F.col("hi_seq") == 1) & (F.col("_p") == 0)).alias("principal"),
+        F.when(F.col("_v").contains(":"), F.expr("substr(_v, instr(_v, ':') + 1)")).alias("code"),
+        ((F.col("_h") == 0) & (F.col("_p") == 0)).alias("principal"),
     )
 
 
 def claim_diagnoses(spark: SparkSession, root: str) -> DataFrame:
     """One row per diagnosis code of every counted claim, with qualifier, position and principal flag."""
-    return claim_diagnoses_of(_loops(spark, root))
+    return diagnoses_of(C.claims(_ctx(spark, root)))

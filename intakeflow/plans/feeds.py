@@ -25,7 +25,6 @@ from intakeflow.operators.keys import LANDING_FEEDS, join_key, key_by_feed
 from intakeflow.operators.keys import key_by_positions as _key_by_positions
 from intakeflow.operators.merge import latest_per_key
 from intakeflow.operators.scan import count_of, running_aggregates
-from intakeflow.operators.segments import union_ragged
 from intakeflow.sources.lines import read_feed_records as _read_records
 from intakeflow.sources.tables import feed_lines, read_table, xml_lines
 from intakeflow.sources.xml import key_by_tags as _key_by_tags
@@ -138,11 +137,8 @@ def mark_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def unique_records(spark: SparkSession, root: str) -> DataFrame:
     """The earliest delivered record of every (feed, key)."""
-    return (
-        mark_first(_good(spark, root), ["feed", "key"], FEED_ORDER)
-        .filter(~F.col("is_duplicate"))
-        .select("feed", "key", "file_name", "line_no", "record")
-    )
+    order = F.struct(*FEED_ORDER)
+    return _good(spark, root).groupBy("feed", "key").agg(F.min_by(F.struct("file_name", "line_no", "record"), order).alias("r")).select("feed", "key", "r.*")
 
 
 def duplicate_records(spark: SparkSession, root: str) -> DataFrame:
@@ -246,13 +242,16 @@ def key_by_tags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_xml(keyed: DataFrame) -> DataFrame:
-    """Mark well-formed XML records: the first record of a key within its file survives."""
+    """Mark well-formed XML records: the first record of a key within its file survives.
+
+    Records are read twice; pass a stored table where they have to be cut from lines first.
+    """
     return mark_first(keyed.filter(F.col("status") == "ok"), ["file_name", "key"], ["rec_no"])
 
 
 def dedupe_xml_feed(spark: SparkSession, root: str) -> DataFrame:
     """Per XML file, each well-formed record marked survivor or duplicate of its key."""
-    return dedupe_xml(keyed_xml(xml_lines(spark, root))).select(
+    return dedupe_xml(cut_lineage(keyed_xml(xml_lines(spark, root)))).select(
         "file_name", "rec_no", "record", "key", "is_duplicate"
     )
 
@@ -261,26 +260,20 @@ def dedupe_xml_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_gates(spark: SparkSession, root: str) -> DataFrame:
-    """Per landed data file: keyed, unique, duplicate and quarantined record counts."""
-    delimited = dedupe_delimited(_keyed(spark, root)).select("file_name", "is_duplicate", F.lit(False).alias("q"))
-    short = _keyed(spark, root).filter(F.col("key").isNull()).select(
-        "file_name", F.lit(False).alias("is_duplicate"), F.lit(True).alias("q")
-    )
-    # Parsed once: the marked and the quarantined branches both read the records.
-    xml = cut_lineage(keyed_xml(xml_lines(spark, root)))
-    xml_marked = dedupe_xml(xml).select("file_name", "is_duplicate", F.lit(False).alias("q"))
-    xml_bad = xml.filter(F.col("status") != "ok").select(
-        "file_name", F.lit(False).alias("is_duplicate"), F.lit(True).alias("q")
-    )
+    """Per landed data file: keyed, unique, duplicate and quarantined record counts.
+
+    Records are counted per key and then per file, so neither their texts nor a join is needed.
+    """
+    delimited = _keyed(spark, root).select("file_name", "key")
+    xml = keyed_xml(xml_lines(spark, root)).select("file_name", "key")
     files = (
         feed_lines(spark, root).select("file_name", "file_mtime")
         .unionByName(xml_lines(spark, root).select("file_name", "file_mtime"))
         .groupBy("file_name")
         .agg(F.any_value("file_mtime").alias("file_mtime"))
     )
-    counts = gate_counts(union_ragged(delimited, short, xml_marked, xml_bad), ["file_name"], "q")
     zero = F.lit(0).cast("bigint")
-    return files.join(counts, "file_name", "left").select(
+    return files.join(gate_counts(delimited.unionByName(xml), ["file_name"]), "file_name", "left").select(
         "file_name",
         "file_mtime",
         *[F.coalesce(F.col(c), zero).alias(c) for c in ["n_records", "n_unique", "n_duplicates", "n_quarantined"]],

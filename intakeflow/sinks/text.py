@@ -1,12 +1,13 @@
-"""Text sinks: delimited lines and split survivor/duplicate outputs.
+"""Text sinks: delimited lines and records split over folders.
 
 Records are written verbatim with the text writer; the CSV writer would trim,
-quote and escape values.
+quote and escape values. Every writer makes a new folder and fails if it exists:
+nothing that was there before is ever removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 CTRL_A = "\u0001"
@@ -25,7 +26,7 @@ def delimited_lines(df: DataFrame, sep: str = CTRL_A, columns: list[str] | None
 def write_lines(
     df: DataFrame, path: str, column: str = "line", num_files: int | None = None, line_sep: str = "\n"
 ) -> None:
-    """Write one text line per row into the folder ``path`` (replacing it).
+    """Write one text line per row into the new folder ``path``.
 
     ``line_sep`` ends every record; a separator that cannot occur in the values
     keeps one record per row even when values hold line breaks.
@@ -33,7 +34,7 @@ def write_lines(
     out = df.select(F.col(column).alias("value"))
     if num_files:
         out = out.repartition(num_files)
-    out.write.mode("overwrite").option("lineSep", line_sep).text(path)
+    out.write.option("lineSep", line_sep).text(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = CTRL_A, num_files: int | None = None) -> None:
@@ -42,21 +43,28 @@ def write_delimited(df: DataFrame, path: str, sep: str = CTRL_A, num_files: int
 
 
 def write_split(
-    marked: DataFrame,
+    rows: DataFrame,
     path: str,
+    by: list[str],
+    order: list[str],
     record: str = "record",
-    flag: str = "is_duplicate",
-    partition_by: list[str] | None = None,
     num_files: int | None = None,
-) -> None:
-    """Write survivors and duplicates in one pass, records verbatim.
+    counts: dict[str, str] | None = None,
+) -> dict[str, int]:
+    """Write records to one folder for each value of ``by``, in one pass and in order.
+
+    Folders are ``<path>/<by>=<value>/...``. Rows are dealt to tasks by ranges of ``by`` and ``order``, so that many
+    tasks write a large folder and its part files, read in the order of their names, are sorted. ``num_files``
+    is the number of tasks; a folder has no more files than that. ``counts`` names conditions (SQL over the columns):
+    the result says how many of the written rows meet each, counted by the write itself.
 
-    Output folders are ``<path>/<extra partitions>/is_duplicate=false`` (survivors)
-    and ``.../is_duplicate=true`` (duplicates). ``num_files`` compacts each output
-    to that many files.
+    ``rows`` are read twice, to find the ranges and to write: pass a stored table.
     """
-    parts = [*(partition_by or []), flag]
-    out = marked.select(*parts, F.col(record).alias("value"))
-    if num_files:
-        out = out.repartition(num_files, *parts)
-    out.write.mode("overwrite").partitionBy(*parts).text(path)
+    keys = [*by, *order]
+    dealt = rows.repartitionByRange(num_files, *keys) if num_files else rows.repartitionByRange(*keys)
+    dealt = dealt.sortWithinPartitions(*keys)
+    seen = Observation()
+    if counts:
+        dealt = dealt.observe(seen, *[F.count_if(F.expr(c)).alias(name) for name, c in counts.items()])
+    dealt.select(*by, F.col(record).alias("value")).write.partitionBy(*by).text(path)
+    return dict(seen.get) if counts else {}

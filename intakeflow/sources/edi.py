@@ -16,11 +16,12 @@ over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakeflow.functions.columns import all_elements, count_char, segment_tag
 from intakeflow.operators.scan import DEFAULT_BLOCK_SIZE, Running, block_of, count_of, last_of, running_aggregates, sum_of
+from intakeflow.sources.lines import read_text_lines
 
 TERMINATOR = "~"
 
@@ -101,6 +102,14 @@ def edi_segments(
     return out
 
 
+def read_x12_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw X12 files as a line table with one segment a line, however the files are wrapped.
+
+    Files are cut at the segment terminator, so that one without any line break is read by many tasks.
+    """
+    return read_text_lines(spark, paths, TERMINATOR, keep_sep=True)
+
+
 def read_edi_segments(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Ordered segments of X12 files, independent of how the text was wrapped."""
     return edi_segments(lines, block_size=block_size).select("file_name", "seg_no", "segment", "tag")
