@@ -402,6 +402,34 @@ SELECT sender, day, count(*) AS n_claims, CAST(sum(a) AS DECIMAL(18, 2)) AS tota
 FROM v GROUP BY sender, day
 """
 
+# Amounts as the payment summary reads them: digits, at most one point and a leading minus, rounded half up.
+VALID_AMOUNT = "CASE WHEN regexp_full_match({0}, '-?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN round(CAST({0} AS DECIMAL(30, 6)), 2) END"
+
+CLAIM_LINE_PAYMENT_SUMMARY_SQL = f"""
+WITH l AS ({EDI_LOOPS_SQL}),
+t AS (SELECT file_name, any_value(file_mtime) AS file_mtime FROM edi_lines GROUP BY file_name),
+gs AS (SELECT file_name, group_no, nullif(el[3], '') AS sender FROM l WHERE tag = 'GS'),
+bht AS (SELECT file_name, txn_no, arg_min(el, seg_no)[5] AS day FROM l
+        WHERE tag = 'BHT' AND el[2] = '0019' AND txn_no > 0 GROUP BY ALL),
+c AS (SELECT l.file_name, l.claim_no, l.seg_no, sender, nullif(l.el[2], '') AS claim_id, l.el[3] AS billed, file_mtime,
+             CAST(date_trunc('month', CASE WHEN regexp_full_match(day, '[0-9]{{8}}') THEN try_strptime(day, '%Y%m%d') END) AS DATE) AS month
+      FROM l JOIN t USING (file_name) LEFT JOIN gs USING (file_name, group_no) LEFT JOIN bht USING (file_name, txn_no)
+      WHERE l.tag = 'CLM' AND l.counted),
+k AS (SELECT * FROM c QUALIFY claim_id IS NULL OR row_number() OVER (
+        PARTITION BY sender, claim_id ORDER BY file_mtime DESC, file_name DESC, seg_no DESC) = 1),
+m AS (SELECT k.*, {VALID_AMOUNT.format("billed")} AS b, {VALID_AMOUNT.format("moa02")} AS p
+      FROM k JOIN ({CLAIM_ADJUDICATION_SQL}) USING (file_name, claim_no)),
+a AS (SELECT sender, month, adj_group, CAST(coalesce(sum({VALID_AMOUNT.format("adj_amount")}), 0) AS DECIMAL(18, 2)) AS amount
+      FROM ({LINE_ADJUSTMENTS_SQL}) JOIN (SELECT file_name, line_no, claim_no FROM ({EDI_LINE_FACTS_SQL})) USING (file_name, line_no)
+      JOIN k USING (file_name, claim_no) GROUP BY ALL),
+g AS (SELECT sender, month, list((adj_group, amount) ORDER BY adj_group NULLS FIRST) AS adjustments FROM a GROUP BY ALL)
+SELECT m.sender, m.month, count(*) AS n_claims, CAST(coalesce(sum(b), 0) AS DECIMAL(18, 2)) AS billed_amount,
+       count(p) AS n_payable, CAST(coalesce(sum(p), 0) AS DECIMAL(18, 2)) AS payable_amount,
+       coalesce(any_value(adjustments), []) AS adjustments
+FROM m LEFT JOIN g ON m.sender IS NOT DISTINCT FROM g.sender AND m.month IS NOT DISTINCT FROM g.month
+GROUP BY m.sender, m.month
+"""
+
 RESOLVE_TRIGGERS_SQL = """
 WITH p AS (SELECT param_file, submitted_at, params_json AS j FROM run_params
            WHERE json_valid(params_json) AND json_type(params_json) = 'OBJECT'),
@@ -585,6 +613,7 @@ FROM d JOIN t ON d.trigger_file = t.file_name JOIN f ON d.data_file = f.file_nam
 """
 
 ORACLE_SQL: dict[str, str] = {
+    "claim_line_payment_summary": CLAIM_LINE_PAYMENT_SUMMARY_SQL,
     "sort_unique_by_key": SORT_UNIQUE_BY_KEY_SQL,
     "unmatched_triggers": UNMATCHED_TRIGGERS_SQL,
     "trigger_lateness": TRIGGER_LATENESS_SQL,

@@ -49,3 +49,16 @@ def wrap(text: str, width: int) -> list[str]:
     """Cut text into fixed-width lines, segments split mid-way."""
     flat = text.replace("\n", "")
     return [flat[i : i + width] for i in range(0, len(flat), width)]
+
+
+def landing(folder, **tables) -> str:
+    """Write line tables to a landing folder and return its path."""
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def interchange(*transactions: str, sender: str = "SND", control: int = 1) -> str:
+    """A made-up claim interchange around the segments of some transactions, each ending in ~."""
+    body = "".join(f"ST*837*{k}*X~BHT*0019*00*B{k}*20260115*1200*CH~{t}SE*9*{k}~" for k, t in enumerate(transactions, start=1))
+    return f"ISA*00*X~GS*HC*{sender}*RCV*20260115*1200*{control}*X*V~{body}GE*1*{control}~IEA*1*X~"

@@ -12,8 +12,8 @@ from intakeflow.plans import analytics, claims, feeds, outputs
 
 def test_feed_outputs_read_back(spark, data_dir):
     root = data_dir.rstrip("/") + "/odd"
-    out = tempfile.mkdtemp(prefix="feed-out-")
-    outputs.write_feed_dedupe(spark, root, out)
+    out = tempfile.mkdtemp(prefix="feed-out-") + "/out"
+    outputs.publish_feed_dedupe(spark, root, out)
     back = spark.read.text(out)
     marked = feeds.dedupe_delimited_feed(spark, root)
     surv = back.filter("kind = 'survivors'").select("file", "value")
@@ -25,7 +25,7 @@ def test_feed_outputs_read_back(spark, data_dir):
 def test_claim_text_has_36_fields(spark, data_dir):
     root = data_dir.rstrip("/") + "/sf0.001"
     out = tempfile.mkdtemp(prefix="claim-out-")
-    outputs.write_claim_extract(spark, root, os.path.join(out, "extract"))
+    outputs.publish_claim_extract(spark, root, os.path.join(out, "extract"))
     lines = spark.read.text(os.path.join(out, "extract"))
     fields = lines.select(F.split("value", "\u0001", -1).alias("f"))
     assert fields.filter(F.size("f") != 36).count() == 0
@@ -54,6 +54,29 @@ def test_claim_line_merge_replaces_whole_claims(spark, data_dir):
     path = tempfile.mkdtemp(prefix="claims-") + "/t"
     for i in range(0, len(files), max(1, len(files) // 3)):
         outputs.merge_claim_lines(spark, path, versions.filter(F.col("file_name").isin(files[i: i + max(1, len(files) // 3)])))
-    got = VersionedTable(spark, path).read().select("sender", "claim_id", "line_seq", "lx01", "procedure", "charge", "units", "file_name")
-    want = analytics.upsert_claim_lines(spark, root)
+    got = analytics.current_claim_lines(VersionedTable(spark, path).read())
+    want = outputs.current_claims(spark, root)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_xml_outputs_read_back(spark, data_dir, tmp_path):
+    root = data_dir.rstrip("/") + "/sf0.001"
+    marked = outputs.publish_xml_dedupe(spark, root, f"{tmp_path}/xml")
+    back = spark.read.text(f"{tmp_path}/xml", wholetext=True).groupBy("kind").agg(F.sum(F.length("value")).alias("n"))
+    want = marked.groupBy(F.when(F.col("is_duplicate"), "duplicates").otherwise("survivors").alias("kind")).agg(F.sum(F.length("record") + 1).alias("n"))
+    assert {tuple(r) for r in want.collect()} <= {tuple(r) for r in back.collect()}
+
+
+def test_survivors_are_written_in_key_order(spark, data_dir, tmp_path):
+    root = data_dir.rstrip("/") + "/odd"
+    ranked = outputs.publish_sorted_survivors(spark, root, f"{tmp_path}/sorted")
+    some = ranked.groupBy("file_name").count().orderBy(F.desc("count")).first().file_name
+    folder = f"{tmp_path}/sorted/feed={some.split('/')[2]}/file={some.split('/')[-1]}/kind=sorted"
+    found = [line for name in sorted(os.listdir(folder)) if name.startswith("part") for line in open(f"{folder}/{name}", newline="").read().split("\n")[:-1]]
+    assert found == [r.record for r in ranked.filter(F.col("file_name") == some).orderBy("position").collect()]
+
+
+def test_other_transactions_are_written(spark, data_dir, tmp_path):
+    root = data_dir.rstrip("/") + "/sf0.001"
+    found = outputs.publish_non_claim_transactions(spark, root, f"{tmp_path}/txns")
+    assert spark.read.text(f"{tmp_path}/txns").count() == found.count() > 0
