@@ -23,7 +23,10 @@ from intakeflow.llm.wavelet import WaveletMatrix
 from intakeflow.session import checkpoint_root
 
 SHARD_TOKENS = 1 << 20
-KNOWN_WORDS = 400_000
+#: So many words are remembered, and as many that were asked for before them.
+KNOWN_WORDS = 500_000
+#: What parts from the letters before it at the end of a word.
+PUNCTUATION = ".,;:!?"
 #: White space other than blanks and line ends, and blanks beside line ends.
 OTHER_SPACING = re.compile(r"[^\S \n]| \n|\n ")
 SHARD_SCHEMA = "part int, shard int, doc_ids array<long>, lengths array<long>, n_tokens long, matrix binary"
@@ -32,8 +35,9 @@ SHARD_SCHEMA = "part int, shard int, doc_ids array<long>, lengths array<long>, n
 class WordEncoder:
     """A byte-level BPE tokenizer that encodes each distinct word once.
 
-    Such a tokenizer never joins characters across a single space between visible characters,
-    so a text's ids are those of its words, each with the space before it. Texts with other
+    Such a tokenizer never joins characters across a single space or line end between visible characters,
+    nor letters with the punctuation after them. So a text's ids are those of its words, each with the space or
+    line end before it, and a word that ends in punctuation is put together from two parts. Texts with other
     spacing are encoded whole: some pieces span blanks and no-break spaces, for example.
     """
 
@@ -41,20 +45,48 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.size = max(vocabulary.values()) + 1
-        self.opens = np.zeros(self.size, bool)
-        self.opens[[i for piece, i in vocabulary.items() if piece.startswith("Ġ")]] = True
+        # Which ids begin with a space, and which are a line end.
+        self.opens = {" ": np.zeros(self.size, bool), "\n": np.zeros(self.size, bool)}
+        self.opens[" "][[i for piece, i in vocabulary.items() if piece.startswith("Ġ")]] = True
+        self.opens["\n"][vocabulary["Ċ"]] = True
+        #: Ids of words that follow a space, and of those with a line end before them. When they are too many, those
+        #: not asked for since the last time are forgotten.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {"": b""}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        for start in range(0, len(words), 5000):
-            some = words[start : start + 5000]
-            ids = np.array(self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False).ids, "<u4")
-            bounds = np.append(np.flatnonzero(self.opens[ids]), len(ids)).tolist()
+    def _encode_apart(self, words: list[str], before: str) -> None:
+        """Encodes words, each with ``before`` in front, many at once."""
+        key = before.strip(" ")
+        for start in range(0, len(words), 1000):
+            some = words[start : start + 1000]
+            ids = np.array(self.tokenizer.encode(before + before.join(some), add_special_tokens=False).ids, "<u4")
+            bounds = np.append(np.flatnonzero(self.opens[before][ids]), len(ids)).tolist()
             data = ids.tobytes()
-            self.known.update(zip(some, (data[4 * a : 4 * b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)), strict=True))
+            self.known.update(zip((key + w for w in some), (data[4 * a : 4 * b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)), strict=True))
+
+    def _remember(self, words: set[str]) -> set[str]:
+        """Takes over what was known of some words before, and returns those that are new."""
+        self.known.update([(w, self.older[w]) for w in words if w in self.older])
+        return words.difference(self.older)
+
+    def _learn(self, words: set[str]) -> None:
+        """Adds the ids of new words; one with line ends inside is put together from its lines."""
+        parts = {}
+        for word in self._remember(words):
+            lines = word.split("\n")
+            lines = [lines[0], *("\n" + line for line in lines[1:])] if "" not in lines else [word]
+            parts[word] = [(line, "") if not (body := line.rstrip(PUNCTUATION))[-1:].isalpha() else (body, line[len(body) :]) for line in lines]
+        bodies = self._remember({body for some in parts.values() for body, _ in some}.difference(self.known))
+        lines = {body for body in bodies if body[0] == "\n" and body.count("\n") == 1}
+        self._encode_apart(list(bodies - lines), " ")
+        self._encode_apart([line[1:] for line in lines], "\n")
+        for tail in {tail for some in parts.values() for _, tail in some}.difference(self.tails):
+            self.tails[tail] = self._whole([tail])[0]
+        self.known.update((word, b"".join([self.known[body] + self.tails[tail] for body, tail in some])) for word, some in parts.items())
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
@@ -67,11 +99,9 @@ class WordEncoder:
             (firsts if regular else whole).append(parts[0] if regular else text)
             words.append(parts[1:] if regular else [])
             found.append(b"" if regular else None)
-        new = {w for parts in words for w in parts if w not in self.known}
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known = {}
-            new = {w for parts in words for w in parts}
-        self._learn(list(new))
+        if len(self.known) > KNOWN_WORDS:
+            self.older, self.known = self.known, {}
+        self._learn(set().union(*words).difference(self.known))
         first, rest = iter(self._whole(firsts)), iter(self._whole(whole))
         get = self.known.__getitem__
         return [next(rest) if f is None else next(first) + b"".join(map(get, parts)) for f, parts in zip(found, words, strict=True)]
