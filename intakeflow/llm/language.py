@@ -16,14 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from intakeflow.llm.selection import select_ids
+from intakeflow.llm.text import MULTIPLIER, powers
 from intakeflow.llm.tokens import tokenizer_path
 
-#: Longest piece used, in bytes.
-LONGEST = 7
-#: Longer words are scored in stretches of so many bytes.
-STRETCH = 40
-#: The model is fitted on so many documents of each language, and on their most frequent words.
-SAMPLE_DOCUMENTS, SAMPLE_WORDS = 400, 20_000
+#: Words are scored in stretches of so many bytes, so longer pieces never occur.
+STRETCH = 32
+#: The model is fitted on so many documents of each language.
+SAMPLE_DOCUMENTS = 300
+#: What each byte multiplies a probability by while it is worked with, so that products over a stretch neither vanish nor overflow.
+SCALE = 2.0**16
 ROUNDS = 4
 UNKNOWN = "und"
 #: Log probabilities kept for words met before.
@@ -31,14 +32,14 @@ KEPT_VALUES = 2_000_000
 
 
 def vocabulary(tokenizer_file: str) -> list[bytes]:
-    """The pieces of a byte-level vocabulary up to the greatest length, and all single bytes."""
+    """The pieces of a byte-level vocabulary that fit a stretch, and all single bytes."""
     with open(tokenizer_file, encoding="utf-8") as f:
         pieces = json.load(f)["model"]["vocab"]
     # Byte-level vocabularies write visible Latin-1 bytes as themselves and the others as characters from 256 on.
     shown = {b for span in ((33, 127), (161, 173), (174, 256)) for b in range(*span)}
     byte_of = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in shown)}
     found = {bytes(byte_of[c] for c in piece) for piece in pieces if all(c in byte_of for c in piece)}
-    return sorted({p for p in found if 0 < len(p) <= LONGEST} | {bytes([b]) for b in range(256)})
+    return sorted({p for p in found if 0 < len(p) <= STRETCH} | {bytes([b]) for b in range(256)})
 
 
 def stretches(word: str) -> list[bytes]:
@@ -51,7 +52,13 @@ class PieceModel:
     """Probabilities of pieces in each language."""
 
     def __init__(self, pieces: list[bytes]):
-        codes = np.array([int.from_bytes(p, "big") | len(p) << 56 for p in pieces], np.uint64)
+        sizes = np.array([len(p) for p in pieces])
+        self.longest = int(sizes.max())
+        codes = np.zeros(len(pieces), np.uint64)
+        for k in range(self.longest):
+            more = np.flatnonzero(sizes > k)
+            codes[more] = codes[more] * MULTIPLIER + np.array([pieces[i][k] + 1 for i in more.tolist()], np.uint64)
+        self.scale = np.append(SCALE**sizes, 0.0)[:, None]
         self.order = np.argsort(codes)
         self.codes = codes[self.order]
         self.languages: list[str] = []
@@ -64,22 +71,28 @@ class PieceModel:
         for row, word in enumerate(words):
             data[row, : len(word)] = np.frombuffer(word, np.uint8)
         sizes = np.array([len(w) for w in words])
-        found = np.full((width, LONGEST, len(words)), len(self.codes), np.int32)
-        packed = np.zeros(len(words), np.uint64)
+        longest = min(width, self.longest)
+        found = np.full((width, longest, len(words)), len(self.codes), np.int32)
+        # A piece's code follows from those of the beginnings before and after it.
+        codes = np.zeros((width + 1, len(words)), np.uint64)
         for end in range(width):
-            packed = packed << np.uint64(8) | data[:, end]
-            for size in range(1, min(end + 1, LONGEST) + 1):
-                code = packed & np.uint64((1 << 8 * size) - 1) | np.uint64(size << 56)
-                at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
-                found[end, size - 1] = np.where((self.codes[at] == code) & (end < sizes), self.order[at], len(self.codes))
+            codes[end + 1] = codes[end] * MULTIPLIER + data[:, end] + np.uint64(1)
+        for size in range(1, longest + 1):
+            code = codes[size:] - codes[: width + 1 - size] * powers(MULTIPLIER, size + 1)[size]
+            at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
+            inside = np.arange(size - 1, width)[:, None] < sizes
+            found[size - 1 :, size - 1] = np.where((self.codes[at] == code) & inside, self.order[at], len(self.codes))
         return found
 
     def forward(self, cuts: np.ndarray, p: np.ndarray) -> np.ndarray:
-        """Probability of every beginning of each word, over all its cuts: [length, word, language]."""
+        """Scaled probability of every beginning of each word, over all its cuts: [length, word, language].
+
+        With SCALE ** size times the probabilities of pieces, it is SCALE ** length times that of the beginning.
+        """
         total = np.zeros((len(cuts) + 1, cuts.shape[2], p.shape[1]))
         total[0] = 1
         for end in range(len(cuts)):
-            for size in range(1, min(end + 1, LONGEST) + 1):
+            for size in range(1, min(end + 1, cuts.shape[1]) + 1):
                 total[end + 1] += total[end + 1 - size] * p[cuts[end, size - 1]]
         return total
 
@@ -92,8 +105,9 @@ class PieceModel:
         for start in range(0, len(flat), 4096):
             rows = order[start : start + 4096]
             some = [flat[k] for k in rows]
-            total = self.forward(self.cuts(some), self.p)
-            logs[rows] = np.log(total[[len(s) for s in some], np.arange(len(some))])
+            sizes = np.array([len(s) for s in some])
+            total = self.forward(self.cuts(some), self.p * self.scale)
+            logs[rows] = np.log(total[sizes, np.arange(len(some))]) - (np.log(SCALE) * sizes)[:, None]
         return np.add.reduceat(logs, np.cumsum([0, *map(len, parts[:-1])]), axis=0) if words else logs
 
     def fit(self, counts: dict[str, Counter]) -> None:
@@ -110,17 +124,17 @@ class PieceModel:
             p[-1] = 0
             blocks = [(some := ordered[k : k + 4096], self.cuts(some)) for k in range(0, len(ordered), 4096)]
             for _ in range(ROUNDS):
-                expected = np.zeros(len(p))
+                expected, scaled = np.zeros(len(p)), p * self.scale
                 for some, cuts in blocks:
-                    before = self.forward(cuts, p)[:, :, 0]
+                    before = self.forward(cuts, scaled)[:, :, 0]
                     sizes, rows = np.array([len(s) for s in some]), np.arange(len(some))
                     after = np.zeros_like(before)
                     after[sizes, rows] = np.array([words[s] for s in some]) / before[sizes, rows]
                     for end in reversed(range(len(cuts))):
-                        for size in range(1, min(end + 1, LONGEST) + 1):
+                        for size in range(1, min(end + 1, cuts.shape[1]) + 1):
                             piece = cuts[end, size - 1]
-                            share = p[piece, 0] * after[end + 1]
-                            np.add.at(expected, piece, before[end + 1 - size] * share)
+                            share = scaled[piece, 0] * after[end + 1]
+                            expected += np.bincount(piece, before[end + 1 - size] * share, len(p))
                             after[end + 1 - size] += share
                 expected[-1] = 0
                 p = ((expected + 0.05) / (expected.sum() + 0.05 * len(self.codes)))[:, None]
@@ -168,10 +182,8 @@ def train(labelled: DataFrame, tokenizer_file: str) -> PieceModel:
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     sample = labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(drawn)).filter(F.col("n") <= SAMPLE_DOCUMENTS)
     words = select_ids(labelled, sample.select("doc_id")).select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).filter("word <> ''")
-    counted = words.groupBy("lang", "word").count()
-    top = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     counts: dict[str, Counter] = {}
-    for lang, word, n in counted.withColumn("n", F.row_number().over(top)).filter(F.col("n") <= SAMPLE_WORDS).select("lang", "word", "count").toPandas().itertuples(index=False):
+    for lang, word, n in words.groupBy("lang", "word").count().toPandas().itertuples(index=False):
         counts.setdefault(lang, Counter())[word] = n
     model = PieceModel(vocabulary(tokenizer_file))
     model.fit(counts)

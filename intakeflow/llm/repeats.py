@@ -273,7 +273,15 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
             result.append({"n_bytes": len(text), "n_removed": int(gone.sum()), "n_spans": runs, "kept": text[~gone].tobytes()})
         return pa.array(result, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
-    return documents.join(known, "doc_id", "left").select("doc_id", cut("text", "spans").alias("cut")).select("doc_id", "cut.*")
+    known = stored(known)
+    if known.count() <= SENT_IDS:
+        # Only texts with spans have to move to them.
+        ids = known.select("doc_id")
+        others = select_ids(documents, ids, drop=True).withColumn("spans", F.lit(None).cast("array<long>"))
+        found = select_ids(documents, ids).join(known, "doc_id").union(others.select("doc_id", "text", "spans"))
+    else:
+        found = documents.join(known, "doc_id", "left")
+    return found.select("doc_id", cut("text", "spans").alias("cut")).select("doc_id", "cut.*")
 
 
 def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:

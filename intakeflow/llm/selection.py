@@ -22,5 +22,5 @@ def select_ids(rows: DataFrame, ids: DataFrame, drop: bool = False, key: str = "
 def stored(rows: DataFrame) -> DataFrame:
     """The same rows, written to a new folder beside the checkpoints: takes less room than checkpoint() for large tables."""
     path = f"{checkpoint_root(rows.sparkSession)}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.parquet(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -222,3 +223,23 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for result in (near_duplicates.near_duplicates(empty), repeats.remove_repeats(empty), quality.judge(empty, labels), lines.drop_recurring_lines(empty), mixing.mix(empty, mixing.source_rates(empty)), tokens.token_table(empty, tokens.tokenizer_path())):
         assert result.count() == 0
+
+
+def test_languages_of_strange_scripts_have_numbers():
+    # Made-up books of 80 million words each, and a text with letters that neither has.
+    model = language.PieceModel([b" river", b" Fluss", b"er", *(bytes([b]) for b in range(256))])
+    model.fit({"en": Counter({"river": 80_000_000, "her": 5}), "de": Counter({"fluss": 80_000_000, "der": 5})})
+    (lang,), (score,) = language.LanguageScorer(model).predict(["river river " + "\u12a0\u12c8" * 300 + " river her"])
+    assert lang == "en" and 0.5 < score <= 1
+
+
+def test_all_cuts_of_a_word_are_summed():
+    model = language.PieceModel([b" ab", b"ab", b"abababab", *(bytes([b]) for b in range(256))])
+    model.languages, model.p = ["x"], np.append(np.random.default_rng(0).random(259) / 50, 0)[:, None]
+    pieces = {p: model.p[k, 0] for k, p in enumerate([b" ab", b"ab", b"abababab", *(bytes([b]) for b in range(256))])}
+
+    def total(word):
+        return sum(pieces[word[:k]] * total(word[k:]) for k in range(1, len(word) + 1) if word[:k] in pieces) if word else 1
+
+    words = ["abababab", "b", "abcab"]
+    assert model.score(words)[:, 0] == pytest.approx([np.log(total(b" " + w.encode())) for w in words])
