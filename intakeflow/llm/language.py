@@ -61,6 +61,9 @@ class PieceModel:
         self.scale = np.append(SCALE**sizes, 0.0)[:, None]
         self.order = np.argsort(codes)
         self.codes = codes[self.order]
+        # Most stretches of a word are no piece, which the first bits of their codes tell.
+        self.likely = np.zeros(1 << 20, bool)
+        self.likely[codes >> np.uint64(44)] = True
         self.languages: list[str] = []
         self.p = np.zeros((len(pieces) + 1, 0))
 
@@ -79,11 +82,17 @@ class PieceModel:
             codes[end + 1] = codes[end] * MULTIPLIER + data[:, end] + np.uint64(1)
         for size in range(1, longest + 1):
             code = codes[size:] - codes[: width + 1 - size] * powers(MULTIPLIER, size + 1)[size]
+            ends, rows = np.nonzero(self.likely[code >> np.uint64(44)] & (np.arange(size, width + 1)[:, None] <= sizes))
+            code = code[ends, rows]
             at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
-            inside = np.arange(size - 1, width)[:, None] < sizes
-            found[size - 1 :, size - 1] = np.where((self.codes[at] == code) & inside, self.order[at], len(self.codes))
+            same = self.codes[at] == code
+            found[ends[same] + size - 1, size - 1, rows[same]] = self.order[at[same]]
         return found
 
+    def used(self, cuts: np.ndarray) -> tuple[list[int], list[int]]:
+        """Ends and lengths (less one) at which any word has a piece, in order of ends."""
+        return tuple(x.tolist() for x in np.nonzero((cuts < len(self.codes)).any(axis=2)))
+
     def forward(self, cuts: np.ndarray, p: np.ndarray) -> np.ndarray:
         """Scaled probability of every beginning of each word, over all its cuts: [length, word, language].
 
@@ -91,9 +100,8 @@ class PieceModel:
         """
         total = np.zeros((len(cuts) + 1, cuts.shape[2], p.shape[1]))
         total[0] = 1
-        for end in range(len(cuts)):
-            for size in range(1, min(end + 1, cuts.shape[1]) + 1):
-                total[end + 1] += total[end + 1 - size] * p[cuts[end, size - 1]]
+        for end, size in zip(*self.used(cuts), strict=True):
+            total[end + 1] += total[end - size] * p[cuts[end, size]]
         return total
 
     def score(self, words: list[str]) -> np.ndarray:
@@ -130,12 +138,11 @@ class PieceModel:
                     sizes, rows = np.array([len(s) for s in some]), np.arange(len(some))
                     after = np.zeros_like(before)
                     after[sizes, rows] = np.array([words[s] for s in some]) / before[sizes, rows]
-                    for end in reversed(range(len(cuts))):
-                        for size in range(1, min(end + 1, cuts.shape[1]) + 1):
-                            piece = cuts[end, size - 1]
-                            share = scaled[piece, 0] * after[end + 1]
-                            expected += np.bincount(piece, before[end + 1 - size] * share, len(p))
-                            after[end + 1 - size] += share
+                    for end, size in reversed(list(zip(*self.used(cuts), strict=True))):
+                        piece = cuts[end, size]
+                        share = scaled[piece, 0] * after[end + 1]
+                        expected += np.bincount(piece, before[end - size] * share, len(p))
+                        after[end - size] += share
                 expected[-1] = 0
                 p = ((expected + 0.05) / (expected.sum() + 0.05 * len(self.codes)))[:, None]
                 p[-1] = 0

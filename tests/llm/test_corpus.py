@@ -243,3 +243,20 @@ def test_all_cuts_of_a_word_are_summed():
 
     words = ["abababab", "b", "abcab"]
     assert model.score(words)[:, 0] == pytest.approx([np.log(total(b" " + w.encode())) for w in words])
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ("<article><p>First.<p class='ad'>Buy now<p>Real one<p>Real two</article>", ["First.", "Real one", "Real two"]),
+        ("<article><ul><li>One<li class=promo>Buy<li>Two</ul><p class=alert>Mind the gap.</p></article>", ["One", "Two", "Mind the gap."]),
+        ("<article><p title=it's>two</p><p title='a > b' class=\"x\">three &amp;lt; &lt;b&gt;</p></article>", ["two", "three &lt; <b>"]),
+        ("<article>Short teaser</article><div id=content><p>" + "The real text is long. " * 9 + "</div>", ["Short teaser", ("The real text is long. " * 9).strip()]),
+        ("<body><div class=banner>Buy<div><p>Real text</p></div><p>More</body>", ["Real text", "More"]),
+        ("<nav><a>Home</a></nav><main><header><h1>Title</h1></header>Text<form>Name</form></main><footer>End</footer>", ["Title", "Text"]),
+        ("<article><p>Open <b>bold<p>Next<script>var a = '<p>'", ["Open bold", "Next"]),
+        ("a < b <", ["a < b <"]),
+    ],
+)
+def test_blocks_of_odd_markup(page, expected):
+    assert pages.blocks(page)[0] == expected
