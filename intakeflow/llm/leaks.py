@@ -7,6 +7,8 @@ counted in overlapping bands of diagonals, and bands that reach the bound are al
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -18,7 +20,7 @@ from intakeflow.llm.text import LOWER, SPACE, values
 Q = 8
 #: Items are searched in passages of so many bytes, each half a passage after the one before.
 PASSAGE = 100
-#: Items with fewer bytes say too little to be told from chance, and are not searched.
+#: Items with fewer bytes only count if they stand in a text as they are, apart from other words.
 LEAST = 40
 #: Edits allowed for each byte of a passage.
 EDIT_RATE = 0.06
@@ -26,6 +28,8 @@ EDIT_RATE = 0.06
 PASS_BYTES = 16 << 20
 TABLE_BITS = 22
 STRETCH = 1 << 18
+#: Bytes of words: letters, digits and all beyond ASCII.
+WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 FOLD = np.where(SPACE, np.uint8(32), LOWER)
 
 
@@ -50,9 +54,12 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.item, self.text = [], []
+        self.tiny: list[tuple[int, re.Pattern]] = []
         for item, text in items:
             folded = FOLD[np.frombuffer((text or "").encode(), np.uint8)]
-            if len(folded) >= LEAST:
+            if 0 < len(folded) < Q:
+                self.tiny.append((item, re.compile(rb"(?<![0-9A-Za-z\x80-\xff])" + re.escape(folded.tobytes()) + rb"(?![0-9A-Za-z\x80-\xff])")))
+            elif len(folded):
                 last = max(0, len(folded) - PASSAGE)
                 for start in sorted({*range(0, last, PASSAGE // 2), last}):
                     self.item.append(item)
@@ -68,7 +75,7 @@ class PassageIndex:
         self.known = np.zeros(1 << TABLE_BITS, bool)
         self.known[slot(halves)] = True
         length = np.array([len(t) for t in self.text], np.int64)
-        self.edits = (length * EDIT_RATE).astype(np.int64)
+        self.edits = np.where(length < LEAST, 0, length * EDIT_RATE).astype(np.int64)
         self.bound = np.maximum(1, length + 1 - Q * (self.edits + 1))
         self.band = int(self.edits.max(initial=0)) + 1
         # A match spreads its shared q-grams over few windows of the shortest span, so one of them has this many.
@@ -108,6 +115,11 @@ class PassageIndex:
         want, budget = self.text[passage], int(self.edits[passage])
         low = max(0, diagonal - budget)
         have = text[low : diagonal + 2 * self.band + len(want) + budget]
+        if len(want) < LEAST:
+            start = max(0, diagonal)
+            apart = [text[k : k + 1] for k in (start - 1, start + len(want)) if k >= 0]
+            same = np.array_equal(text[start : start + len(want)], want) and not any(len(c) and WORD[c[0]] for c in apart)
+            return (0, start, start + len(want)) if same else None
         exact = have.tobytes().find(want.tobytes())
         if exact >= 0:
             return 0, low + exact, low + exact + len(want)
@@ -134,6 +146,9 @@ class PassageIndex:
                     edits, start, end = match[0], match[1] + begin, match[2] + begin
                     old = found.get(self.item[passage], (edits, start, end))
                     found[self.item[passage]] = (min(old[0], edits), min(old[1], start), max(old[2], end))
+        for item, pattern in self.tiny:
+            if match := pattern.search(text.tobytes()):
+                found[item] = 0, match.start(), match.end()
         return found
 
 
@@ -151,7 +166,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     An item counts as found if a passage of it (the whole item, if shorter) lies in the text with
     at most six edits in a hundred bytes; letter case of A-Z and kinds of white space don't
-    matter. Null and empty texts and items match nothing.
+    matter. An item of fewer than 40 bytes must be there exactly and as words of its own. Null and empty
+    texts and items match nothing. Repeated rows are searched each by itself.
     """
     schema = "doc_id long, item_id long, edits int, start_byte long, end_byte long"
 

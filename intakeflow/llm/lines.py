@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakeflow.llm.selection import select_ids, stored
+from intakeflow.llm.selection import free_name, select_ids, stored
 from intakeflow.llm.text import MULTIPLIER, mix, values, words
 
 #: Leading tokens that choose the leaf.
@@ -117,7 +117,7 @@ def drop_recurring_lines(documents: DataFrame, least: int = DOCUMENTS) -> DataFr
 
     Lines with enough tokens for a template recur as a whole from two documents on.
 
-    Adds ``n_lines`` and ``n_dropped``. Null texts stay null, empty ones empty; rows without a
+    Adds ``n_lines`` and ``n_dropped``, with an underscore at the end if documents have such columns. Null texts stay null, empty ones empty; rows without a
     doc_id keep all lines. Lines end at a line feed; the rest of a text is unchanged.
     """
     known = documents.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
@@ -127,7 +127,7 @@ def drop_recurring_lines(documents: DataFrame, least: int = DOCUMENTS) -> DataFr
     whole = lines.join(same, "exact").select("doc_id", F.col("exact").alias("line"), F.col("exact").alias("template"), "least")
     found = lines.join(kinds, ["leaf", "line"]).select("doc_id", "line", "template", F.lit(least).alias("least")).union(whole).checkpoint()
     recurring = found.select("template", "least", "doc_id").distinct().groupBy("template", "least").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n >= least").checkpoint()
-    dropped = found.join(recurring.drop("least"), "template").filter("doc_id <> first").groupBy("doc_id").agg(F.collect_set("line").alias("_dropped")).withColumnRenamed("doc_id", "_doc")
+    dropped = found.join(recurring.drop("least"), "template").filter("doc_id <> first").groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
 
     @F.arrow_udf("struct<text:string,n_lines:int,n_dropped:int>")
     def clean(texts: pa.Array, marks: pa.Array) -> pa.Array:
@@ -142,8 +142,10 @@ def drop_recurring_lines(documents: DataFrame, least: int = DOCUMENTS) -> DataFr
             result.append({"text": left.decode() if known else None, "n_lines": n, "n_dropped": len(gone)})
         return pa.array(result, pa.struct([("text", pa.string()), ("n_lines", pa.int32()), ("n_dropped", pa.int32())]))
 
-    joined = documents.join(dropped, F.col("doc_id") == F.col("_doc"), "left").withColumn("_clean", clean("text", "_dropped"))
-    return joined.select(*[F.col("_clean.text").alias("text") if c == "text" else F.col(c) for c in documents.columns], "_clean.n_lines", "_clean.n_dropped")
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), "text")
+    joined = rows.join(dropped, F.col("id") == F.col("doc_id"), "left").select("row", clean("text", "dropped").alias("clean"))
+    columns = [F.col("clean.text") if c.lower() == "text" else F.col("row")[c].alias(c) for c in documents.columns]
+    return joined.select(*columns, *(F.col(f"clean.{name}").alias(free_name(documents, name)) for name in ("n_lines", "n_dropped")))
 
 
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intakeflow.llm.selection import free_name
+
 #: Up to so many sources the rates are sent to every task; beyond, they are joined by source.
 SENT_SOURCES = 50_000
 
@@ -28,30 +34,45 @@ def source_rates(documents: DataFrame, weights: DataFrame | None = None, flatten
     return weighted.join(F.broadcast(total)).select("source", F.coalesce(F.when(F.col("size") > 0, rate), F.lit(0.0)).alias("rate"))
 
 
-def _cumulative(rate: str) -> str:
-    """SQL for the Poisson distribution function at 0, 1, 2, ..., up to where all but 1e-12 is covered."""
-    steps = f"sequence(1, cast({rate} + 9 * sqrt({rate}) + 30 AS int))"
-    start = f"named_struct('log_p', -{rate}, 'below', array(exp(-{rate})))"
-    step = f"named_struct('log_p', s.log_p + ln({rate} / k), 'below', concat(s.below, array(element_at(s.below, -1) + exp(s.log_p + ln({rate} / k)))))"
-    return f"CASE WHEN {rate} > 0 THEN aggregate({steps}, {start}, (s, k) -> {step}, s -> s.below) ELSE array(1D) END"
+def _distribution(rates: pa.Array) -> pa.Array:
+    """The Poisson distribution function at ``least``, ``least`` + 1, ..., where all but 1e-12 lies between."""
+    found = []
+    for rate in rates.to_pylist():
+        spread = 9 * math.sqrt(rate) + 30
+        least = max(0, int(rate - spread))
+        steps = np.arange(least + 1, int(rate + spread) + 1)
+        logs = least * math.log(rate) - rate - math.lgamma(least + 1) if rate > 0 else 0.0
+        logs = np.cumsum(np.concatenate(([logs], np.log(rate / steps) if rate > 0 else np.full(len(steps), -np.inf))))
+        found.append({"least": least, "below": np.cumsum(np.exp(logs))})
+    return pa.array(found, pa.struct([("least", pa.int64()), ("below", pa.list_(pa.float64()))]))
+
+
+def _copies(documents: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
+    """The rows of the mix in random order: (row, copy, place), where ``row`` has all columns of a document."""
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53))
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.col("source").alias("from"), uniform.alias("u"))
+    distribution = F.arrow_udf(_distribution, "struct<least: long, below: array<double>>")
+    table = rates.select(F.col("source").alias("of"), distribution("rate").alias("poisson")).checkpoint()
+    if table.count() <= SENT_SOURCES:
+        table = F.broadcast(table)
+    drawn = rows.join(table, F.col("from").eqNullSafe(F.col("of")))
+    n = F.expr("int(poisson.least + size(filter(poisson.below, p -> p < u)))")
+    copies = drawn.withColumn("n", n).filter("n > 0").select("row", "id", F.explode(F.sequence(F.lit(1), "n")).alias("copy"))
+    copies = copies.select("row", "copy", F.xxhash64(F.lit(seed + 1), "id", "copy").alias("place"))
+    return copies.repartition("place").sortWithinPartitions("place")
 
 
 def mix(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Repeats each document as often as a Poisson variable with its source's rate says, in random order.
 
     Adds ``copy`` (1, 2, ...) and ``place``, a random number by which the rows of every output
-    partition are sorted; partitions get rows at random. The variable is inverted from a hash of
+    partition are sorted; partitions get rows at random. If documents have columns of these names, the
+    new ones end in an underscore. The variable is inverted from a hash of
     doc_id and seed, so a run can be repeated, and rows of one doc_id are repeated alike. Null and
     empty texts are treated like others of their source; a source without any character has rate 0.
     """
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53))
-    table = rates.select(F.col("source").alias("_of"), F.expr(_cumulative("rate")).alias("_below")).checkpoint()
-    if table.count() <= SENT_SOURCES:
-        table = F.broadcast(table)
-    drawn = documents.withColumn("_u", uniform).join(table, F.col("source").eqNullSafe(F.col("_of")))
-    drawn = drawn.withColumn("_n", F.expr("size(filter(_below, p -> p < _u))")).filter("_n > 0")
-    copies = drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), "_n"))).select(*documents.columns, "copy")
-    return copies.withColumn("place", F.xxhash64(F.lit(seed + 1), "doc_id", "copy")).repartition("place").sortWithinPartitions("place")
+    added = (F.col(name).alias(free_name(documents, name)) for name in ("copy", "place"))
+    return _copies(documents, rates, seed).select("row.*", *added)
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -62,4 +83,4 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """The same mix of the given documents, with their own columns."""
-    return mix(documents, source_rates(documents)).select(*documents.columns)
+    return _copies(documents, source_rates(documents), 0).select("row.*")

@@ -331,4 +331,5 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def keep_good(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """The documents that pass, with their own columns."""
     rejected = judge(documents, spark.read.parquet(f"{root}/labels.parquet")).filter("NOT kept").select("row_key")
-    return select_ids(documents.withColumn("row_key", _row_key()), rejected, drop=True, key="row_key").select(*documents.columns)
+    rows = documents.select(F.struct("*").alias("row"), _row_key().alias("row_key"))
+    return select_ids(rows, rejected, drop=True, key="row_key").select("row.*")

@@ -24,3 +24,11 @@ def stored(rows: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(rows.sparkSession)}/table-{uuid.uuid4().hex}"
     rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.parquet(path)
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as it takes to differ from all columns of ``rows``."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from intakeflow.llm import language, leaks, lines, mixing, near_duplicates, pages, quality, repeats, tokens, vectors
 from intakeflow.llm.components import connected_components
 from intakeflow.llm.wavelet import WaveletMatrix
@@ -260,3 +261,41 @@ def test_all_cuts_of_a_word_are_summed():
 )
 def test_blocks_of_odd_markup(page, expected):
     assert pages.blocks(page)[0] == expected
+
+
+def test_short_items_are_searched_exactly(spark):
+    rows = [(1, "So it says: Answer is forty-two."), (2, "the answers is forty-two"), (3, "answer is forty-three"), (4, "x 1066 y"), (5, "x 10667 y"), (6, "Answer  is\nforty-two")]
+    benchmark = spark.createDataFrame([(7, "answer is forty-two"), (8, "1066"), (9, "")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()}
+    assert found == {(1, 7), (4, 8)}
+
+
+def test_high_rates_are_reached(spark):
+    rates = spark.createDataFrame([("rare", 20_000.0), ("none", 0.0), ("some", 0.7)], "source string, rate double")
+    rows = spark.createDataFrame([(k, "t", s) for k, s in enumerate(["rare"] * 3 + ["none"] + ["some"] * 3000)], "doc_id long, text string, source string")
+    counts = {r["source"]: r["count"] for r in mixing.mix(rows, rates).groupBy("source").count().collect()}
+    assert counts["rare"] == pytest.approx(60_000, rel=0.02) and counts["some"] == pytest.approx(2100, rel=0.1) and "none" not in counts
+
+
+def test_columns_with_names_used_inside_stay_as_they_are(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    names = ["copy", "place", "row_key", "_doc", "row", "n", "id", "spans", "dropped"]
+    documents = spark.read.parquet(f"{root}/documents.parquet").withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    for stage in (quality.keep_good, near_duplicates.keep_one_of_each, leaks.drop_contaminated, mixing.mix_sources):
+        found = stage(spark, documents, root)
+        assert found.columns == documents.columns
+        assert found.count() > 0 and found.filter(" OR ".join(f"{name} <> concat('{name}', doc_id)" for name in names)).count() == 0
+    found = lines.drop_recurring_lines(documents)
+    assert found.columns[:-2] == documents.columns and found.filter("_doc <> concat('_doc', doc_id)").count() == 0
+    assert mixing.mix(documents, mixing.source_rates(documents)).columns == [*documents.columns, "copy_", "place_"]
+
+
+def test_pipeline_tokenizes_what_its_stages_keep(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    found = corpus_pipeline.run(spark, root)
+    assert found.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
+    rows = found.orderBy("start").collect()
+    assert [r.start for r in rows] == [0, *np.cumsum([r.n_tokens for r in rows])[:-1].tolist()]
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    kept = found.select("doc_id").distinct().join(labels, "doc_id").groupBy("quality").count().collect()
+    assert {r["quality"]: r["count"] for r in kept}.get(0, 0) < 0.2 * labels.filter("quality = 0").count()
