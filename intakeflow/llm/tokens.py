@@ -7,6 +7,7 @@ shard of about a million tokens: ``part`` and ``shard`` give its place in the or
 
 from __future__ import annotations
 
+import operator
 import os
 import re
 import uuid
@@ -29,6 +30,8 @@ KNOWN_WORDS = 500_000
 PUNCTUATION = ".,;:!?"
 #: White space other than blanks and line ends, and blanks beside line ends.
 OTHER_SPACING = re.compile(r"[^\S \n]| \n|\n ")
+#: The same for texts in ASCII, to be looked for one by one, which is faster.
+ASCII_SPACING = (" \n", "\n ", "\t", "\r", "\v", "\f", "\x1c", "\x1d", "\x1e", "\x1f")
 SHARD_SCHEMA = "part int, shard int, doc_ids array<long>, lengths array<long>, n_tokens long, matrix binary"
 
 
@@ -53,7 +56,7 @@ class WordEncoder:
         #: not asked for since the last time are forgotten.
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.tails: dict[str, bytes] = {"": b""}
+        self.tails: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
@@ -75,18 +78,31 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Adds the ids of new words; one with line ends inside is put together from its lines."""
-        parts = {}
-        for word in self._remember(words):
-            lines = word.split("\n")
-            lines = [lines[0], *("\n" + line for line in lines[1:])] if "" not in lines else [word]
-            parts[word] = [(line, "") if not (body := line.rstrip(PUNCTUATION))[-1:].isalpha() else (body, line[len(body) :]) for line in lines]
-        bodies = self._remember({body for some in parts.values() for body, _ in some}.difference(self.known))
-        lines = {body for body in bodies if body[0] == "\n" and body.count("\n") == 1}
-        self._encode_apart(list(bodies - lines), " ")
-        self._encode_apart([line[1:] for line in lines], "\n")
-        for tail in {tail for some in parts.values() for _, tail in some}.difference(self.tails):
+        words = self._remember(words)
+        lined = {word: word.split("\n") for word in words if "\n" in word}
+        whole = [word for word, lines in lined.items() if "" in lines]
+        pieces = words.difference(lined)
+        for word in whole:
+            del lined[word]
+        for lines in lined.values():
+            lines[1:] = ["\n" + line for line in lines[1:]]
+            pieces.update(lines)
+        apart, tailed, bodies = [], [], []
+        for piece in self._remember(pieces.difference(self.known)):
+            body = piece.rstrip(PUNCTUATION)
+            if len(body) < len(piece) and body[-1:].isalpha():
+                tailed.append(piece)
+                bodies.append(body)
+            else:
+                apart.append(piece)
+        apart += self._remember(set(bodies).difference(self.known, apart))
+        self._encode_apart(whole + [piece for piece in apart if piece[0] != "\n"], " ")
+        self._encode_apart([piece[1:] for piece in apart if piece[0] == "\n"], "\n")
+        tails = [piece[len(body) :] for piece, body in zip(tailed, bodies, strict=True)]
+        for tail in set(tails).difference(self.tails):
             self.tails[tail] = self._whole([tail])[0]
-        self.known.update((word, b"".join([self.known[body] + self.tails[tail] for body, tail in some])) for word, some in parts.items())
+        self.known.update(zip(tailed, map(operator.add, map(self.known.__getitem__, bodies), map(self.tails.__getitem__, tails)), strict=True))
+        self.known.update([(word, b"".join(map(self.known.__getitem__, lines))) for word, lines in lined.items()])
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
@@ -95,7 +111,7 @@ class WordEncoder:
         whole, firsts = [], []
         for text in texts:
             parts = text.split(" ")
-            regular = "" not in parts and not OTHER_SPACING.search(text)
+            regular = "" not in parts and not (any(c in text for c in ASCII_SPACING) if text.isascii() else OTHER_SPACING.search(text))
             (firsts if regular else whole).append(parts[0] if regular else text)
             words.append(parts[1:] if regular else [])
             found.append(b"" if regular else None)
