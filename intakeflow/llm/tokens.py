@@ -7,11 +7,12 @@ shard of about a million tokens: ``part`` and ``shard`` give its place in the or
 
 from __future__ import annotations
 
-import operator
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterable
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from intakeflow.session import checkpoint_root
 SHARD_TOKENS = 1 << 20
 #: So many words are remembered, and as many that were asked for before them.
 KNOWN_WORDS = 500_000
-#: What parts from the letters before it at the end of a word.
-PUNCTUATION = ".,;:!?"
+#: Bytes that a byte-level vocabulary writes as other characters than those of Latin-1; others of a letter stay.
+BYTE_CHARACTERS = {byte: 289 + k for k, byte in enumerate(range(127, 161))} | {173: 323}
 #: White space other than blanks and line ends, and blanks beside line ends.
 OTHER_SPACING = re.compile(r"[^\S \n]| \n|\n ")
 #: The same for texts in ASCII, to be looked for one by one, which is faster.
@@ -35,6 +36,47 @@ ASCII_SPACING = (" \n", "\n ", "\t", "\r", "\v", "\f", "\x1c", "\x1d", "\x1e", "
 SHARD_SCHEMA = "part int, shard int, doc_ids array<long>, lengths array<long>, n_tokens long, matrix binary"
 
 
+class KnownWords(dict):
+    """The ids of words as bytes, found when they are first asked for.
+
+    A word stands for itself with a space before it, or for the line end that it begins with and what follows.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, older: dict[str, bytes]):
+        super().__init__()
+        self.tokenizer, self.model, self.older = tokenizer, tokenizer.model, older
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        #: Ids of punctuation that ends words.
+        self.tails: dict[str, bytes] = {}
+
+    def _ids(self, word: str) -> bytes:
+        letters = word[1:] if word[:1] == "\n" else word
+        if letters.isalpha():
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            if word[0] != "\n":
+                return array("I", [piece.id for piece in self.model.tokenize("Ġ" + letters)]).tobytes()
+            return array("I", [piece.id for start in ("Ċ", letters) for piece in self.model.tokenize(start)]).tobytes()
+        if "\n" in letters:
+            lines = word.split("\n")
+            if "" not in lines:
+                return self[lines[0]] + b"".join([self["\n" + line] for line in lines[1:]])
+        body = word.rstrip(punctuation)
+        if len(body) < len(word) and body[-1:].isalpha() and not any(token in word for token in self.added):
+            tail = word[len(body) :]
+            if tail not in self.tails:
+                self.tails[tail] = self.whole(tail)
+            return self[body] + self.tails[tail]
+        return self.whole(word if word[:1] == "\n" else " " + word)
+
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = self.older.get(word) or self._ids(word)
+        return found
+
+
 class WordEncoder:
     """A byte-level BPE tokenizer that encodes each distinct word once.
 
@@ -46,81 +88,31 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.size = max(vocabulary.values()) + 1
-        # Which ids begin with a space, and which are a line end.
-        self.opens = {" ": np.zeros(self.size, bool), "\n": np.zeros(self.size, bool)}
-        self.opens[" "][[i for piece, i in vocabulary.items() if piece.startswith("Ġ")]] = True
-        self.opens["\n"][vocabulary["Ċ"]] = True
-        #: Ids of words that follow a space, and of those with a line end before them. When they are too many, those
-        #: not asked for since the last time are forgotten.
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.tails: dict[str, bytes] = {}
+        self.size = max(self.tokenizer.get_vocab(with_added_tokens=True).values()) + 1
+        #: When these are too many, those not asked for since the last time are forgotten.
+        self.known = KnownWords(self.tokenizer, {})
 
     def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _encode_apart(self, words: list[str], before: str) -> None:
-        """Encodes words, each with ``before`` in front, many at once."""
-        key = before.strip(" ")
-        for start in range(0, len(words), 1000):
-            some = words[start : start + 1000]
-            ids = np.array(self.tokenizer.encode(before + before.join(some), add_special_tokens=False).ids, "<u4")
-            bounds = np.append(np.flatnonzero(self.opens[before][ids]), len(ids)).tolist()
-            data = ids.tobytes()
-            self.known.update(zip((key + w for w in some), (data[4 * a : 4 * b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)), strict=True))
-
-    def _remember(self, words: set[str]) -> set[str]:
-        """Takes over what was known of some words before, and returns those that are new."""
-        self.known.update([(w, self.older[w]) for w in words if w in self.older])
-        return words.difference(self.older)
-
-    def _learn(self, words: set[str]) -> None:
-        """Adds the ids of new words; one with line ends inside is put together from its lines."""
-        words = self._remember(words)
-        lined = {word: word.split("\n") for word in words if "\n" in word}
-        whole = [word for word, lines in lined.items() if "" in lines]
-        pieces = words.difference(lined)
-        for word in whole:
-            del lined[word]
-        for lines in lined.values():
-            lines[1:] = ["\n" + line for line in lines[1:]]
-            pieces.update(lines)
-        apart, tailed, bodies = [], [], []
-        for piece in self._remember(pieces.difference(self.known)):
-            body = piece.rstrip(PUNCTUATION)
-            if len(body) < len(piece) and body[-1:].isalpha():
-                tailed.append(piece)
-                bodies.append(body)
-            else:
-                apart.append(piece)
-        apart += self._remember(set(bodies).difference(self.known, apart))
-        self._encode_apart(whole + [piece for piece in apart if piece[0] != "\n"], " ")
-        self._encode_apart([piece[1:] for piece in apart if piece[0] == "\n"], "\n")
-        tails = [piece[len(body) :] for piece, body in zip(tailed, bodies, strict=True)]
-        for tail in set(tails).difference(self.tails):
-            self.tails[tail] = self._whole([tail])[0]
-        self.known.update(zip(tailed, map(operator.add, map(self.known.__getitem__, bodies), map(self.tails.__getitem__, tails)), strict=True))
-        self.known.update([(word, b"".join(map(self.known.__getitem__, lines))) for word, lines in lined.items()])
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known.older = {}
+            self.known = KnownWords(self.tokenizer, self.known)
+        known = self.known.__getitem__
         found: list[bytes | None] = []
-        words: list[list[str]] = []
         whole, firsts = [], []
         for text in texts:
             parts = text.split(" ")
-            regular = "" not in parts and not (any(c in text for c in ASCII_SPACING) if text.isascii() else OTHER_SPACING.search(text))
-            (firsts if regular else whole).append(parts[0] if regular else text)
-            words.append(parts[1:] if regular else [])
-            found.append(b"" if regular else None)
-        if len(self.known) > KNOWN_WORDS:
-            self.older, self.known = self.known, {}
-        self._learn(set().union(*words).difference(self.known))
+            if "" not in parts and not (any(c in text for c in ASCII_SPACING) if text.isascii() else OTHER_SPACING.search(text)):
+                firsts.append(parts[0])
+                found.append(b"".join(map(known, parts[1:])))
+            else:
+                whole.append(text)
+                found.append(None)
         first, rest = iter(self._whole(firsts)), iter(self._whole(whole))
-        get = self.known.__getitem__
-        return [next(rest) if f is None else next(first) + b"".join(map(get, parts)) for f, parts in zip(found, words, strict=True)]
+        return [next(rest) if ids is None else next(first) + ids for ids in found]
 
 
 _encoders: dict[str, WordEncoder] = {}

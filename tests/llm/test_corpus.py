@@ -87,8 +87,8 @@ def test_token_shards_round_trip(spark, texts):
     assert sorted(map(tuple, found)) == expected
 
 
-@pytest.mark.parametrize("text", ["a \u00a0 \u00a0 b", "a \u00a0 b \u00a0\u00a0 \u00a0 c", "a \n \n\n b", "a\n b \nc", "a\tb \t c", "a \u2003 \u3000 b\r\nc", "a\nb c\n\nd"])
-def test_ids_of_any_spacing_are_the_tokenizers_own(text):
+@pytest.mark.parametrize("text", ["a \u00a0 \u00a0 b", "a \u00a0 b \u00a0\u00a0 \u00a0 c", "a \n \n\n b", "a\n b \nc", "a\tb \t c", "a \u2003 \u3000 b\r\nc", "a\nb c\n\nd", "Stra\u00dfe$$$ \u4e2d\u6587.\n\u00ed\u00ad don't, l'\u00e9t\u00e9%% x\nfin...", "a\u0301 <|endoftext|> b<|endoftext|>"])
+def test_ids_of_any_text_are_the_tokenizers_own(text):
     with open(tokens.tokenizer_path(), encoding="utf-8") as f:
         encoder = tokens.WordEncoder(f.read())
     found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([text, "plain words", text + " end"])]
