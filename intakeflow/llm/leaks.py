@@ -8,6 +8,7 @@ counted in overlapping bands of diagonals, and bands that reach the bound are al
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intakeflow.llm.selection import free_name, select_ids
 from intakeflow.llm.text import LOWER, SPACE, values
 
 Q = 8
@@ -24,8 +26,9 @@ PASSAGE = 100
 LEAST = 40
 #: Edits allowed for each byte of a passage.
 EDIT_RATE = 0.06
-#: Benchmark bytes searched in one pass over the documents; a larger benchmark takes more passes.
-PASS_BYTES = 16 << 20
+#: Benchmark bytes searched in one pass over the documents; a larger benchmark takes more passes. An index takes
+#: about forty times as much memory.
+PASS_BYTES = 4 << 20
 TABLE_BITS = 22
 STRETCH = 1 << 18
 #: Bytes of words: letters, digits and all beyond ASCII.
@@ -65,11 +68,12 @@ class PassageIndex:
                     self.item.append(item)
                     self.text.append(folded[start : start + PASSAGE])
         codes = [qgrams(text) for text in self.text]
-        where = np.array([(k, j) for k, c in enumerate(codes) for j in range(c.shape[1])], np.int64).reshape(-1, 2)
+        sizes = [c.shape[1] for c in codes]
         halves = np.concatenate(codes, axis=1) if codes else np.zeros((2, 0), np.uint32)
         found = joined(halves)
         order = np.argsort(found, kind="stable")
-        self.passage, self.offset = where[order].T
+        self.passage = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
+        self.offset = np.concatenate([np.arange(size, dtype=np.uint8) for size in sizes] or [np.zeros(0, np.uint8)])[order]
         self.codes, self.first = np.unique(found[order], return_index=True)
         self.count = np.diff(np.append(self.first, len(found)))
         self.known = np.zeros(1 << TABLE_BITS, bool)
@@ -102,7 +106,7 @@ class PassageIndex:
         at, code = at[same], code[same]
         n = self.count[code]
         hit = np.repeat(self.first[code] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        passage, diagonal = self.passage[hit], np.repeat(at, n) - self.offset[hit] + PASSAGE
+        passage, diagonal = self.passage[hit].astype(np.int64), np.repeat(at, n) - self.offset[hit] + PASSAGE
         # Diagonals of one match spread over band - 1 at most: one of two overlapping bands has them all.
         wide = len(text) // self.band + 2 * PASSAGE + 4
         band = passage * wide + diagonal // self.band
@@ -152,13 +156,24 @@ class PassageIndex:
         return found
 
 
-def passage_indexes(benchmark: DataFrame) -> list[Broadcast]:
-    """Indexes of all benchmark items, each of a bounded size."""
-    spark = benchmark.sparkSession
+def passage_indexes(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """Indexes of all benchmark items, each of a bounded size. Each is released when the next one is asked for."""
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = size // PASS_BYTES + 1
-    dealt = benchmark.select("item_id", "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)).alias("pass"))
-    return [spark.sparkContext.broadcast(PassageIndex([(r["item_id"], r["text"]) for r in dealt.filter(F.col("pass") == k).collect()])) for k in range(passes)]
+    dealt = benchmark.select("item_id", "text", F.pmod(F.xxhash64("item_id"), F.lit(passes)).alias("pass"))
+    for k in range(passes):
+        index = benchmark.sparkSession.sparkContext.broadcast(PassageIndex([(r["item_id"], r["text"]) for r in dealt.filter(F.col("pass") == k).collect()]))
+        yield index
+        index.destroy()
+
+
+def search_all(benchmark: DataFrame, search: Callable[[Broadcast], DataFrame]) -> DataFrame:
+    """What ``search`` finds with each index in turn, stored before the index is released."""
+    found = [search(index).checkpoint() for index in passage_indexes(benchmark)]
+    result = found[0]
+    for more in found[1:]:
+        result = result.union(more)
+    return result
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -171,36 +186,35 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     schema = "doc_id long, item_id long, edits int, start_byte long, end_byte long"
 
-    def search(index: Broadcast):
+    def search(index: Broadcast) -> DataFrame:
         def run(batches):
             for batch in batches:
                 rows = [(i, item, *m) for i, text in zip(batch.column(0).to_pylist(), values(batch.column(1)), strict=True) for item, m in index.value.search(text).items()]
                 kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], ["doc_id", "item_id", "edits", "start_byte", "end_byte"])
 
-        return run
+        return texts.mapInArrow(run, schema)
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    found = [texts.mapInArrow(search(index), schema) for index in passage_indexes(benchmark)]
-    result = found[0]
-    for more in found[1:]:
-        result = result.union(more)
-    return result
+    return search_all(benchmark, search)
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents in which no benchmark item is found."""
+    """Documents in which no benchmark item is found, with all their columns.
+
+    Texts with leaks are told by two hashes, so rows with a null or repeated doc_id are judged by their own text.
+    """
+    mark = free_name(documents, "mark")
+    marked = documents.withColumn(mark, F.struct(F.xxhash64("text"), F.hash("text")))
 
-    def clean(index: Broadcast):
+    def leaking(index: Broadcast) -> DataFrame:
         @F.arrow_udf("boolean")
-        def free(text: pa.Array) -> pa.Array:
-            return pa.array([not index.value.search(t) for t in values(text)], pa.bool_())
+        def found(text: pa.Array) -> pa.Array:
+            return pa.array([bool(index.value.search(t)) for t in values(text)], pa.bool_())
 
-        return free("text")
+        return marked.filter(found("text")).select(mark)
 
-    for index in passage_indexes(benchmark):
-        documents = documents.filter(clean(index))
-    return documents
+    return select_ids(marked, search_all(benchmark, leaking), drop=True, key=mark).drop(mark)
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -153,6 +153,36 @@ def test_quality_of_odd_rows(spark, monkeypatch, common):
     assert sorted((r.doc_id or -1) for r in found if not r.kept) == [-1, 1, 50, 51]
 
 
+def fewest_edits(item: str, text: str) -> int:
+    """Edits between an item and the stretch of a text that is nearest to it."""
+    cost = [0] * (len(text) + 1)
+    for letter in item:
+        row = [cost[0] + 1]
+        for k, other in enumerate(text):
+            row.append(min(cost[k] + (letter != other), cost[k + 1] + 1, row[k] + 1))
+        cost = row
+    return min(cost)
+
+
+@pytest.mark.parametrize("pass_bytes", [leaks.PASS_BYTES, 200])
+def test_leaks_equal_brute_force(spark, monkeypatch, pass_bytes):
+    monkeypatch.setattr(leaks, "PASS_BYTES", pass_bytes)
+    choose = random.Random(3)
+    items = {k: " ".join(prose(100 + k, 30))[: choose.randint(45, 100)].strip() for k in range(12)}
+    rows = []
+    for k in range(150):
+        text = list(items[k % 12])
+        for _ in range(choose.randint(0, 9)):
+            place = choose.randrange(len(text))
+            text[place : place + choose.randint(0, 1)] = choose.choice(["", "x", "q "])
+        rows.append((k, " ".join(prose(k, 8)) + " " + "".join(text) + " " + " ".join(prose(k + 1, 8))))
+    expected = {(k, i): edits for k, text in rows for i, item in items.items() if (edits := fewest_edits(item, text)) <= int(len(item) * leaks.EDIT_RATE)}
+    assert 20 < len(expected) < 140
+    documents, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([*items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id): r.edits for r in leaks.find_leaks(documents, benchmark).collect()} == expected
+    assert {r.doc_id for r in leaks.drop_leaks(documents, benchmark).collect()} == {k for k, _ in rows} - {k for k, _ in expected}
+
+
 def test_leaks_are_found_with_edits(spark):
     item = " ".join(prose(7, 25))
     edited = item[:40] + "x" + item[41:90] + item[92:]
