@@ -74,8 +74,8 @@ class PassageIndex:
         order = np.argsort(found, kind="stable")
         self.passage = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
         self.offset = np.concatenate([np.arange(size, dtype=np.uint8) for size in sizes] or [np.zeros(0, np.uint8)])[order]
-        self.codes, self.first = np.unique(found[order], return_index=True)
-        self.count = np.diff(np.append(self.first, len(found)))
+        self.codes, first = np.unique(found[order], return_index=True)
+        self.first, self.count = first.astype(np.int32), np.diff(np.append(first, len(found))).astype(np.int32)
         self.known = np.zeros(1 << TABLE_BITS, bool)
         self.known[slot(halves)] = True
         length = np.array([len(t) for t in self.text], np.int64)
