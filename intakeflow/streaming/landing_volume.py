@@ -1,9 +1,8 @@
 """Landed files and lines per source and landing hour, counted as lines stream in.
 
-The three line tables are one stream. Streaming de-duplication on (source,
-file_name, line_no) keeps every line key in the state store, so replayed and
-late rows never count twice, whatever their arrival order; a streaming
-aggregation then keeps one line count per (source, hour, file). Each
+The three line tables are one stream. A streaming aggregation keeps which lines
+of a file have landed as one bit a line, 64 lines to a row of the state store, so
+replayed and late rows never count twice, whatever their arrival order. Each
 micro-batch publishes the complete (source, hour) table, replacing the
 previous one, so restarts from the checkpoint never double count.
 """
@@ -22,23 +21,25 @@ SOURCES = {"edi": "edi_lines", "feed": "feed_lines", "xml": "xml_lines"}
 
 
 def landing_stream(streams: dict[str, DataFrame]) -> DataFrame:
-    """Per (source, hour, file) line counts over the union of line streams."""
+    """The landed lines per (source, hour, file, block of 64 line numbers), one bit each, over the union of line streams."""
     parts = [
-        s.select(F.lit(src).alias("source"), "file_name", "line_no", F.expr(HOUR).alias("hour"))
+        s.select(
+            F.lit(src).alias("source"), "file_name", F.expr(HOUR).alias("hour"), F.shiftright("line_no", 6).alias("block"),
+            F.expr("shiftleft(1L, int(coalesce(line_no, 0) & 63))").alias("bit"),
+        )
         for src, s in streams.items()
     ]
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
-    return u.dropDuplicates(["source", "file_name", "line_no"]).groupBy("source", "hour", "file_name").agg(
-        F.count("*").alias("n")
-    )
+    return u.groupBy("source", "hour", "file_name", "block").agg(F.bit_or("bit").alias("lines"))
 
 
 def start_landing_volume(streams: dict[str, DataFrame], result_path: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Start the landing-volume stream; each batch replaces the table at ``result_path``."""
-    def publish(per_file: DataFrame, batch_id: int) -> None:
+    def publish(landed: DataFrame, batch_id: int) -> None:
+        per_file = landed.groupBy("source", "hour", "file_name").agg(F.sum(F.bit_count("lines")).alias("n"))
         per_file.groupBy("source", "hour").agg(
             F.count("*").alias("n_files"), F.sum("n").alias("n_lines")
         ).write.mode("overwrite").parquet(result_path)

@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from conftest import landing, lines_of
 
 from intakeflow.plans import claims, feeds, runs
 from intakeflow.sources.tables import feed_lines, trigger_lines, xml_lines
@@ -110,3 +111,12 @@ def test_landing_volume_counts_distinct_lines(spark, odd):
         for hour, g in pdf.groupby("hour"):
             want.add((src, hour.to_pydatetime(), g.file_name.nunique(), len(g)))
     assert got == want
+
+
+def test_landing_volume_keeps_one_state_row_for_many_lines(spark, tmp_path):
+    root = landing(tmp_path / "landed", **{t: lines_of(spark, {f"/{t}": ["x"] * 1000}) for t in landing_volume.SOURCES.values()})
+    streams = {source: table_stream(spark, root, table) for source, table in landing_volume.SOURCES.items()}
+    query = landing_volume.start_landing_volume(streams, f"{tmp_path}/result", f"{tmp_path}/checkpoint")
+    run_to_end(query)
+    assert [r.n_lines for r in spark.read.parquet(f"{tmp_path}/result").collect()] == [1000] * 3
+    assert sum(s["numRowsTotal"] for p in query.recentProgress[-1:] for s in p["stateOperators"]) <= 3 * 16
