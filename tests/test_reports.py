@@ -84,3 +84,9 @@ def test_duplicates_and_unknown_feeds_are_counted(spark, root):
 def test_keys_that_collide_once_joined(spark, root):
     found = feeds.key_collisions(spark, root)
     assert rows(found) == [("/landing/elig/data/a/a", "a_b_c", 2, 3), ("/landing/enroll/data/m/m", "1_2_3", 2, 2)]
+
+
+def test_claim_occurrences_take_one_pass_without_joined_tables(spark, root):
+    found = analytics.claim_occurrences(claims._loops(spark, root))
+    assert "collect_list(CASE WHEN" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.claim_no, r.sender) for r in found.collect()} == {(1, "SND"), (2, "SND"), (3, "SND")}

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from intakeflow.operators import scan
 from intakeflow.operators.scan import count_of, first_of, last_of, running_aggregates, sum_of
 
 
@@ -60,3 +61,11 @@ def test_blocked_scan_keeps_partitioning(spark):
     # summary branch); the other exchanges move the one-row-per-block summary.
     assert plan.count("Exchange hashpartitioning(k") <= 3
     assert "ReusedExchange" in plan
+
+
+def test_partitions_grow_with_the_files_behind_the_rows(spark, tmp_path, monkeypatch):
+    lines = spark.range(1000).selectExpr("'f' || id AS file_name", "id AS line_no")
+    lines.write.parquet(f"{tmp_path}/lines")
+    monkeypatch.setattr(scan, "PARTITION_BYTES", 200)
+    stored = spark.read.parquet(f"{tmp_path}/lines")
+    assert scan.deal(stored, "file_name").rdd.getNumPartitions() == -(-scan.input_bytes(stored) // 200) > 8
