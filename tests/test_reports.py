@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from conftest import interchange, landing, lines_of
 
+from intakeflow.operators import scan
 from intakeflow.plans import analytics, claims, feeds, model
 
 
@@ -90,3 +91,8 @@ def test_claim_occurrences_take_one_pass_without_joined_tables(spark, root):
     found = analytics.claim_occurrences(claims._loops(spark, root))
     assert "collect_list(CASE WHEN" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert {(r.claim_no, r.sender) for r in found.collect()} == {(1, "SND"), (2, "SND"), (3, "SND")}
+
+
+def test_claim_lines_are_dealt_to_more_partitions_when_files_are_large(spark, root, monkeypatch):
+    monkeypatch.setattr(scan, "PARTITION_BYTES", 100)
+    assert claims.claim_lines(spark, root).rdd.getNumPartitions() > 8
