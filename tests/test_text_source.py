@@ -38,3 +38,9 @@ def test_segments_from_raw_wrapped_file(spark):
         out.write("\n".join(text[i: i + 7] for i in range(0, len(text), 7)) + "\n")
     segs = read_edi_segments(read_text_lines(spark, folder)).orderBy("seg_no").collect()
     assert [s.segment for s in segs] == [s for s in text.split("~") if s]
+
+
+def test_lines_are_not_shuffled_to_be_numbered(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("one\ntwo\n")
+    plan = read_text_lines(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
