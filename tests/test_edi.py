@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import lines_of, wrap
 from intakeflow.operators.claims import EXTRACT_COLUMNS, flatten_claims
 from intakeflow.operators.loops import assign_loops, loop_segments
-from intakeflow.sources.edi import read_edi_segments
+from intakeflow.sources.edi import edi_segments, read_edi_segments
 from intakeflow.sinks.text import delimited_lines
 
 PLAIN = """GS*HC*CLINIC-A*PAYER-X*20240301*0900*11*X*005010X222~
@@ -128,3 +128,15 @@ def test_loop_flags(spark):
     assert rows[4].in_claim is False  # an HL is not inside the previous claim
     assert rows[12].counted is False  # ST*999 in a non-HC group
     assert rows[9].scope == "SE"
+
+
+def test_segments_across_blocks_keep_their_text_and_place(spark):
+    text = "ISA*1~~GS*HC*a-long-name-over-many-lines~ST*837*1~SE*2*1~open-end"
+    files = {"long": wrap(text, 3), "none": ["no ", "end", " at", " all"], "blank": ["", "~", ""]}
+    lines = lines_of(spark, files)
+    for block_size in (1, 2, 5, 1000):
+        segs = edi_segments(lines.unionByName(lines), keep_position=True, block_size=block_size)
+        got = sorted((r.file_name, r.seg_no, r.seg_id, r.segment) for r in segs.collect())
+        want = [(name, i) for name, rows in files.items() for i in enumerate("".join(rows).split("~")) if i[1]]
+        assert [(f, p, s) for f, _, p, s in got] == sorted((f, p, s) for f, (p, s) in want)
+        assert [n for f, n, _, _ in got if f == "long"] == [1, 2, 3, 4, 5]

@@ -69,3 +69,8 @@ def test_partitions_grow_with_the_files_behind_the_rows(spark, tmp_path, monkeyp
     monkeypatch.setattr(scan, "PARTITION_BYTES", 200)
     stored = spark.read.parquet(f"{tmp_path}/lines")
     assert scan.deal(stored, "file_name").rdd.getNumPartitions() == -(-scan.input_bytes(stored) // 200) > 8
+
+
+def test_small_partitions_are_not_put_together(spark):
+    lines = spark.range(1000).selectExpr("'f' || id AS file_name", "id AS line_no")
+    assert scan.deal(lines, "file_name").rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
