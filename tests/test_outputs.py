@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from intakeflow.functions.columns import last_path_component
 from intakeflow.operators.merge import VersionedTable
 from intakeflow.plans import analytics, claims, feeds, outputs
+from intakeflow.sinks.text import write_split
 
 
 def test_feed_outputs_read_back(spark, data_dir):
@@ -22,6 +23,15 @@ def test_feed_outputs_read_back(spark, data_dir):
     assert back.filter("kind = 'quarantine'").count() == feeds.quarantine_short_rows(spark, root).count()
 
 
+def test_small_folders_are_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(400).select((F.col("id") % 100).alias("file"), F.col("id").alias("line_no"), F.col("id").cast("string").alias("record"))
+    out = tmp_path / "out"
+    write_split(rows, str(out), ["file"], ["line_no"])
+    assert len({part.name.split("-")[1] for part in out.glob("file=*/part-*")}) > 4
+    back = spark.read.text(str(out)).select("file", "value").collect()
+    assert sorted((r.file, int(r.value)) for r in back) == sorted((k % 100, k) for k in range(400))
+
+
 def test_claim_text_has_36_fields(spark, data_dir):
     root = data_dir.rstrip("/") + "/sf0.001"
     out = tempfile.mkdtemp(prefix="claim-out-")
