@@ -1,5 +1,8 @@
 """Plan checks: no Python UDFs, no Cartesian products, no single-key windows on the default paths."""
 
+import re
+
+from intakeflow.operators.completeness import file_completeness
 from intakeflow.plans import claims, feeds
 
 
@@ -22,3 +25,9 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(feeds.read_feed_records(spark, data_dir.rstrip("/") + "/sf0.001"))
     # Records need no landing time, so the scan never reads it.
     assert "ReadSchema: struct<file_name:string,line_no:bigint,line:string>" in plan
+
+
+def test_completeness_moves_the_text_of_lines_once(spark, data_dir):
+    plan = _plan(file_completeness(spark.read.parquet(data_dir.rstrip("/") + "/sf0.001/edi_lines.parquet")))
+    # Only what is cut into segments needs the text; counts of lines and terminators don't.
+    assert "collect_list" in plan and not re.search(r"(?:any_value|first)\(line#", plan)
