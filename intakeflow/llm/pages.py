@@ -1,8 +1,10 @@
 """Main text of web pages.
 
-Where a page marks its article, the article's blocks are its text. Other pages are cleaned by
-what their host repeats: the token streams of a host's pages are sorted by suffix, and a run of
-tokens that begins suffixes of distinct pages is boilerplate. What it covers is removed.
+Pages are cleaned by what their host repeats: the token streams of a host's pages are sorted by
+suffix, and a run of tokens that begins suffixes of distinct pages is boilerplate. What it covers
+is removed. Markup then checks what is left: where most of it is a marked article, the article alone is
+the text. An article that outweighs its page from the start is not compared, since related articles
+share passages that belong to each of them.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakeflow.llm.selection import stored
+from intakeflow.llm.selection import select_ids, stored
 from intakeflow.llm.text import MULTIPLIER, mix, word_hashes
 
 #: A run of so many tokens that distinct pages of a host share is boilerplate; so is a shorter block that they share whole.
@@ -60,12 +62,11 @@ class Element:
         self.parted = False
 
 
-def blocks(page: str) -> tuple[list[str], bool]:
-    """The text blocks of a page in order, and whether they come from a marked article.
+def parts(page: str) -> list[tuple[str, bool]]:
+    """The text blocks of a page in order, and whether each lies in a marked article.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out
-    as far as the markup tells. If one of these is never closed, only its own first text goes. An article that has less
-    than half as much text as the rest of the page is a teaser, and the whole page counts.
+    as far as the markup tells. If one of these is never closed, only its own first text goes.
     """
     found: list[tuple[str, bool, list[tuple[Element, bool]]]] = []
     words: list[str] = []
@@ -117,22 +118,34 @@ def blocks(page: str) -> tuple[list[str], bool]:
     close()
     kept = [(html.unescape(line), article) for line, article, around in found if not any(e.ended or not parted for e, parted in around)]
     kept = [(" ".join(line.split()), article) for line, article in kept]
-    own, other = (sum(len(line) for line, article in kept if article == kind) for kind in (True, False))
-    marked = own > 0 and 2 * own >= other
-    return [line for line, article in kept if line and (article or not marked)], marked
+    return [(line, article) for line, article in kept if line]
+
+
+def has_article(found: list[tuple[str, bool]]) -> bool:
+    """Whether marked articles are what a page is about. One with less than half as much text as the rest of the page is a teaser."""
+    own, other = (sum(len(line) for line, article in found if article == kind) for kind in (True, False))
+    return own > 0 and 2 * own >= other
+
+
+def blocks(page: str) -> tuple[list[str], bool]:
+    """The text blocks of a page in order as far as its own markup tells, and whether they come from a marked article."""
+    found = parts(page)
+    marked = has_article(found)
+    return [line for line, article in found if article or not marked], marked
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """The blocks of pages, and whether these mark their article: (page_id, url, marked, blocks)."""
+    """All blocks of pages, which of them lie in an article, and whether that outweighs the page: (page_id, url, marked, blocks, inside)."""
 
     def run(batches):
         for batch in batches:
             for start in range(0, len(batch), 500):
                 some = batch.slice(start, 500)
-                found = [blocks(page or "") for page in some.column(2).to_pylist()]
-                yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), pa.array([m for _, m in found], pa.bool_()), pa.array([b for b, _ in found], pa.list_(pa.string()))], ["page_id", "url", "marked", "blocks"])
+                found = [parts(page or "") for page in some.column(2).to_pylist()]
+                lines, inside = (pa.array([[x[k] for x in page] for page in found], pa.list_(kind)) for k, kind in enumerate((pa.string(), pa.bool_())))
+                yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), pa.array(map(has_article, found), pa.bool_()), lines, inside], ["page_id", "url", "marked", "blocks", "inside"])
 
-    return pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(run, "page_id long, url string, marked boolean, blocks array<string>")
+    return pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(run, "page_id long, url string, marked boolean, blocks array<string>, inside array<boolean>")
 
 
 def suffix_marks(lines: list[str]) -> np.ndarray:
@@ -153,40 +166,50 @@ def suffix_marks(lines: list[str]) -> np.ndarray:
     return np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
 
 
-def uncovered(lines: list[str], starts: list[int]) -> str:
-    """What is left of a page's blocks without the runs that begin at the given tokens."""
+def uncovered(lines: list[str], starts: list[int]) -> list[str]:
+    """What is left of each of a page's blocks without the runs that begin at the given tokens."""
     kept, before = [], 0
     for line in lines:
         words = line.split()
         own = {k + i for k in starts if before <= k < before + len(words) for i in range(LONG_RUN)}
-        if rest := " ".join(w for i, w in enumerate(words, before) if i not in own):
-            kept.append(rest)
+        kept.append(" ".join(w for i, w in enumerate(words, before) if i not in own))
         before += len(words)
-    return "\n".join(kept)
+    return kept
+
+
+def remaining_text(lines: list[str], inside: list[bool], marked: bool, starts: list[int]) -> str:
+    """A page's text without the runs that begin at the given tokens of its compared blocks; only its article, if that outweighs the rest."""
+    left = iter(uncovered([line for line, article in zip(lines, inside, strict=True) if not (marked and article)], starts))
+    found = [(line if marked and article else next(left), article) for line, article in zip(lines, inside, strict=True)]
+    only = has_article(found)
+    return "\n".join(line for line, article in found if line and (article or not only))
 
 
 def without_boilerplate(found: DataFrame) -> DataFrame:
-    """The text of pages (page_id, url, blocks) without the long runs of tokens that other pages of their host have too.
+    """The text of pages (see ``extract``) without the long runs of tokens that other pages of their host have too.
 
     Suffixes are grouped by host and first tokens, which puts equal beginnings side by side as a
     suffix array does, without a host's pages having to meet in one task. Pages of a host whose
     blocks are all equal count as one page, so copies of a page keep their text.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
-    found = found.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", "blocks", host.alias("host"), F.xxhash64("blocks").alias("page")).checkpoint()
+    found = stored(found.select(F.monotonically_increasing_id().alias("row"), "*", host.alias("host"), F.xxhash64("blocks").alias("page")))
 
     @F.arrow_udf("array<long>")
     def marks(lines: pa.Array) -> pa.Array:
         return pa.array([suffix_marks(x) for x in lines.to_pylist()], pa.list_(pa.int64()))
 
     @F.arrow_udf("string")
-    def rest(lines: pa.Array, starts: pa.Array) -> pa.Array:
-        return pa.array([uncovered(x, y or []) for x, y in zip(lines.to_pylist(), starts.to_pylist(), strict=True)], pa.string())
+    def rest(*columns: pa.Array) -> pa.Array:
+        return pa.array([remaining_text(x, y, m, z or []) for x, y, m, z in zip(*(c.to_pylist() for c in columns), strict=True)], pa.string())
 
-    suffixes = found.select("row", "host", "page", F.posexplode(marks("blocks")).alias("start", "mark")).filter("mark <> 0")
+    compared = F.when(F.col("marked"), F.filter("blocks", lambda _, k: ~F.get("inside", k))).otherwise(F.col("blocks"))
+    suffixes = found.select("row", "host", "page", F.posexplode(marks(compared)).alias("start", "mark")).filter("mark <> 0")
     shared = suffixes.groupBy("host", "mark").agg(F.min("page").alias("low"), F.max("page").alias("high")).filter("low < high").select("host", "mark").checkpoint()
-    covered = suffixes.join(shared, ["host", "mark"]).groupBy("row").agg(F.collect_list("start").alias("starts"))
-    return found.join(covered, "row", "left").select("page_id", "url", rest("blocks", "starts").alias("text"))
+    covered = suffixes.join(shared, ["host", "mark"]).groupBy("row").agg(F.collect_list("start").alias("starts")).checkpoint()
+    # Only pages that hold repeats are joined; the text of the others stays where it is.
+    clean, other = (select_ids(found, covered.select("row"), drop=drop, key="row") for drop in (True, False))
+    return other.join(covered, "row").unionByName(clean, allowMissingColumns=True).select("page_id", "url", rest("blocks", "inside", "marked", "starts").alias("text"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -196,10 +219,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     are joined by line ends. A page without main text, or whose html is null or empty, has an
     empty text. Each row is a page of its own, also one that is repeated; further columns are left out.
     """
-    found = stored(extract(pages))
-    marked = found.filter("marked").select("page_id", "url", F.array_join("blocks", "\n").alias("text"))
-    found = marked.union(without_boilerplate(found.filter("NOT marked")))
-    return found.withColumn("n_chars", F.length("text").cast("long"))
+    return without_boilerplate(extract(pages)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

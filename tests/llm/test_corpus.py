@@ -243,6 +243,18 @@ def test_pages(spark):
     assert found == {1: "A & B\nOne two three", 2: "own first", 3: "own second", 4: "", 5: ""}
 
 
+def test_what_a_host_repeats_counts_on_pages_with_an_article_too(spark):
+    # Made-up pages whose menu has no telling markup.
+    menu = "<div>all news sports weather culture travel money science health archive contact</div>"
+    rows = [
+        (1, "http://a.example/1", f"{menu}<article><p>{'a long story about the harbour ' * 9}</p></article>"),
+        (2, "http://a.example/2", f"{menu}<p>a page without an article</p>"),
+        (3, "http://a.example/3", f"{menu}<div>no. 3</div><article><p>short but whole</p></article>"),
+    ]
+    found = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {1: ("a long story about the harbour " * 9).strip(), 2: "a page without an article", 3: "short but whole"}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (None, 3)]
     found = {r.id: r.component_id for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
